@@ -38,9 +38,11 @@ def constraint_report(df: DataFrame, not_null: list[str], key: list[str], key_ru
     counts = ([F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in not_null]
               + [F.count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(name)
                  for name, (c, lo, hi) in range_rules.items()])
-    singles = _stack(df.agg(*counts), [f"not_null_{c}" for c in not_null] + list(range_rules))
     dups = duplicate_key_rows(df, key).select(F.lit(key_rule).alias("rule"),
                                               F.col("dups").alias("violations"))
+    if not counts:
+        return dups
+    singles = _stack(df.agg(*counts), [f"not_null_{c}" for c in not_null] + list(range_rules))
     return singles.unionByName(dups)
 
 

@@ -9,14 +9,21 @@ written table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.functions import rules
-from tradelens.plans import trade
+from tradelens.operators.quality import assert_clean, constraint_report
+from tradelens.plans import disruptions, kpi, ports, prices, trade, views
 from tradelens.sources.sinks import write_and_reload
 from tradelens.sources.tables import Tables
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
@@ -130,3 +137,278 @@ def kpi_trade_calendar_ytd(spark: SparkSession, base_dir: str,
                            as_of: str = rules.DEFAULT_AS_OF[:10],
                            reporter: str = rules.DEFAULT_REPORTER) -> DataFrame:
     return trade.kpi_trade_calendar_ytd(_t(spark, base_dir).trade_flows, as_of, reporter)
+
+
+# Prices -----------------------------------------------------------------------
+
+def sheet_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.sheet_layout(_t(spark, base_dir).price_cells)
+
+
+def series_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.series_columns(_t(spark, base_dir).price_cells)
+
+
+def extracted_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.extracted_prices(_t(spark, base_dir).price_cells)
+
+
+def price_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.price_ingest_report(_t(spark, base_dir).price_cells)
+
+
+def price_sheet_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Upserts workbook prices into the stored price table and writes it.
+
+    Workbooks without a header or data rows, and commodities without a
+    column, are logged from the per-file report (one small row per file).
+    """
+    t = _t(spark, base_dir)
+    cells = t.price_cells
+    for row in (prices.price_ingest_report(cells)
+                .filter((F.col("status") != "loaded") | (F.size("unmatched") > 0)).collect()):
+        if row["status"] != "loaded":
+            log.warning("workbook %s skipped: %s", row["file"], row["status"])
+        else:
+            log.warning("workbook %s: no column for %s", row["file"], ", ".join(row["unmatched"]))
+    merged = prices.price_sheet_ingest(t.commodity_prices, cells)
+    return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
+
+
+def price_history(spark: SparkSession, base_dir: str,
+                  commodities=tuple(rules.COMMODITY_KEYS)) -> DataFrame:
+    return prices.price_history(_t(spark, base_dir).commodity_prices, commodities)
+
+
+def price_range_years(spark: SparkSession, base_dir: str, years: int = 5) -> DataFrame:
+    return prices.price_range_years(_t(spark, base_dir).commodity_prices, years)
+
+
+def commodity_price_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.commodity_price_latest(_t(spark, base_dir).commodity_prices)
+
+
+def kpi_commodity_price(spark: SparkSession, base_dir: str, commodity: str = "cocoa"
+                        ) -> DataFrame:
+    return prices.kpi_commodity_price(_t(spark, base_dir).commodity_prices, commodity)
+
+
+def commodity_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prices.commodity_bundles(_t(spark, base_dir).commodity_prices)
+
+
+def commodity_drilldown(spark: SparkSession, base_dir: str, commodity: str = "cocoa",
+                        reporter: str = rules.DEFAULT_REPORTER) -> DataFrame:
+    t = _t(spark, base_dir)
+    return prices.commodity_drilldown(
+        t.commodity_prices, trade.pivot_trade_flows(t.trade_flows, commodity, reporter),
+        commodity)
+
+
+# Ports ------------------------------------------------------------------------
+
+def port_stats_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ports.port_stats_validation(t.port_stats_csv, t.ports).select(
+        "release", "line", "reason", "release_ok")
+
+
+def port_stats_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                    ) -> DataFrame:
+    """Validates every landed row first, reports refused releases, then writes the merge."""
+    t = _t(spark, base_dir)
+    validated = ports.port_stats_validation(t.port_stats_csv, t.ports)
+    for row in ports.rejected_releases(validated).collect():
+        log.warning("release %s refused: %d invalid rows", row["release"], row["invalid_rows"])
+    merged = ports.port_stats_load(t.port_stats, t.port_stats_csv, t.ports)
+    return write_and_reload(spark, merged, "port_stats", None, out_dir)
+
+
+def port_stats_restatements(spark: SparkSession, base_dir: str, release: str | None = None
+                            ) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ports.port_stats_restatements(t.port_stats, t.port_stats_csv, t.ports, release)
+
+
+def port_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ports.port_activity(_t(spark, base_dir).port_stats)
+
+
+def port_stats_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ports.port_stats_latest(_t(spark, base_dir).port_stats)
+
+
+def pivot_port_activity(spark: SparkSession, base_dir: str, metric: str = "vessel_calls",
+                        min_year: int = 2018, port_codes=tuple(rules.PORTS)) -> DataFrame:
+    return ports.pivot_port_activity(_t(spark, base_dir).port_stats, metric, min_year,
+                                     port_codes)
+
+
+def duplicated_metric_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ports.duplicated_metric_values(_t(spark, base_dir).port_stats)
+
+
+def port_throughput_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ports.port_throughput_daily(_t(spark, base_dir).port_events)
+
+
+def weekly_arrivals(spark: SparkSession, base_dir: str, port: str = "TEMA") -> DataFrame:
+    return ports.weekly_arrivals(_t(spark, base_dir).port_events, port)
+
+
+def kpi_weekly_arrivals(spark: SparkSession, base_dir: str, port: str = "TEMA",
+                        as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    return ports.kpi_weekly_arrivals(_t(spark, base_dir).port_events, as_of, port)
+
+
+def port_badges(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+                ) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ports.port_badges(t.ports, t.port_stats,
+                             disruptions.active_alerts(t.disruption_events, as_of))
+
+
+# Weather, news and events ------------------------------------------------------
+
+def weather_obs_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Writes the weather observation table keyed by location and ts."""
+    obs = disruptions.weather_obs_ingest(_t(spark, base_dir).weather_readings)
+    return write_and_reload(spark, obs, "weather_obs", None, out_dir)
+
+
+def weather_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.weather_classification(_t(spark, base_dir).weather_readings)
+
+
+def weather_disruption_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.weather_disruption_rows(_t(spark, base_dir).weather_readings)
+
+
+def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str | None
+                         ) -> DataFrame:
+    """Checkpoints merged events, checks key uniqueness and severity, then writes them."""
+    staged = merged.checkpoint(eager=True)
+    assert_clean(disruptions.disruption_constraint_check(staged))
+    assert_clean(constraint_report(staged, [], ["id"], "unique_id"))
+    return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)
+
+
+def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                         ) -> DataFrame:
+    t = _t(spark, base_dir)
+    merged = disruptions.weather_alert_ingest(t.disruption_events, t.weather_readings)
+    return _checked_event_table(spark, merged, out_dir)
+
+
+def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """Merges classified news into the event table; logs the ingest counts."""
+    t = _t(spark, base_dir)
+    report = disruptions.news_ingest_report(t.news_articles).first()
+    log.info("news ingest: %s", report.asDict() if report else {})
+    merged = disruptions.news_alert_ingest(t.disruption_events, t.news_articles)
+    return _checked_event_table(spark, merged, out_dir)
+
+
+def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    t = _t(spark, base_dir)
+    merged = disruptions.disruption_feed(t.disruption_events, t.weather_readings,
+                                         t.news_articles)
+    return _checked_event_table(spark, merged, out_dir)
+
+
+def headline_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.headline_classification(_t(spark, base_dir).news_articles)
+
+
+def news_disruption_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.news_disruption_rows(_t(spark, base_dir).news_articles)
+
+
+def news_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.news_ingest_report(_t(spark, base_dir).news_articles)
+
+
+def relevant_news(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF,
+                  days: int = 30) -> DataFrame:
+    return disruptions.relevant_news(_t(spark, base_dir).news_articles, as_of, days)
+
+
+def active_alerts(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+                  ) -> DataFrame:
+    return disruptions.active_alerts(_t(spark, base_dir).disruption_events, as_of) \
+        .select(*disruptions.ALERT_COLUMNS)
+
+
+def alert_preview(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF,
+                  location: str | None = None, n: int = 6) -> DataFrame:
+    return disruptions.alert_preview(_t(spark, base_dir).disruption_events, as_of, location, n)
+
+
+def enrich_alerts(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+                  ) -> DataFrame:
+    return disruptions.enrich_alerts(_t(spark, base_dir).disruption_events, as_of)
+
+
+def recent_weather(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
+    obs = disruptions.weather_obs_ingest(_t(spark, base_dir).weather_readings)
+    return disruptions.recent_weather(obs, n)
+
+
+def kpi_active_disruptions(spark: SparkSession, base_dir: str,
+                           as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    return disruptions.kpi_active_disruptions(_t(spark, base_dir).disruption_events, as_of)
+
+
+def recent_disruptions(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    return disruptions.recent_disruptions(_t(spark, base_dir).disruption_events, n)
+
+
+def search_disruptions(spark: SparkSession, base_dir: str, source: str | None = None,
+                       event_type: str | None = None, min_severity: int = 2,
+                       text: str | None = None) -> DataFrame:
+    return disruptions.search_disruptions(_t(spark, base_dir).disruption_events, source,
+                                          event_type, min_severity, text)
+
+
+def recent_disruption_search(spark: SparkSession, base_dir: str, n: int = 1000,
+                             source: str | None = None, event_type: str | None = None,
+                             min_severity: int = 2, text: str | None = None) -> DataFrame:
+    return disruptions.recent_disruption_search(_t(spark, base_dir).disruption_events, n,
+                                                source, event_type, min_severity, text)
+
+
+def disruption_facets(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    return disruptions.disruption_facets(_t(spark, base_dir).disruption_events, n)
+
+
+def disruption_constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.disruption_constraint_check(_t(spark, base_dir).disruption_events)
+
+
+def disruption_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.disruption_profile(_t(spark, base_dir).disruption_events)
+
+
+# Overview -----------------------------------------------------------------------
+
+def kpi_summary(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+                ) -> DataFrame:
+    t = _t(spark, base_dir)
+    return kpi.kpi_summary(t.port_events, t.trade_flows, t.disruption_events,
+                           t.commodity_prices, as_of)
+
+
+def kpi_trends(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+               ) -> DataFrame:
+    return kpi.kpi_trends(kpi_summary(spark, base_dir, as_of))
+
+
+def register_views(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF
+                   ) -> DataFrame:
+    t = _t(spark, base_dir)
+    tables = {name: getattr(t, name) for name in views.STORED}
+    return views.register_views(spark, tables, as_of)
