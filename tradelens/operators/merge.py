@@ -16,7 +16,7 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     batch_keys = updates.select(*keys).filter(
         F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
         if len(keys) > 1 else F.col(keys[0]).isNotNull())
-    kept = stored.join(batch_keys, keys, "left_anti")
+    kept = stored.join(batch_keys, keys, "left_anti").select(*stored.columns)
     return kept.unionByName(updates.select(*stored.columns))
 
 

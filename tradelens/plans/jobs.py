@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import rules
 from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
-from tradelens.sources.sinks import write_and_reload
+from tradelens.sources.sinks import stage, write_and_reload
 from tradelens.sources.tables import Tables
 
 
@@ -289,7 +289,7 @@ def weather_disruption_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str | None
                          ) -> DataFrame:
     """Checkpoints merged events, checks key uniqueness and severity, then writes them."""
-    staged = merged.checkpoint(eager=True)
+    staged = stage(spark, merged, "disruption_events")
     assert_clean(disruptions.disruption_constraint_check(staged))
     assert_clean(constraint_report(staged, [], ["id"], "unique_id"))
     return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)

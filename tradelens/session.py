@@ -33,19 +33,20 @@ def build_session(master: str | None = None, app_name: str = "tradelens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables and streaming checkpoints.
 
-    Written tables and streaming checkpoints go below it, so they survive the
-    loss of any executor. The setting is read from the session; it is never
-    invented here.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``), else the session's SQL warehouse
+    folder; both are read from the session and are meant to be reachable
+    from every executor, so written tables survive the loss of any of them.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach before running jobs that write tables")
+        configured = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return configured.rstrip("/")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators.merge import merge_by_key
+from tradelens.operators.series import keep_last
 from tradelens.session import new_output_dir, shared_dir
 
 
@@ -36,40 +37,65 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder below the shared folder and reads it back.
+
+    Used to cut lineage before a table is checked or overwritten, instead of
+    caching on executors that may be lost.
+    """
+    return write_and_reload(spark, df, f"staged-{name}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 partition_by: list[str] | None = None) -> int:
+                 version: list[str] | None = None, partition_by: list[str] | None = None
+                 ) -> int:
     """Merges ``updates`` into the Parquet table at ``path``; returns rows submitted.
 
-    With ``partition_by`` (columns fixed by the key), only partitions the
-    batch touches are rewritten, through dynamic partition overwrite. The
-    merged rows are checkpointed into the shared folder first, because a
-    table cannot be overwritten while it is being read. Empty input does
-    nothing.
+    Without ``version`` a batch row replaces the stored row of its key. With
+    ``version`` columns, the row with the greatest version wins whichever
+    arrived first, so replays and out-of-order batches converge to the same
+    table. With ``partition_by`` (columns fixed by the key), only partitions
+    the batch touches are rewritten, through dynamic partition overwrite.
+    The merged rows are staged in the shared folder first, because a table
+    cannot be overwritten while it is being read. Empty input does nothing.
     """
-    batch = updates.checkpoint(eager=True)
+    batch = stage(spark, updates, "batch")
     submitted = batch.count()
     if submitted == 0:
         return 0
-    try:
-        stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
-    except Exception as exc:  # the first batch creates the table
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, path):
         write_table(batch, path, partition_by)
         return submitted
+    stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
     if partition_by:
+        # The touched partition values are few (months, days or sources).
         touched = batch.select(*partition_by).distinct()
         stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
-    merged = merge_by_key(stored, batch, keys).checkpoint(eager=True)
+    if version:
+        touched_keys = batch.select(*keys)
+        candidates = stored.join(touched_keys, keys, "left_semi").unionByName(batch)
+        winners = keep_last(candidates, keys, version)
+        merged = merge_by_key(stored, winners.select(*batch.columns), keys)
+    else:
+        merged = merge_by_key(stored, batch, keys)
+    merged = stage(spark, merged, "merged")
     if partition_by:
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             write_table(merged, path, partition_by)
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     else:
         write_table(merged, path)
     return submitted
 
 
-__all__ = ["shared_dir", "upsert_table", "write_and_reload", "write_table"]
+__all__ = ["path_exists", "shared_dir", "stage", "upsert_table", "write_and_reload", "write_table"]
