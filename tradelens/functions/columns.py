@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tradelens.schemas import MONEY, PCT
 
-# Leading or trailing white space in the Unicode sense (includes no-break
-# spaces), which is what feed text uses; Spark's trim removes only ASCII space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters Python's str.strip() removes by default: ASCII controls and
+# space, and the Unicode white space separators (no-break space included).
+# Spark's trim removes only the ASCII space, so feed text is stripped with
+# btrim over this set.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c) -> Column:
@@ -18,7 +22,7 @@ def col_of(c) -> Column:
 
 def strip(c) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:
