@@ -292,3 +292,10 @@ def recent_weather(obs: DataFrame, n: int = 4) -> DataFrame:
 
 def as_short(c) -> F.Column:
     return F.col(c).cast(ShortType())
+
+
+def weather_profile(obs: DataFrame) -> DataFrame:
+    """Observations, first and last reading time per location."""
+    return (obs.groupBy("location")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"),
+                 F.max("ts").alias("last_ts")))

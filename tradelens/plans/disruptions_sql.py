@@ -244,7 +244,13 @@ EVENT_MERGES = {
     "disruption_feed_build": DISRUPTION_FEED_BUILD,
 }
 
+WEATHER_PROFILE = f"""
+SELECT location, CAST(count(*) AS BIGINT) AS rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({WEATHER_OBS_INGEST}) GROUP BY location
+"""
+
 STATEMENTS = {
+    "weather_profile": WEATHER_PROFILE,
     "weather_obs_ingest": WEATHER_OBS_INGEST,
     "weather_classification": WEATHER_CLASSIFICATION,
     "weather_disruption_rows": WEATHER_DISRUPTION_ROWS,

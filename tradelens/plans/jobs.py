@@ -412,3 +412,21 @@ def register_views(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAUL
     t = _t(spark, base_dir)
     tables = {name: getattr(t, name) for name in views.STORED}
     return views.register_views(spark, tables, as_of)
+
+
+# Table profiles used when checking a load -----------------------------------------
+
+def price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and period range per commodity of the stored price table."""
+    return prices.price_profile(_t(spark, base_dir).commodity_prices)
+
+
+def port_stats_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and year range per port and metric of the stored statistics."""
+    return ports.port_stats_profile(_t(spark, base_dir).port_stats)
+
+
+def weather_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations and time range per location after the observation ingest."""
+    return disruptions.weather_profile(
+        disruptions.weather_obs_ingest(_t(spark, base_dir).weather_readings))

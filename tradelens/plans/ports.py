@@ -208,3 +208,10 @@ def port_badges(ports: DataFrame, stats: DataFrame, alerts: DataFrame,
                     F.coalesce(F.transform("_top", lambda r: r["headline"]),
                                F.array().cast("array<string>")).alias("headlines"))
             .orderBy("port_code"))
+
+
+def port_stats_profile(stats: DataFrame) -> DataFrame:
+    """Rows, first and last year per port and metric."""
+    return (stats.groupBy("port_code", "metric")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"),
+                 F.max("year").alias("last_year")))

@@ -115,7 +115,14 @@ SELECT CAST(coalesce(sum(arrivals) FILTER (WHERE week_start = (SELECT wk FROM th
 FROM r
 """
 
+PORT_STATS_PROFILE = """
+SELECT port_code, metric, CAST(count(*) AS BIGINT) AS rows, min(year) AS first_year,
+       max(year) AS last_year
+FROM port_stats GROUP BY port_code, metric
+"""
+
 STATEMENTS = {
+    "port_stats_profile": PORT_STATS_PROFILE,
     "port_stats_validation": PORT_STATS_VALIDATION,
     "port_stats_load": PORT_STATS_LOAD,
     "port_stats_restatements": PORT_STATS_RESTATEMENTS,

@@ -227,3 +227,10 @@ def commodity_drilldown(prices: DataFrame, trade_pivot: DataFrame, commodity: st
             .select(F.lit(commodity).alias("commodity"), "period", "price_usd", "unit",
                     "import_usd", "export_usd")
             .orderBy("period"))
+
+
+def price_profile(price_rows: DataFrame) -> DataFrame:
+    """Rows, first and last month per commodity."""
+    return (price_rows.groupBy("commodity")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("period").alias("first_period"),
+                 F.max("period").alias("last_period")))
