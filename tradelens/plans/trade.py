@@ -317,8 +317,8 @@ def _kpi_row(monthly: DataFrame, current, prior, spark_from) -> DataFrame:
 def kpi_trade_trailing(flows: DataFrame, reporter: str = rules.DEFAULT_REPORTER) -> DataFrame:
     """Latest 12 months versus the 12 before, with a monthly sparkline of the current window.
 
-    Works on monthly totals (one row per month), so the latest-month window
-    covers a bounded handful of rows.
+    Works on monthly totals (one row per month, a few hundred at most), so
+    finding the latest month over all of them is a small window.
     """
     monthly = _monthly_totals(flows, reporter).withColumn(
         "_m", F.max("period").over(Window.partitionBy()))

@@ -11,14 +11,20 @@ from tradelens.session import new_output_dir, shared_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> None:
-    """Writes ``df`` as Parquet, optionally partitioned and sorted within files."""
+                sort_within: list[str] | None = None,
+                max_records_per_file: int = 5_000_000) -> None:
+    """Writes ``df`` as Parquet, optionally partitioned by columns.
+
+    Rows are not shuffled for the write: every task sorts its own rows by the
+    partition columns and writes one file per value it holds, so a large
+    partition value (one month, one source) is written by many tasks in
+    parallel, and files are capped at ``max_records_per_file`` rows.
+    """
     out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    order = list(partition_by or []) + list(sort_within or [])
+    if order:
+        out = out.sortWithinPartitions(*order)
+    writer = out.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
