@@ -59,16 +59,18 @@ def profile(df: DataFrame, by: list[str], extra=()) -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *extra)
 
 
-def one_row(**scalars: DataFrame) -> DataFrame:
-    """Combines single-value aggregates into one row with a column per name.
+def combine_rows(*frames: DataFrame) -> DataFrame:
+    """Combines one-row aggregates with distinct column names into one row.
 
-    Each input is a one-row, one-column DataFrame; they are tagged, unioned
-    and folded by one global aggregate, so no join between them is needed.
+    The rows are padded to the union of the columns, unioned and folded by
+    one global aggregate, so no join between them is needed. Values are
+    counts: long, 0 where an aggregate gave NULL.
     """
-    tagged = [df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast("long")
-                        .alias("_v")) for name, df in scalars.items()]
-    stacked = tagged[0]
-    for df in tagged[1:]:
+    names = [c for df in frames for c in df.columns]
+    padded = [df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast("long").alias(c)
+                          for c in names]) for df in frames]
+    stacked = padded[0]
+    for df in padded[1:]:
         stacked = stacked.unionByName(df)
-    return stacked.agg(*[F.coalesce(F.max(F.when(F.col("_name") == name, F.col("_v"))),
-                                    F.lit(0)).cast("long").alias(name) for name in scalars])
+    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in names])
+

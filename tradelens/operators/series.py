@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import col_of, share_pct
+from tradelens.operators.joins import broadcast_if_small
 
 
 def _cols(names) -> list[str]:
@@ -90,12 +91,13 @@ def trailing_window(df: DataFrame, latest: DataFrame, by: Sequence[str], months:
                     offset: int = 0) -> DataFrame:
     """Rows with ``latest - offset - months < period <= latest - offset`` per group.
 
-    ``latest`` has one row per group (a handful of reporters), so it is
-    broadcast and the large side is never shuffled for the range test.
+    ``latest`` has one row per group (a handful of reporters); once its size
+    is checked it is broadcast, so the large side is never shuffled for the
+    range test.
     """
     end = F.add_months(F.col("_latest"), -offset)
     start = F.add_months(F.col("_latest"), -(offset + months))
-    return (df.join(F.broadcast(latest), list(by))
+    return (df.join(broadcast_if_small(latest), list(by))
             .filter((F.col("period") > start) & (F.col("period") <= end))
             .drop("_latest"))
 

@@ -17,7 +17,7 @@ from tradelens.functions.classify import (
 from tradelens.functions.columns import is_blank, points_or_null, strip
 from tradelens.functions.display import age_text, severity_label, source_label
 from tradelens.operators.merge import merge_events
-from tradelens.operators.quality import constraint_report, one_row, profile
+from tradelens.operators.quality import combine_rows, constraint_report, profile
 from tradelens.operators.series import keep_last
 from tradelens.schemas import EVENT_COLUMNS
 
@@ -129,11 +129,16 @@ def news_disruption_rows(articles: DataFrame) -> DataFrame:
         F.concat(F.lit("gdelt:"), url).alias("event_key"))
 
 
+def _news_arrival_rank():
+    """Greater is later: the greatest delivery, then the lowest position in it."""
+    return F.struct(F.col("delivery"), (-F.col("pos")).alias("neg_pos"))
+
+
 def news_events(articles: DataFrame) -> DataFrame:
     """New news events, one per key: the greatest delivery, then the lowest position, wins."""
     rows = news_disruption_rows(articles.filter(is_english()))
-    order = F.struct(F.col("delivery"), (-F.col("pos")).alias("neg_pos"))
-    return keep_last(rows, "event_key", order).select(*[c for c in EVENT_COLUMNS if c != "id"])
+    return (keep_last(rows, "event_key", _news_arrival_rank())
+            .select(*[c for c in EVENT_COLUMNS if c != "id"]))
 
 
 def news_alert_ingest(stored: DataFrame, articles: DataFrame) -> DataFrame:
@@ -141,16 +146,22 @@ def news_alert_ingest(stored: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def news_ingest_report(articles: DataFrame) -> DataFrame:
-    """Articles read, dropped, deduplicated and kept, and kept events by severity."""
+    """Articles read, dropped, deduplicated and kept, and kept events by severity.
+
+    The kept events are one per event key, so every figure after the read
+    comes from one aggregate per key (the copies and the winning row's
+    severity, partially aggregated before the shuffle).
+    """
     english = articles.filter(is_english())
-    valid = news_disruption_rows(english)
-    kept = news_events(articles)
-    counts = one_row(
-        rows_read=english.agg(F.count(F.lit(1))),
-        valid=valid.agg(F.count(F.lit(1))),
-        rows_kept=kept.agg(F.count(F.lit(1))),
-        severity_2=kept.agg(F.count_if(F.col("severity") == 2)),
-        severity_3_plus=kept.agg(F.count_if(F.col("severity") >= 3)))
+    per_key = (news_disruption_rows(english).groupBy("event_key")
+               .agg(F.count(F.lit(1)).alias("_copies"),
+                    F.max_by("severity", _news_arrival_rank()).alias("_severity")))
+    counts = combine_rows(
+        english.agg(F.count(F.lit(1)).alias("rows_read")),
+        per_key.agg(F.sum("_copies").alias("valid"),
+                    F.count(F.lit(1)).alias("rows_kept"),
+                    F.count_if(F.col("_severity") == 2).alias("severity_2"),
+                    F.count_if(F.col("_severity") >= 3).alias("severity_3_plus")))
     return counts.select(
         "rows_read", (F.col("rows_read") - F.col("valid")).alias("rows_dropped"),
         (F.col("valid") - F.col("rows_kept")).alias("rows_deduplicated"),

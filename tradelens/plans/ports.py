@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from tradelens.functions import rules
 from tradelens.functions.columns import blank_to_null, pct_change, strip
+from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
 from tradelens.operators.series import keep_last, latest_with_history
 from tradelens.schemas import MONEY, PORT_STATS_KEY, point_type
@@ -24,11 +25,11 @@ def port_stats_validation(csv_rows: DataFrame, ports: DataFrame,
                           metrics: Sequence[str] = tuple(rules.PORT_METRICS)) -> DataFrame:
     """First failing check of each landed row, and whether its whole release passes.
 
-    Values are judged after stripping white space. The port dimension is
-    small (one row per port), so it is broadcast; the per-release verdict is
-    an aggregate joined back on the release name.
+    Values are judged after stripping white space. The port dimension holds
+    one row per port, so after its size is checked it is broadcast; the
+    per-release verdict is an aggregate joined back on the release name.
     """
-    known = F.broadcast(ports.select(F.col("port_code").alias("_port")).distinct())
+    known = broadcast_if_small(ports.select(F.col("port_code").alias("_port")).distinct())
     port = strip("port_code")
     checked = csv_rows.join(known, port == F.col("_port"), "left")
     reason = (F.when(F.col("_port").isNull(), F.lit("bad_port"))
@@ -161,15 +162,16 @@ def kpi_weekly_arrivals(events: DataFrame, as_of=rules.DEFAULT_AS_OF, port: str
                         points: int = 12) -> DataFrame:
     """This calendar week versus last at one port, with the 12 latest non-empty weeks.
 
-    Works on weekly counts (one row per week), a small table.
+    Works on weekly counts (one row per week, so a few thousand at most); the
+    sparkline is the tail of their week-ordered points.
     """
     weeks = weekly_arrivals(events, port)
     this_week = F.date_trunc("week", F.to_timestamp(F.lit(as_of))).cast("date")
-    newest = Window.orderBy(F.col("week_start").desc())
-    ranked = weeks.withColumn("_rn", F.row_number().over(newest))
     point = F.struct(F.col("week_start").alias("period"), F.col("arrivals").alias("value"))
-    spark_points = F.array_sort(F.collect_list(F.when(F.col("_rn") <= points, point)))
-    return ranked.agg(
+    all_points = F.array_sort(F.collect_list(point))
+    spark_points = F.slice(all_points, F.greatest(F.size(all_points) - F.lit(points - 1),
+                                                  F.lit(1)), points)
+    return weeks.agg(
         F.coalesce(F.sum(F.when(F.col("week_start") == this_week, F.col("arrivals"))), F.lit(0))
         .cast("long").alias("current_value"),
         F.coalesce(F.sum(F.when(F.col("week_start") == F.date_sub(this_week, 7),

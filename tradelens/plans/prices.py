@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -158,11 +158,12 @@ def price_history(prices: DataFrame,
 def price_range_years(prices: DataFrame, years: int = 5) -> DataFrame:
     """Each series from ``years`` calendar years before its own latest month onward.
 
-    The latest month per series is a small aggregate (one row per series)
-    that is broadcast back to the rows.
+    A series holds one row per month (the table's key is commodity and
+    period), so the window over one series is bounded by its months however
+    many series there are.
     """
-    latest = prices.groupBy("commodity").agg(F.max("period").alias("_latest"))
-    return (prices.join(F.broadcast(latest), "commodity")
+    latest = F.max("period").over(Window.partitionBy("commodity"))
+    return (prices.select(*PRICE_COLUMNS).withColumn("_latest", latest)
             .filter(F.col("period") >= F.add_months("_latest", -12 * years))
             .select(*PRICE_COLUMNS))
 

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import rules
 from tradelens.functions.columns import blank_to_null, points_or_null, strip, yyyymm_to_date
+from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
-from tradelens.operators.quality import constraint_report, one_row, profile
-from tradelens.operators.series import (
-    keep_last, reporter_latest_period, trailing_window, with_share_of_total,
-)
+from tradelens.operators.quality import combine_rows, constraint_report, profile
+from tradelens.operators.series import keep_last, with_share_of_total
 from tradelens.schemas import MONEY, TRADE_KEY
 
 TRADE_COLUMNS = ["period", "reporter", "partner", "flow", "hs_code", "commodity_name",
@@ -67,11 +66,10 @@ def canonical_trade_records(raw: DataFrame) -> DataFrame:
 def _with_partner(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Adds ``partner``: stripped non-empty ``partnerISO``, else the code's lookup ISO.
 
-    The lookup has one row per area code (a bounded reference list), so it is
-    broadcast and the records are never shuffled for it.
+    ``lookup`` comes from ``broadcast_if_small``: one row per area code, so
+    the records are never shuffled for it.
     """
-    lk = F.broadcast(lookup.select(F.col("partner_code").alias("_code"),
-                                   F.col("iso3").alias("_iso")))
+    lk = lookup.select(F.col("partner_code").alias("_code"), F.col("iso3").alias("_iso"))
     joined = raw.join(lk, raw["partnerCode"] == lk["_code"], "left")
     return (joined.withColumn("partner", F.coalesce(blank_to_null("partnerISO"), F.col("_iso")))
             .drop("_code", "_iso"))
@@ -79,7 +77,7 @@ def _with_partner(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def resolve_partner(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Records whose partner resolves, with ``delivery``, ``pos``, code and partner."""
-    return (_with_partner(raw, lookup).filter(F.col("partner").isNotNull())
+    return (_with_partner(raw, broadcast_if_small(lookup)).filter(F.col("partner").isNotNull())
             .select("delivery", "pos", "partnerCode", "partner"))
 
 
@@ -88,14 +86,15 @@ def scope_trade_records(raw: DataFrame, months: DataFrame, reporter_code: int |
     """Tags records of the two grains inside the month range with ``pass``.
 
     Pass 1: all-commodity rows (``cmdCode`` TOTAL or NULL) of every partner but
-    World. Pass 2: World rows of a tracked HS code. The month list is tiny, so
-    the range test is a broadcast semi join.
+    World. Pass 2: World rows of a tracked HS code. The month list holds one
+    row per month of the range (``month_spine``), so the range test is a
+    broadcast semi join once its size is checked.
     """
     cmd = strip("cmdCode")
     not_world = ~F.col("partnerCode").eqNullSafe(F.lit(rules.WORLD_CODE))
     pass1 = (F.col("cmdCode").isNull() | (cmd == rules.TOTAL_HS)) & not_world
     pass2 = (F.col("partnerCode") == rules.WORLD_CODE) & cmd.isin(*hs_codes)
-    scoped = raw.join(F.broadcast(months.select(F.col("yyyymm").alias("period"))),
+    scoped = raw.join(broadcast_if_small(months.select(F.col("yyyymm").alias("period"))),
                       "period", "left_semi")
     if reporter_code is not None:
         scoped = scoped.filter(F.col("reporterCode").isNull()
@@ -114,8 +113,10 @@ def normalize_trade(raw: DataFrame, lookup: DataFrame, hs_default=rules.TOTAL_HS
     """
     hs_default_col = hs_default if not isinstance(hs_default, str) else F.lit(hs_default)
     allow_col = allow_world if not isinstance(allow_world, bool) else F.lit(allow_world)
-    rep = F.broadcast(lookup.select(F.col("partner_code").alias("_rcode"),
-                                    F.col("iso3").alias("reporter")))
+    # The area lookup (a reference list) is size-checked once; the hint holds
+    # for both of its joins, partner and reporter.
+    lookup = broadcast_if_small(lookup)
+    rep = lookup.select(F.col("partner_code").alias("_rcode"), F.col("iso3").alias("reporter"))
     flow = F.col("flowCode")
     flow_name = F.when(flow == "M", F.lit(rules.FLOW_CODES["M"])) \
         .when(flow == "X", F.lit(rules.FLOW_CODES["X"]))
@@ -178,15 +179,21 @@ def trade_ingest(stored: DataFrame, raw: DataFrame, areas: DataFrame,
 
 
 def trade_ingest_report(raw: DataFrame, areas: DataFrame, months: DataFrame) -> DataFrame:
-    """Rows read, dropped, deduplicated and kept, and distinct partners and HS codes."""
-    normalized = scoped_normalized(raw, areas, months)
-    batch = dedupe_trade_rows(normalized)
-    counts = one_row(
-        rows_read=raw.agg(F.count(F.lit(1))),
-        normalized=normalized.agg(F.count(F.lit(1))),
-        rows_kept=batch.agg(F.count(F.lit(1))),
-        distinct_partners=batch.agg(F.count_distinct("partner")),
-        distinct_hs_codes=batch.agg(F.count_distinct("hs_code")))
+    """Rows read, dropped, deduplicated and kept, and distinct partners and HS codes.
+
+    The batch keeps one row per trade key, so every figure after the read
+    comes from one count per key (partially aggregated before the shuffle);
+    partners and HS codes are key columns, so they are counted on the keys.
+    Counting the landed rows reads no columns.
+    """
+    per_key = (scoped_normalized(raw, areas, months).groupBy(*TRADE_KEY)
+               .agg(F.count(F.lit(1)).alias("_copies")))
+    counts = combine_rows(
+        raw.agg(F.count(F.lit(1)).alias("rows_read")),
+        per_key.agg(F.sum("_copies").alias("normalized"),
+                    F.count(F.lit(1)).alias("rows_kept"),
+                    F.count_distinct("partner").alias("distinct_partners"),
+                    F.count_distinct("hs_code").alias("distinct_hs_codes")))
     return counts.select(
         "rows_read",
         (F.col("rows_read") - F.col("normalized")).alias("rows_dropped"),
@@ -209,11 +216,22 @@ def _ranked(agg: DataFrame, by: list[str]) -> DataFrame:
 
 def top_partners_trailing(flows: DataFrame, months: int = 12) -> DataFrame:
     """Value and share per reporter and partner over the 12 months ending at the
-    reporter's latest all-commodity month."""
-    totals = _totals(flows)
-    window = trailing_window(totals, reporter_latest_period(totals), ["reporter"], months)
+    reporter's latest all-commodity month.
+
+    Rows are first summed per reporter, partner and month (partially, before
+    the shuffle), which leaves at most partners x months rows per reporter.
+    The reporter's latest month is a window over those sums, so a reporter
+    holding most of the table never sends its raw rows to one task and no
+    side has to be broadcast.
+    """
+    monthly = (_totals(flows).groupBy("reporter", "partner", "period")
+               .agg(F.sum("value_usd").alias("_value")))
+    latest = F.col("_latest")
+    window = (monthly.withColumn("_latest", F.max("period").over(Window.partitionBy("reporter")))
+              .filter((F.col("period") > F.add_months(latest, -months))
+                      & (F.col("period") <= latest)))
     agg = window.groupBy("reporter", "partner").agg(
-        F.sum("value_usd").cast(MONEY).alias("total_value_usd"))
+        F.sum("_value").cast(MONEY).alias("total_value_usd"))
     return (_ranked(agg, ["reporter"])
             .orderBy("reporter", F.desc_nulls_first("total_value_usd"), "partner"))
 
@@ -247,9 +265,11 @@ def top_n_partners(flows: DataFrame, reporter: str = rules.DEFAULT_REPORTER,
         yearly = yearly.join(latest, "year", "left_semi")
     else:
         yearly = yearly.filter(F.col("year") == year)
-    # One year of one reporter has at most one row per partner.
-    order = Window.orderBy(F.coalesce(F.col("total_value_usd"), F.lit(0)).desc(), "partner")
-    return (yearly.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    # A top-n sort keeps n rows per task before merging them, so only the n
+    # winners are numbered.
+    order = [F.coalesce(F.col("total_value_usd"), F.lit(0)).desc(), F.col("partner")]
+    top = yearly.orderBy(*order).limit(n)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select(F.col("rank").cast("int"), "partner", "total_value_usd", "share_pct")
             .orderBy("rank"))
 

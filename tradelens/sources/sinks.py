@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
 from tradelens.operators.series import keep_last
 from tradelens.session import new_output_dir, shared_dir
@@ -15,12 +15,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 max_records_per_file: int = 5_000_000) -> None:
     """Writes ``df`` as Parquet, optionally partitioned by columns.
 
-    Rows are not shuffled for the write: every task sorts its own rows by the
-    partition columns and writes one file per value it holds, so a large
-    partition value (one month, one source) is written by many tasks in
-    parallel, and files are capped at ``max_records_per_file`` rows.
+    A partitioned write first rebalances the rows on the partition columns:
+    adaptive execution gathers each value's rows into few tasks, so a task
+    does not write one small file for every value it happens to hold, and it
+    splits a value too large for one task (a hot month or source) into
+    several of the advisory partition size. Files are also capped at
+    ``max_records_per_file`` rows.
     """
-    out = df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     order = list(partition_by or []) + list(sort_within or [])
     if order:
         out = out.sortWithinPartitions(*order)
@@ -81,9 +83,10 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
         return submitted
     stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
     if partition_by:
-        # The touched partition values are few (months, days or sources).
-        touched = batch.select(*partition_by).distinct()
-        stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
+        # The touched partition values are few (months, days or sources); the
+        # batch is already staged, so checking their number is a cheap read.
+        touched = broadcast_if_small(batch.select(*partition_by).distinct())
+        stored = stored.join(touched, partition_by, "left_semi")
     if version:
         touched_keys = batch.select(*keys)
         candidates = stored.join(touched_keys, keys, "left_semi").unionByName(batch)
