@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def any_null(keys: list[str]) -> Column:
+    """True when any key column is NULL (such a key never matches)."""
+    return reduce(or_, [F.col(k).isNull() for k in keys])
+
+
 def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows replace stored rows with an equal key; other stored rows stay.
 
-    A NULL in any key column never matches, so such stored rows are always
-    kept. ``updates`` must already hold one row per key. The anti join
-    shuffles both sides on the key columns, which are high-cardinality.
+    A NULL in any key column never matches, so such stored rows are kept
+    without taking part in the join: all NULL keys would otherwise hash to
+    one shuffle partition and make it the hot task of the merge. ``updates``
+    must already hold one row per key. The anti join shuffles both sides on
+    the key columns, which are high-cardinality; adaptive execution
+    broadcasts the batch keys when they turn out small.
     """
-    batch_keys = updates.select(*keys).filter(
-        F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
-        if len(keys) > 1 else F.col(keys[0]).isNotNull())
-    kept = stored.join(batch_keys, keys, "left_anti").select(*stored.columns)
-    return kept.unionByName(updates.select(*stored.columns))
+    batch_keys = updates.select(*keys).filter(~any_null(keys))
+    keyed = stored.filter(~any_null(keys)).join(batch_keys, keys, "left_anti")
+    unkeyed = stored.filter(any_null(keys))
+    return (keyed.unionByName(unkeyed).select(*stored.columns)
+            .unionByName(updates.select(*stored.columns)))
 
 
 def merge_events(stored: DataFrame, new_events: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.merge import any_null
+
 
 def _stack(wide: DataFrame, rules: list[str]) -> DataFrame:
     """Turns one wide row of counts into (rule, violations) rows."""
@@ -20,8 +22,7 @@ def duplicate_key_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Counts per key are partially aggregated map-side before the shuffle.
     """
-    non_null = df.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)
-                         if len(keys) > 1 else F.col(keys[0]).isNotNull())
+    non_null = df.filter(~any_null(keys))
     return (non_null.groupBy(*keys).count().filter(F.col("count") > 1)
             .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("dups")))
 

@@ -4,7 +4,9 @@ Every job has the signature ``job(spark, base_dir, **params)``, where
 ``base_dir`` holds one ``<table>.parquet`` per table. Jobs that write a table
 (the ingests and merges) put it in a fresh folder below the shared folder
 named by ``spark.checkpoint.dir``, unless ``out_dir`` is given, and return the
-written table.
+written table. They stage the batch of new rows there first, so the merge
+reads it twice (its keys and its rows) without deriving it twice from the
+landed feed.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions import rules
+from tradelens.operators.merge import merge_by_key, merge_events
 from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
 from tradelens.sources.sinks import stage, write_and_reload
+from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
 from tradelens.sources.tables import Tables
 
 
@@ -71,8 +75,10 @@ def trade_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """Upserts the landed trade records into the stored trade table and writes it,
     partitioned by month."""
     t = _t(spark, base_dir)
-    merged = trade.trade_ingest(t.trade_flows, t.trade_records, t.partner_areas,
-                                trade.month_spine(spark, end, months))
+    batch = stage(spark, trade.trade_flow_batch(t.trade_records, t.partner_areas,
+                                                trade.month_spine(spark, end, months)),
+                  "trade_batch")
+    merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY)
     return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
 
 
@@ -172,7 +178,8 @@ def price_sheet_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
             log.warning("workbook %s skipped: %s", row["file"], row["status"])
         else:
             log.warning("workbook %s: no column for %s", row["file"], ", ".join(row["unmatched"]))
-    merged = prices.price_sheet_ingest(t.commodity_prices, cells)
+    batch = stage(spark, prices.price_batch(cells), "price_batch")
+    merged = merge_by_key(t.commodity_prices.select(*prices.PRICE_COLUMNS), batch, PRICE_KEY)
     return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
 
 
@@ -286,6 +293,20 @@ def weather_disruption_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return disruptions.weather_disruption_rows(_t(spark, base_dir).weather_readings)
 
 
+def _stored_events(t: Tables) -> DataFrame:
+    return t.disruption_events.select(*EVENT_COLUMNS)
+
+
+def _weather_batch(spark: SparkSession, t: Tables) -> DataFrame:
+    """New weather events, staged so the merge reads them rather than re-deriving them."""
+    return stage(spark, disruptions.weather_events(t.weather_readings), "weather_events")
+
+
+def _news_batch(spark: SparkSession, t: Tables) -> DataFrame:
+    """New news events, staged so the merge reads them rather than re-deriving them."""
+    return stage(spark, disruptions.news_events(t.news_articles), "news_events")
+
+
 def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str | None
                          ) -> DataFrame:
     """Checkpoints merged events, checks key uniqueness and severity, then writes them."""
@@ -298,7 +319,7 @@ def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str |
 def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     t = _t(spark, base_dir)
-    merged = disruptions.weather_alert_ingest(t.disruption_events, t.weather_readings)
+    merged = merge_events(_stored_events(t), _weather_batch(spark, t))
     return _checked_event_table(spark, merged, out_dir)
 
 
@@ -308,15 +329,16 @@ def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     t = _t(spark, base_dir)
     report = disruptions.news_ingest_report(t.news_articles).first()
     log.info("news ingest: %s", report.asDict() if report else {})
-    merged = disruptions.news_alert_ingest(t.disruption_events, t.news_articles)
+    merged = merge_events(_stored_events(t), _news_batch(spark, t))
     return _checked_event_table(spark, merged, out_dir)
 
 
 def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
+    """The stored events after the weather merge and then the news merge."""
     t = _t(spark, base_dir)
-    merged = disruptions.disruption_feed(t.disruption_events, t.weather_readings,
-                                         t.news_articles)
+    with_weather = merge_events(_stored_events(t), _weather_batch(spark, t))
+    merged = merge_events(with_weather, _news_batch(spark, t))
     return _checked_event_table(spark, merged, out_dir)
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelens.plans import disruptions, ports, prices, trade
-from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY, WEATHER_OBS_KEY
+from tradelens.schemas import (
+    EVENT_COLUMNS, NEWS_ARTICLES, PORT_EVENTS, PRICE_CELLS, PRICE_KEY, TRADE_KEY, TRADE_RECORDS,
+    WEATHER_OBS_KEY, WEATHER_READINGS,
+)
 from tradelens.operators.series import keep_last
 from tradelens.sources.sinks import path_exists, upsert_table, write_table
 
@@ -68,7 +71,6 @@ def ingest_trade_incrementally(spark: SparkSession, landing_dir: str, areas: Dat
     Each micro-batch is normalized and deduplicated (latest delivery, then
     highest position) before it is merged into the month-partitioned target.
     """
-    from tradelens.schemas import TRADE_RECORDS
     _seed(spark, target, stored, ["period"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +88,6 @@ def ingest_news_incrementally(spark: SparkSession, landing_dir: str, target: str
                               checkpoint_dir: str, stored: DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Applies the news ingest to newly landed article files, upserting by event key."""
-    from tradelens.schemas import NEWS_ARTICLES
     _seed(spark, target, stored, ["source"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +112,6 @@ def ingest_weather_incrementally(spark: SparkSession, landing_dir: str, obs_targ
     Observations are upserted by (location, ts), events by event key; both
     keep the reading of the greatest delivery. Returns the observation table.
     """
-    from tradelens.schemas import WEATHER_READINGS
     _seed(spark, events_target, stored_events, ["source"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +138,6 @@ def ingest_prices_incrementally(spark: SparkSession, landing_dir: str, target: s
     A workbook's file name is its version: a greater name overwrites a key
     even when it arrived earlier.
     """
-    from tradelens.schemas import PRICE_CELLS
     _seed(spark, target, stored)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -162,7 +161,6 @@ def stream_port_throughput(spark: SparkSession, landing_dir: str, target: str,
     full counts, which replace the stored rows of those keys. Replaying a
     batch after a restart writes the same counts again.
     """
-    from tradelens.schemas import PORT_EVENTS
     counts = ports.port_throughput_daily(
         landed_stream(spark, landing_dir, PORT_EVENTS, "parquet", max_files_per_trigger))
 
