@@ -2,10 +2,13 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows, spark_rows
+from tradelens import schemas
 from tradelens.plans import disruptions, ports, prices, trade
+from tradelens.sources.sinks import upsert_table
 from tradelens.sources.tables import Tables
 from tradelens.streaming import incremental
 
@@ -92,3 +95,35 @@ def test_streaming_throughput_counts_late_rows(spark, small_dir):
     streamed = incremental.stream_port_throughput(spark, f"{root}/landing", f"{root}/t",
                                                   f"{root}/ck")
     assert same_rows(spark_rows(streamed), spark_rows(ports.port_throughput_daily(events)))
+
+
+def test_news_event_with_a_new_date_keeps_one_row(spark):
+    # Articles made up for the test: one URL seen twice, the second time later.
+    root = tempfile.mkdtemp(prefix="tradelens-stream-")
+    rows = [("news-2024-01-01", 0, "https://example.test/a", "Strike at Tema port",
+             "20240101T080000Z", "English"),
+            ("news-2024-01-01", 1, "https://example.test/b", "Queue at Takoradi port",
+             "20240101T090000Z", "English"),
+            ("news-2024-01-03", 0, "https://example.test/a", "Strike at Tema port ends",
+             "20240103T100000Z", "English")]
+    articles = spark.createDataFrame(rows, schemas.NEWS_ARTICLES)
+    for delivery in ["news-2024-01-01", "news-2024-01-03"]:
+        _land(articles.filter(F.col("delivery") == delivery), f"{root}/news", ["delivery"])
+        events = incremental.ingest_news_incrementally(
+            spark, f"{root}/news", f"{root}/events", f"{root}/ck", max_files_per_trigger=1)
+    got = {r.event_key: (r.ts.isoformat(), r.headline) for r in events.collect()}
+    assert got == {
+        "gdelt:https://example.test/a": ("2024-01-03T10:00:00", "Strike at Tema port ends"),
+        "gdelt:https://example.test/b": ("2024-01-01T09:00:00", "Queue at Takoradi port"),
+    }
+    buckets = {r.key_bucket for r in spark.read.parquet(f"{root}/events").collect()}
+    assert buckets <= set(range(incremental.DEFAULT_EVENT_BUCKETS))
+
+
+def test_upsert_refuses_partitions_the_key_does_not_fix(spark):
+    root = tempfile.mkdtemp(prefix="tradelens-upsert-")
+    rows = spark.createDataFrame([("k1", "2024-01-01", 1)], "k string, day string, v int")
+    with pytest.raises(ValueError):
+        upsert_table(spark, f"{root}/t", rows, ["k"], partition_by=["day"])
+    assert upsert_table(spark, f"{root}/t", rows, ["k"], partition_by=["day"],
+                        key_fixes_partition=True) == 1

@@ -62,18 +62,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                 version: list[str] | None = None, partition_by: list[str] | None = None
-                 ) -> int:
+                 version: list[str] | None = None, partition_by: list[str] | None = None,
+                 key_fixes_partition: bool | None = None) -> int:
     """Merges ``updates`` into the Parquet table at ``path``; returns rows submitted.
 
     Without ``version`` a batch row replaces the stored row of its key. With
     ``version`` columns, the row with the greatest version wins whichever
     arrived first, so replays and out-of-order batches converge to the same
-    table. With ``partition_by`` (columns fixed by the key), only partitions
-    the batch touches are rewritten, through dynamic partition overwrite.
+    table. With ``partition_by``, only partitions the batch touches are
+    rewritten, through dynamic partition overwrite; the partition columns
+    must be fixed by the key (a month of the key, a day of its time, a hash
+    bucket of it), so a row never moves to another partition and no stale
+    copy can stay behind in an untouched one. Partition columns that are
+    key columns are fixed by it; for derived ones (a day or hash bucket of a
+    key column) the caller states it with ``key_fixes_partition=True``.
     The merged rows are staged in the shared folder first, because a table
     cannot be overwritten while it is being read. Empty input does nothing.
     """
+    if partition_by and not (key_fixes_partition or set(partition_by) <= set(keys)):
+        raise ValueError(f"partition columns {partition_by} are not fixed by the key {keys}")
     batch = stage(spark, updates, "batch")
     submitted = batch.count()
     if submitted == 0:

@@ -17,6 +17,23 @@ from tradelens.sources.sinks import path_exists, upsert_table, write_table
 
 VERSION = ["_version_delivery", "_version_pos"]
 
+# Event targets are partitioned by source and a hash bucket of the event key.
+# Both are fixed by the key, so an event never changes partition (its time
+# may change), and a micro-batch rewrites only the buckets its keys fall in.
+EVENT_PARTITIONS = ["source", "key_bucket"]
+DEFAULT_EVENT_BUCKETS = 64
+
+
+def with_key_bucket(events: DataFrame, buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
+    """Adds ``key_bucket``, a stable hash bucket of ``event_key``."""
+    return events.withColumn("key_bucket",
+                             F.pmod(F.xxhash64("event_key"), F.lit(buckets)).cast("int"))
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Adds ``day``, the UTC date of ``ts``: the partition of observation tables."""
+    return df.withColumn("day", F.to_date("ts"))
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, schema: StructType,
                   fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,17 +103,20 @@ def ingest_trade_incrementally(spark: SparkSession, landing_dir: str, areas: Dat
 
 def ingest_news_incrementally(spark: SparkSession, landing_dir: str, target: str,
                               checkpoint_dir: str, stored: DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
     """Applies the news ingest to newly landed article files, upserting by event key."""
-    _seed(spark, target, stored, ["source"])
+    _seed(spark, target, None if stored is None else with_key_bucket(stored, buckets),
+          EVENT_PARTITIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = disruptions.news_disruption_rows(batch.filter(disruptions.is_english()))
         rows = _versioned(events, "pos", lowest_pos_wins=True).withColumn(
             "id", F.xxhash64("event_key").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
         deduped = keep_last(rows, ["event_key"], VERSION)
-        upsert_table(spark, target, deduped.select(*EVENT_COLUMNS, *VERSION), ["event_key"],
-                     VERSION, ["source"])
+        upsert_table(spark, target,
+                     with_key_bucket(deduped.select(*EVENT_COLUMNS, *VERSION), buckets),
+                     ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
 
     _run(landed_stream(spark, landing_dir, NEWS_ARTICLES, "parquet", max_files_per_trigger),
          handle, checkpoint_dir)
@@ -106,24 +126,30 @@ def ingest_news_incrementally(spark: SparkSession, landing_dir: str, target: str
 def ingest_weather_incrementally(spark: SparkSession, landing_dir: str, obs_target: str,
                                  events_target: str, checkpoint_dir: str,
                                  stored_events: DataFrame | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
     """Applies the observation and alert ingests to newly landed weather files.
 
-    Observations are upserted by (location, ts), events by event key; both
-    keep the reading of the greatest delivery. Returns the observation table.
+    Observations are upserted by (location, ts) into day partitions, events
+    by event key; both keep the reading of the greatest delivery. Returns the
+    observation table.
     """
-    _seed(spark, events_target, stored_events, ["source"])
+    _seed(spark, events_target,
+          None if stored_events is None else with_key_bucket(stored_events, buckets),
+          EVENT_PARTITIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = _versioned(disruptions.weather_observations(batch), None)
         obs = keep_last(obs, WEATHER_OBS_KEY, VERSION)
-        upsert_table(spark, obs_target, obs.select(*disruptions.OBS_COLUMNS, *VERSION),
-                     WEATHER_OBS_KEY, VERSION)
+        upsert_table(spark, obs_target,
+                     with_day(obs.select(*disruptions.OBS_COLUMNS, *VERSION)),
+                     WEATHER_OBS_KEY, VERSION, ["day"], key_fixes_partition=True)
         events = _versioned(disruptions.weather_disruption_rows(batch), None).withColumn(
             "id", F.xxhash64("event_key").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
         events = keep_last(events, ["event_key"], VERSION)
-        upsert_table(spark, events_target, events.select(*EVENT_COLUMNS, *VERSION),
-                     ["event_key"], VERSION, ["source"])
+        upsert_table(spark, events_target,
+                     with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
+                     ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
 
     _run(landed_stream(spark, landing_dir, WEATHER_READINGS, "parquet", max_files_per_trigger),
          handle, checkpoint_dir)
@@ -165,7 +191,7 @@ def stream_port_throughput(spark: SparkSession, landing_dir: str, target: str,
         landed_stream(spark, landing_dir, PORT_EVENTS, "parquet", max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, target, batch, ["port_code", "day"])
+        upsert_table(spark, target, batch, ["port_code", "day"], partition_by=["day"])
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint_dir)
@@ -173,4 +199,5 @@ def stream_port_throughput(spark: SparkSession, landing_dir: str, target: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target).select("port_code", "day", "arrivals", "departures")
+    return (spark.read.schema(counts.schema).parquet(target)
+            .select("port_code", "day", "arrivals", "departures"))
