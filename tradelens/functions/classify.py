@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from itertools import chain
 
@@ -109,6 +110,5 @@ def parse_seendate(c) -> Column:
 
 def phrase_pattern(phrases) -> str:
     """Case-insensitive whole-word regex matching any of ``phrases`` literally."""
-    import re
     alternatives = "|".join(re.escape(p).replace(r"\ ", r"\s+") for p in phrases)
     return rf"(?iU)(?<!\w)(?:{alternatives})(?!\w)"
