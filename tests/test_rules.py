@@ -283,3 +283,20 @@ def test_price_range_and_sparkline_lengths(spark):
     assert set(bundles) == {"cocoa", "gold", "crude_brent", "rice"}
     assert bundles["gold"].history == [] and bundles["gold"].price_usd is None
     assert len(bundles["cocoa"].history) == 25
+
+
+def test_prices_from_a_wide_table(spark):
+    wide = spark.createDataFrame(
+        [("2024M01", "10.5", " 7 ", "x"), ("2024M02", "", None, "3"), ("2024M13", "1", "1", "1"),
+         ("Note", "2", "2", "2"), (" 2024M03 ", "-1.25", "0", None)],
+        "label string, `Cocoa` string, `Rice, Thai 5%` string, other string")
+    got = {(r.commodity, r.period.isoformat()): (r.price_usd, r.unit)
+           for r in prices.prices_from_wide(wide, "label",
+                                            {"cocoa": "Cocoa", "rice": "Rice, Thai 5%"},
+                                            {"cocoa": "$/kg"}).collect()}
+    assert got == {
+        ("cocoa", "2024-01-01"): (Decimal("10.5"), "$/kg"),
+        ("rice", "2024-01-01"): (Decimal("7"), None),
+        ("cocoa", "2024-03-01"): (Decimal("-1.25"), "$/kg"),
+        ("rice", "2024-03-01"): (Decimal("0"), None),
+    }

@@ -23,12 +23,16 @@ PRICE_COLUMNS = ["commodity", "period", "price_usd", "unit"]
 
 
 def _period_label(text) -> tuple:
-    """(is a valid ``YYYYMmm`` label, first day of that month)."""
-    year = F.regexp_extract(text, rules.PERIOD_LABEL, 1)
-    month = F.regexp_extract(text, rules.PERIOD_LABEL, 2)
-    valid = F.coalesce(text.rlike(rules.PERIOD_LABEL)
-                       & month.cast("int").between(1, 12), F.lit(False))
-    period = F.when(valid, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    """(is a valid ``YYYYMmm`` label, first day of that month).
+
+    The parts are parsed with ``try_cast``: Spark may evaluate a shared
+    subexpression before the pattern test that guards it, and a plain cast
+    of the empty text of a non-matching label would fail.
+    """
+    year = F.regexp_extract(text, rules.PERIOD_LABEL, 1).try_cast("int")
+    month = F.regexp_extract(text, rules.PERIOD_LABEL, 2).try_cast("int")
+    valid = F.coalesce(text.rlike(rules.PERIOD_LABEL) & month.between(1, 12), F.lit(False))
+    period = F.when(valid, F.make_date(year, month, F.lit(1)))
     return valid, period
 
 
@@ -110,6 +114,36 @@ def extracted_prices(cells: DataFrame, layout: DataFrame | None = None,
             .select("file", "commodity", "period", "price_usd", "unit"))
 
 
+def prices_from_wide(wide: DataFrame, period_col: str, series: dict[str, str],
+                     units: dict[str, str] | None = None) -> DataFrame:
+    """Long monthly prices from a table that is already wide: a period label
+    column and one column per series (a sheet exported as a table or CSV).
+
+    ``series`` maps each commodity to its column; ``units`` optionally gives
+    each commodity's unit. Rows whose label is not a ``YYYYMmm`` period, and
+    blank or non-numeric values, give no row, as in ``extracted_prices``.
+    The table is unpivoted row by row, so it needs no shuffle.
+    """
+    names = list(series)
+    as_text = wide.select(F.col(period_col).cast("string").alias("_label"),
+                          *[F.col(f"`{series[k]}`").cast("string").alias(f"_v{i}")
+                            for i, k in enumerate(names)])
+    long = as_text.unpivot(["_label"], [f"_v{i}" for i in range(len(names))],
+                           "_series", "_text")
+    pairs = [(f"_v{i}", k) for i, k in enumerate(names)]
+    commodity = F.create_map(*[F.lit(x) for pair in pairs for x in pair])[F.col("_series")]
+    unit_of = F.create_map(*[F.lit(x) for k in names
+                             for x in (k, (units or {}).get(k))])
+    valid, period = _period_label(F.col("_label"))
+    price = strip(F.col("_text")).try_cast(MONEY)
+    return (long.filter(valid)
+            .select(commodity.alias("commodity"), period.alias("period"),
+                    price.alias("price_usd"))
+            .filter(F.col("price_usd").isNotNull())
+            .select("commodity", "period", "price_usd",
+                    unit_of[F.col("commodity")].cast("string").alias("unit")))
+
+
 def price_ingest_report(cells: DataFrame,
                         catalog: Sequence[str] = tuple(rules.COMMODITY_KEYS)) -> DataFrame:
     """Per workbook: status (loaded, no_header, no_data, no_series), rows, matched series
