@@ -311,8 +311,8 @@ def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str |
                          ) -> DataFrame:
     """Checkpoints merged events, checks key uniqueness and severity, then writes them."""
     staged = stage(spark, merged, "disruption_events")
-    assert_clean(disruptions.disruption_constraint_check(staged))
-    assert_clean(constraint_report(staged, [], ["id"], "unique_id"))
+    assert_clean(disruptions.disruption_constraint_check(staged)
+                 .unionByName(constraint_report(staged, [], ["id"], "unique_id")))
     return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)
 
 
