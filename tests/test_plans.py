@@ -67,3 +67,33 @@ def test_scans_read_only_the_columns_a_view_needs(spark, small_dir, capsys):
     assert "ReadSchema: struct<port_code:string,event_type:string,ts:timestamp>" in scan
     assert "PushedFilters: [IsNotNull(port_code), IsNotNull(event_type), " \
            "EqualTo(port_code,TEMA), EqualTo(event_type,arrival)]" in scan
+
+
+def _before_first_exchange(plan: str) -> str:
+    """The part of an indented physical plan below its first shuffle."""
+    lines = plan.splitlines()
+    first = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return "\n".join(lines[first:])
+
+
+@pytest.mark.parametrize("name", ["commodity_price_latest", "port_badges"])
+def test_newest_rows_are_limited_before_the_shuffle(spark, small_dir, capsys, name):
+    plan = _physical_plan(getattr(jobs, name)(spark, small_dir), capsys)
+    limits = [line for line in _before_first_exchange(plan).splitlines()
+              if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+
+
+LAST_WINS = {
+    "trade rows": lambda spark, base: jobs.trade_flow_batch(spark, base),
+    "news events": lambda spark, base: disruptions.news_events(
+        Tables(spark, base).news_articles),
+    "weather observations": lambda spark, base: disruptions.weather_obs_ingest(
+        Tables(spark, base).weather_readings),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LAST_WINS))
+def test_last_wins_dedupe_reduces_rows_before_the_shuffle(spark, small_dir, capsys, name):
+    plan = _physical_plan(LAST_WINS[name](spark, small_dir), capsys)
+    assert "partial_max_by" in _before_first_exchange(plan)
