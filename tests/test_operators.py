@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
 from tradelens.operators.quality import combine_rows, constraint_report
+from tradelens.session import scale_conf
 from tradelens.sources.sinks import write_table
 
 
@@ -79,3 +80,14 @@ def test_partitioned_write_puts_each_value_in_few_files(spark):
                  if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2
     assert spark.read.parquet(out).count() == 20000
+
+
+def test_scale_conf_bounds_shuffle_partitions():
+    small = scale_conf(10 * 2**20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    mid = scale_conf(2**40, 1000)
+    assert mid["spark.sql.shuffle.partitions"] == str(2**40 // (128 * 2**20))
+    huge = scale_conf(100 * 2**40, 8000)
+    assert huge["spark.sql.shuffle.partitions"] == "80000"
+    assert huge["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "80000"
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(128 * 2**20)

@@ -19,6 +19,30 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int,
+               target_partition_bytes: int = 128 * 1024 * 1024,
+               max_waves: int = 10) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster reading ``input_bytes`` in total.
+
+    The initial shuffle partition count aims at one partition per
+    ``target_partition_bytes`` of input, at least two waves of tasks over
+    the cores and at most ``max_waves`` waves: shuffles carry far less than
+    the input once scans are pruned and aggregates are partial, and the
+    bookkeeping of a shuffle grows with map tasks times partitions. Adaptive
+    execution then coalesces the partitions of small shuffles to the
+    advisory size and splits skewed ones. Scan splits use the target size.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(2 * total_cores, by_size), max_waves * total_cores)
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tradelens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings in ``DEFAULT_CONF``."""
