@@ -14,10 +14,10 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """``side`` hinted for broadcast when it holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap for
-    the small reference tables it is meant for. A larger side is returned
-    unhinted: the join then shuffles both sides on the key, and adaptive
-    execution still broadcasts it at run time if its measured size is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    the small lookup and dimension tables it is meant for. A larger side is
+    returned unhinted: the join then shuffles both sides on the key, and
+    adaptive execution still broadcasts it at run time if its measured size
+    is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
     rows = side.limit(max_rows + 1).count()
     return F.broadcast(side) if rows <= max_rows else side

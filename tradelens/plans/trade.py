@@ -113,7 +113,7 @@ def normalize_trade(raw: DataFrame, lookup: DataFrame, hs_default=rules.TOTAL_HS
     """
     hs_default_col = hs_default if not isinstance(hs_default, str) else F.lit(hs_default)
     allow_col = allow_world if not isinstance(allow_world, bool) else F.lit(allow_world)
-    # The area lookup (a reference list) is size-checked once; the hint holds
+    # The area lookup (a code list) is size-checked once; the hint holds
     # for both of its joins, partner and reporter.
     lookup = broadcast_if_small(lookup)
     rep = lookup.select(F.col("partner_code").alias("_rcode"), F.col("iso3").alias("reporter"))
