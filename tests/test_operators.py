@@ -91,3 +91,16 @@ def test_scale_conf_bounds_shuffle_partitions():
     assert huge["spark.sql.shuffle.partitions"] == "80000"
     assert huge["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "80000"
     assert huge["spark.sql.files.maxPartitionBytes"] == str(128 * 2**20)
+
+
+def test_pruned_merge_equals_full_merge(spark):
+    stored = spark.createDataFrame(
+        [(m, k, f"old-{m}-{k}") for m in [None, 1, 2, 3, 4] for k in [None, "a", "b"]],
+        "month int, k string, v string")
+    updates = spark.createDataFrame(
+        [(2, "a", "new-2-a"), (3, "c", "new-3-c"), (None, "a", "new-null-a")],
+        "month int, k string, v string")
+    full = merge_by_key(stored, updates, ["month", "k"])
+    pruned = merge_by_key(stored, updates, ["month", "k"], prune_by=["month"])
+    assert _rows(pruned) == _rows(full)
+    assert len(_rows(full)) == 15 + 2

@@ -19,5 +19,9 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     adaptive execution still broadcasts it at run time if its measured size
     is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``side`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return side.limit(max_rows + 1).count() <= max_rows

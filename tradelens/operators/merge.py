@@ -8,13 +8,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.joins import fits_broadcast
+
 
 def any_null(keys: list[str]) -> Column:
     """True when any key column is NULL (such a key never matches)."""
     return reduce(or_, [F.col(k).isNull() for k in keys])
 
 
-def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
+                 prune_by: list[str] | None = None) -> DataFrame:
     """Batch rows replace stored rows with an equal key; other stored rows stay.
 
     A NULL in any key column never matches, so such stored rows are kept
@@ -23,12 +26,26 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     must already hold one row per key. The anti join shuffles both sides on
     the key columns, which are high-cardinality; adaptive execution
     broadcasts the batch keys when they turn out small.
+
+    ``prune_by`` names low-cardinality key columns (a month, a year) whose
+    batch values bound the matches: stored rows with other values bypass the
+    join through a broadcast anti join, so only the stored rows of the
+    batch's months are shuffled. The batch's values are counted first, so
+    ``updates`` should be cheap to read twice (staged); when they are too many
+    to broadcast, the merge does not prune.
     """
     batch_keys = updates.select(*keys).filter(~any_null(keys))
-    keyed = stored.filter(~any_null(keys)).join(batch_keys, keys, "left_anti")
-    unkeyed = stored.filter(any_null(keys))
-    return (keyed.unionByName(unkeyed).select(*stored.columns)
-            .unionByName(updates.select(*stored.columns)))
+    keyed = stored.filter(~any_null(keys))
+    untouched = None
+    touched = updates.select(*prune_by).distinct() if prune_by else None
+    if touched is not None and fits_broadcast(touched):
+        untouched = keyed.join(F.broadcast(touched), prune_by, "left_anti")
+        keyed = keyed.join(F.broadcast(touched), prune_by, "left_semi")
+    kept = keyed.join(batch_keys, keys, "left_anti").select(*stored.columns)
+    if untouched is not None:
+        kept = kept.unionByName(untouched.select(*stored.columns))
+    unkeyed = stored.filter(any_null(keys)).select(*stored.columns)
+    return kept.unionByName(unkeyed).unionByName(updates.select(*stored.columns))
 
 
 def merge_events(stored: DataFrame, new_events: DataFrame) -> DataFrame:

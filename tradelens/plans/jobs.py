@@ -78,7 +78,8 @@ def trade_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     batch = stage(spark, trade.trade_flow_batch(t.trade_records, t.partner_areas,
                                                 trade.month_spine(spark, end, months)),
                   "trade_batch")
-    merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY)
+    merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY,
+                          prune_by=["period"])
     return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
 
 
