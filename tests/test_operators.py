@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
 from tradelens.operators.quality import combine_rows, constraint_report
-from tradelens.session import scale_conf
+from tradelens.plans import jobs
+from tradelens.session import scale_conf, shared_dir
 from tradelens.sources.sinks import write_table
 
 
@@ -104,3 +105,12 @@ def test_pruned_merge_equals_full_merge(spark):
     pruned = merge_by_key(stored, updates, ["month", "k"], prune_by=["month"])
     assert _rows(pruned) == _rows(full)
     assert len(_rows(full)) == 15 + 2
+
+
+def test_ingests_leave_no_staged_folders(spark, small_dir):
+    root = os.path.join(shared_dir(spark).removeprefix("file:"), "tradelens")
+    out = tempfile.mkdtemp(prefix="tradelens-out-")
+    flows = jobs.trade_ingest(spark, small_dir, out_dir=f"{out}/trade_flows")
+    events = jobs.disruption_feed_build(spark, small_dir, out_dir=f"{out}/events")
+    assert flows.count() > 0 and events.count() > 0
+    assert [d for d in os.listdir(root) if d.startswith("staged-")] == []

@@ -20,7 +20,7 @@ from tradelens.functions import rules
 from tradelens.operators.merge import merge_by_key, merge_events
 from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
-from tradelens.sources.sinks import stage, write_and_reload
+from tradelens.sources.sinks import staging, write_and_reload
 from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
 from tradelens.sources.tables import Tables
 
@@ -75,12 +75,13 @@ def trade_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """Upserts the landed trade records into the stored trade table and writes it,
     partitioned by month."""
     t = _t(spark, base_dir)
-    batch = stage(spark, trade.trade_flow_batch(t.trade_records, t.partner_areas,
-                                                trade.month_spine(spark, end, months)),
-                  "trade_batch")
-    merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY,
-                          prune_by=["period"])
-    return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
+    with staging(spark) as stage:
+        batch = stage(trade.trade_flow_batch(t.trade_records, t.partner_areas,
+                                             trade.month_spine(spark, end, months)),
+                      "trade_batch")
+        merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY,
+                              prune_by=["period"])
+        return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
 
 
 def trade_ingest_report(spark: SparkSession, base_dir: str, end: str = rules.DEFAULT_END_MONTH,
@@ -179,9 +180,11 @@ def price_sheet_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
             log.warning("workbook %s skipped: %s", row["file"], row["status"])
         else:
             log.warning("workbook %s: no column for %s", row["file"], ", ".join(row["unmatched"]))
-    batch = stage(spark, prices.price_batch(cells), "price_batch")
-    merged = merge_by_key(t.commodity_prices.select(*prices.PRICE_COLUMNS), batch, PRICE_KEY)
-    return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
+    with staging(spark) as stage:
+        batch = stage(prices.price_batch(cells), "price_batch")
+        merged = merge_by_key(t.commodity_prices.select(*prices.PRICE_COLUMNS), batch,
+                              PRICE_KEY)
+        return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
 
 
 def price_history(spark: SparkSession, base_dir: str,
@@ -298,20 +301,20 @@ def _stored_events(t: Tables) -> DataFrame:
     return t.disruption_events.select(*EVENT_COLUMNS)
 
 
-def _weather_batch(spark: SparkSession, t: Tables) -> DataFrame:
+def _weather_batch(stage, t: Tables) -> DataFrame:
     """New weather events, staged so the merge reads them rather than re-deriving them."""
-    return stage(spark, disruptions.weather_events(t.weather_readings), "weather_events")
+    return stage(disruptions.weather_events(t.weather_readings), "weather_events")
 
 
-def _news_batch(spark: SparkSession, t: Tables) -> DataFrame:
+def _news_batch(stage, t: Tables) -> DataFrame:
     """New news events, staged so the merge reads them rather than re-deriving them."""
-    return stage(spark, disruptions.news_events(t.news_articles), "news_events")
+    return stage(disruptions.news_events(t.news_articles), "news_events")
 
 
-def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str | None
+def _checked_event_table(spark: SparkSession, stage, merged: DataFrame, out_dir: str | None
                          ) -> DataFrame:
-    """Checkpoints merged events, checks key uniqueness and severity, then writes them."""
-    staged = stage(spark, merged, "disruption_events")
+    """Stages merged events, checks key uniqueness and severity, then writes them."""
+    staged = stage(merged, "disruption_events")
     assert_clean(disruptions.disruption_constraint_check(staged)
                  .unionByName(constraint_report(staged, [], ["id"], "unique_id")))
     return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)
@@ -320,8 +323,9 @@ def _checked_event_table(spark: SparkSession, merged: DataFrame, out_dir: str |
 def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     t = _t(spark, base_dir)
-    merged = merge_events(_stored_events(t), _weather_batch(spark, t))
-    return _checked_event_table(spark, merged, out_dir)
+    with staging(spark) as stage:
+        merged = merge_events(_stored_events(t), _weather_batch(stage, t))
+        return _checked_event_table(spark, stage, merged, out_dir)
 
 
 def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -330,17 +334,19 @@ def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     t = _t(spark, base_dir)
     report = disruptions.news_ingest_report(t.news_articles).first()
     log.info("news ingest: %s", report.asDict() if report else {})
-    merged = merge_events(_stored_events(t), _news_batch(spark, t))
-    return _checked_event_table(spark, merged, out_dir)
+    with staging(spark) as stage:
+        merged = merge_events(_stored_events(t), _news_batch(stage, t))
+        return _checked_event_table(spark, stage, merged, out_dir)
 
 
 def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     """The stored events after the weather merge and then the news merge."""
     t = _t(spark, base_dir)
-    with_weather = merge_events(_stored_events(t), _weather_batch(spark, t))
-    merged = merge_events(with_weather, _news_batch(spark, t))
-    return _checked_event_table(spark, merged, out_dir)
+    with staging(spark) as stage:
+        with_weather = merge_events(_stored_events(t), _weather_batch(stage, t))
+        merged = merge_events(with_weather, _news_batch(stage, t))
+        return _checked_event_table(spark, stage, merged, out_dir)
 
 
 def headline_classification(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators.joins import broadcast_if_small
@@ -45,13 +47,38 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new folder below the shared folder and reads it back.
+@contextmanager
+def staging(spark: SparkSession):
+    """Stages intermediate tables for one job and removes them when it ends.
 
-    Used to cut lineage before a table is checked or overwritten, instead of
-    caching on executors that may be lost.
+    Yields ``stage(df, name)``, which writes ``df`` to a new folder below the
+    shared folder and reads it back. That cuts the lineage, instead of
+    caching on executors that may be lost, so later steps (checks, the final
+    write) read the staged rows rather than recomputing them. The folders
+    are made by this run and deleted on exit, so whatever the job returns
+    must read its final table, never a staged one.
     """
-    return write_and_reload(spark, df, f"staged-{name}")
+    made: list[str] = []
+
+    def stage_df(df: DataFrame, name: str) -> DataFrame:
+        path = new_output_dir(spark, f"staged-{name}")
+        made.append(path)
+        write_table(df, path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    try:
+        yield stage_df
+    finally:
+        for path in made:
+            remove_dir(spark, path)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this run created (a staged intermediate), on any file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -77,11 +104,18 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     key columns are fixed by it; for derived ones (a day or hash bucket of a
     key column) the caller states it with ``key_fixes_partition=True``.
     The merged rows are staged in the shared folder first, because a table
-    cannot be overwritten while it is being read. Empty input does nothing.
+    cannot be overwritten while it is being read; the staged folders are
+    removed once the table is written. Empty input does nothing.
     """
     if partition_by and not (key_fixes_partition or set(partition_by) <= set(keys)):
         raise ValueError(f"partition columns {partition_by} are not fixed by the key {keys}")
-    batch = stage(spark, updates, "batch")
+    with staging(spark) as stage:
+        return _upsert_staged(spark, stage, path, updates, keys, version, partition_by)
+
+
+def _upsert_staged(spark: SparkSession, stage, path: str, updates: DataFrame, keys: list[str],
+                   version: list[str] | None, partition_by: list[str] | None) -> int:
+    batch = stage(updates, "batch")
     submitted = batch.count()
     if submitted == 0:
         return 0
@@ -101,7 +135,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
         merged = merge_by_key(stored, winners.select(*batch.columns), keys)
     else:
         merged = merge_by_key(stored, batch, keys)
-    merged = stage(spark, merged, "merged")
+    merged = stage(merged, "merged")
     if partition_by:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -114,4 +148,5 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     return submitted
 
 
-__all__ = ["path_exists", "shared_dir", "stage", "upsert_table", "write_and_reload", "write_table"]
+__all__ = ["path_exists", "remove_dir", "shared_dir", "staging", "upsert_table",
+           "write_and_reload", "write_table"]
