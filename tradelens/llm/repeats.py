@@ -86,6 +86,8 @@ def repeated_runs(texts: DataFrame, half: int) -> DataFrame:
     spoken = texts.select("text_a", "text").mapInArrow(speak, "mark long, text_a long")
     repeated = (spoken.groupBy("mark").agg(F.min("text_a").alias("least"), F.max("text_a").alias("most"))
                 .where(F.col("least") < F.col("most")).select("mark"))
+    # Written first, so that the join is free to split a mark that very many texts share.
+    repeated = write_and_reload(texts.sparkSession, repeated, "repeated-marks")
     return spoken.join(repeated, "mark").groupBy("text_a").agg(F.collect_set("mark").alias("marks"))
 
 
