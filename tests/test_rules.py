@@ -300,3 +300,20 @@ def test_prices_from_a_wide_table(spark):
         ("cocoa", "2024-03-01"): (Decimal("-1.25"), "$/kg"),
         ("rice", "2024-03-01"): (Decimal("0"), None),
     }
+
+
+def test_only_the_two_trade_grains_are_stored(spark):
+    """Totals of single partners and tracked codes of World; an ISO outweighs the partner code."""
+    areas = spark.createDataFrame([(0, 156, "CHN", False), (1, 288, "GHA", False)],
+                                  "pos int, PartnerCode int, PartnerCodeIsoAlpha3 string, isGroup boolean")
+    records = _records(spark, [
+        {"pos": 1, "partnerCode": 0, "partnerISO": "KKP", "cmdCode": "1801"},
+        {"pos": 2, "partnerCode": 0, "partnerISO": "KKP", "cmdCode": "TOTAL"},
+        {"pos": 3, "partnerCode": 0, "partnerISO": " ", "cmdCode": "1801"},
+        {"pos": 4, "partnerCode": 156, "partnerISO": "W00", "cmdCode": "7108"},
+        {"pos": 5, "partnerCode": 156, "partnerISO": "W00", "cmdCode": "TOTAL"},
+        {"pos": 6, "partnerCode": 156, "partnerISO": None, "cmdCode": ""},
+        {"pos": 7, "partnerCode": 156, "partnerISO": None, "cmdCode": "1801"}])
+    rows = trade.trade_flow_batch(records, areas, trade.month_spine(spark)).collect()
+    assert sorted((row["partner"], row["hs_code"]) for row in rows) == [
+        ("CHN", "TOTAL"), ("KKP", "TOTAL"), ("W00", "1801"), ("W00", "7108")]

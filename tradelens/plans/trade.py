@@ -85,15 +85,17 @@ def scope_trade_records(raw: DataFrame, months: DataFrame, reporter_code: int |
                         hs_codes: Sequence[str] = tuple(rules.TRACKED_HS)) -> DataFrame:
     """Tags records of the two grains inside the month range with ``pass``.
 
-    Pass 1: all-commodity rows (``cmdCode`` TOTAL or NULL) of every partner but
-    World. Pass 2: World rows of a tracked HS code. The month list holds one
-    row per month of the range (``month_spine``), so the range test is a
-    broadcast semi join once its size is checked.
+    Pass 1: all-commodity rows (``cmdCode`` TOTAL, empty or NULL) of every
+    partner but World. Pass 2: World rows of a tracked HS code. A record is of
+    World if its ISO says so or, without an ISO, if its partner code is 0. The
+    month list holds one row per month of the range (``month_spine``), so the
+    range test is a broadcast semi join once its size is checked.
     """
     cmd = strip("cmdCode")
-    not_world = ~F.col("partnerCode").eqNullSafe(F.lit(rules.WORLD_CODE))
-    pass1 = (F.col("cmdCode").isNull() | (cmd == rules.TOTAL_HS)) & not_world
-    pass2 = (F.col("partnerCode") == rules.WORLD_CODE) & cmd.isin(*hs_codes)
+    iso = F.nullif(strip("partnerISO"), F.lit(""))
+    is_world = F.coalesce(iso == rules.WORLD_ISO, F.col("partnerCode") == rules.WORLD_CODE, F.lit(False))
+    pass1 = (F.col("cmdCode").isNull() | (F.col("cmdCode") == "") | (cmd == rules.TOTAL_HS)) & ~is_world
+    pass2 = is_world & cmd.isin(*hs_codes)
     scoped = raw.join(broadcast_if_small(months.select(F.col("yyyymm").alias("period"))),
                       "period", "left_semi")
     if reporter_code is not None:
@@ -120,7 +122,7 @@ def normalize_trade(raw: DataFrame, lookup: DataFrame, hs_default=rules.TOTAL_HS
     flow = F.col("flowCode")
     flow_name = F.when(flow == "M", F.lit(rules.FLOW_CODES["M"])) \
         .when(flow == "X", F.lit(rules.FLOW_CODES["X"]))
-    hs_code = strip(F.coalesce(F.col("cmdCode"), hs_default_col))
+    hs_code = strip(F.coalesce(F.nullif(F.col("cmdCode"), F.lit("")), hs_default_col))
     hs_names = F.create_map(*[x for hs, name in rules.HS_NAMES.items()
                               for x in (F.lit(hs), F.lit(name))])
     rows = (canonical_trade_records(raw).transform(lambda d: _with_partner(d, lookup))

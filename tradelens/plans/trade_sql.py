@@ -155,11 +155,12 @@ WHERE {_PARTNER} IS NOT NULL
 _MONTHS = ("SELECT strftime(m, '%Y%m') AS yyyymm FROM "
            "range(DATE '2022-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(m)")
 
+_IS_WORLD = (f"coalesce(nullif({strip('r.partnerISO')}, '') = 'W00', r.partnerCode = 0, false)")
+
 _SCOPED = f"""
 SELECT r.*, CASE
-    WHEN (r.cmdCode IS NULL OR {strip('r.cmdCode')} = 'TOTAL')
-         AND r.partnerCode IS DISTINCT FROM 0 THEN 1
-    WHEN r.partnerCode = 0 AND {strip('r.cmdCode')} IN ('1801', '7108', '2709', '1006') THEN 2
+    WHEN (r.cmdCode IS NULL OR r.cmdCode = '' OR {strip('r.cmdCode')} = 'TOTAL') AND NOT {_IS_WORLD} THEN 1
+    WHEN {_IS_WORLD} AND {strip('r.cmdCode')} IN ('1801', '7108', '2709', '1006') THEN 2
   END AS pass
 FROM trade_records r WHERE r.period IN ({_MONTHS})
 """
@@ -170,7 +171,7 @@ SELECT delivery, pos, period, partnerCode, cmdCode, pass FROM ({_SCOPED}) WHERE
 
 
 def _normalized(source: str, allow_world: str, hs_default: str) -> str:
-    hs = strip(f"coalesce(r.cmdCode, {hs_default})")
+    hs = strip(f"coalesce(nullif(r.cmdCode, ''), {hs_default})")
     names = ("CASE {hs} WHEN '1801' THEN 'Cocoa beans, whole or broken, raw or roasted' "
              "WHEN '7108' THEN 'Gold (incl. gold plated with platinum), unwrought, semi-mfd, "
              "powder' WHEN '2709' THEN 'Petroleum oils and oils from bituminous minerals, "
