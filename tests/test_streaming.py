@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.compare import same_rows, spark_rows
 from tradelens import schemas
 from tradelens.plans import disruptions, ports, prices, trade
+from tradelens.session import new_output_dir
+from tradelens.sources import sinks
 from tradelens.sources.sinks import upsert_table
 from tradelens.sources.tables import Tables
 from tradelens.streaming import incremental
@@ -127,3 +129,29 @@ def test_upsert_refuses_partitions_the_key_does_not_fix(spark):
         upsert_table(spark, f"{root}/t", rows, ["k"], partition_by=["day"])
     assert upsert_table(spark, f"{root}/t", rows, ["k"], partition_by=["day"],
                         key_fixes_partition=True) == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, ["day"]])
+def test_failed_write_loses_no_rows(spark, monkeypatch, partition_by):
+    """The overwrite of the target fails after it has deleted the old rows; a rerun restores them."""
+    target = new_output_dir(spark, "failing-upsert")
+    schema = "k int, day int, v string"
+    upsert_table(spark, target, spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], schema), ["k", "day"],
+                 partition_by=partition_by)
+    real = sinks.write_table
+
+    def failing(df, path, *args, **kwargs):
+        if path == target:
+            sinks.remove_dir(spark, f"{target}/day=2" if partition_by else target)
+            raise OSError("made up: the disk is full")
+        real(df, path, *args, **kwargs)
+
+    batch = spark.createDataFrame([(2, 2, "c"), (3, 2, "d")], schema)
+    monkeypatch.setattr(sinks, "write_table", failing)
+    with pytest.raises(OSError):
+        upsert_table(spark, target, batch, ["k", "day"], partition_by=partition_by)
+    monkeypatch.setattr(sinks, "write_table", real)
+    late = spark.createDataFrame([(4, 1, "e")], schema)
+    upsert_table(spark, target, late, ["k", "day"], partition_by=partition_by)
+    rows = spark.read.schema(schema).parquet(target).select("k", "day", "v").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, "a"), (2, 2, "c"), (3, 2, "d"), (4, 1, "e")]

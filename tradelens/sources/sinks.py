@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,56 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _pending(spark: SparkSession, path: str) -> list[str]:
+    """Complete replacements of the table at ``path`` that were never published in full."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.pending-*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(str(status.getPath()) for status in fs.globStatus(pattern) or ())
+    return [each for each in found if path_exists(spark, f"{each}/_SUCCESS")
+            and not path_exists(spark, f"{each}/_PUBLISHED")]
+
+
+def _publish(spark: SparkSession, pending: str, path: str, partition_by: list[str] | None) -> None:
+    """Writes a pending replacement over the table, or over the partitions it has rows of."""
+    rows = spark.read.parquet(pending)
+    if not partition_by:
+        write_table(rows, path)
+        return
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(rows, path, partition_by)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def recover_table(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> None:
+    """Finishes a replacement that an earlier run could not publish.
+
+    The replacement is marked as published and left for its owner to remove.
+    """
+    for pending in _pending(spark, path):
+        _publish(spark, pending, path, partition_by)
+        jvm = spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{pending}/_PUBLISHED")
+        mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str,
+                  partition_by: list[str] | None = None) -> None:
+    """Replaces a table, or the partitions ``df`` has rows of, so that no failure loses rows.
+
+    An overwrite deletes before it writes. So the new rows are first written
+    in full beside the table, and stay there if publishing them fails;
+    ``recover_table`` then publishes them on the next start.
+    """
+    pending = f"{path.rstrip('/')}.pending-{uuid.uuid4().hex}"
+    write_table(df, pending)
+    _publish(spark, pending, path, partition_by)
+    remove_dir(spark, pending)
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  version: list[str] | None = None, partition_by: list[str] | None = None,
                  key_fixes_partition: bool | None = None) -> int:
@@ -103,12 +154,14 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     copy can stay behind in an untouched one. Partition columns that are
     key columns are fixed by it; for derived ones (a day or hash bucket of a
     key column) the caller states it with ``key_fixes_partition=True``.
-    The merged rows are staged in the shared folder first, because a table
-    cannot be overwritten while it is being read; the staged folders are
-    removed once the table is written. Empty input does nothing.
+    The merged rows are written beside the table first (``replace_table``),
+    because a table cannot be overwritten while it is being read and because
+    a failed write must not lose them; a replacement that an earlier run left
+    there is published before anything else. Empty input does nothing.
     """
     if partition_by and not (key_fixes_partition or set(partition_by) <= set(keys)):
         raise ValueError(f"partition columns {partition_by} are not fixed by the key {keys}")
+    recover_table(spark, path, partition_by)
     with staging(spark) as stage:
         return _upsert_staged(spark, stage, path, updates, keys, version, partition_by)
 
@@ -120,7 +173,7 @@ def _upsert_staged(spark: SparkSession, stage, path: str, updates: DataFrame, ke
     if submitted == 0:
         return 0
     if not path_exists(spark, path):
-        write_table(batch, path, partition_by)
+        replace_table(spark, batch, path, partition_by)
         return submitted
     stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
     if partition_by:
@@ -135,18 +188,9 @@ def _upsert_staged(spark: SparkSession, stage, path: str, updates: DataFrame, ke
         merged = merge_by_key(stored, winners.select(*batch.columns), keys)
     else:
         merged = merge_by_key(stored, batch, keys)
-    merged = stage(merged, "merged")
-    if partition_by:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            write_table(merged, path, partition_by)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    else:
-        write_table(merged, path)
+    replace_table(spark, merged, path, partition_by)
     return submitted
 
 
-__all__ = ["path_exists", "remove_dir", "shared_dir", "staging", "upsert_table",
+__all__ = ["path_exists", "recover_table", "remove_dir", "replace_table", "shared_dir", "staging", "upsert_table",
            "write_and_reload", "write_table"]

@@ -13,7 +13,7 @@ from tradelens.schemas import (
     WEATHER_OBS_KEY, WEATHER_READINGS,
 )
 from tradelens.operators.series import keep_last
-from tradelens.sources.sinks import path_exists, upsert_table, write_table
+from tradelens.sources.sinks import path_exists, recover_table, replace_table, upsert_table
 
 VERSION = ["_version_delivery", "_version_pos"]
 
@@ -61,10 +61,11 @@ def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
 def _seed(spark: SparkSession, target: str, stored: DataFrame | None,
           partition_by: list[str] | None = None) -> None:
     """Creates the target from the stored table once; stored rows have the lowest version."""
+    recover_table(spark, target, partition_by)
     if stored is None or path_exists(spark, target):
         return
-    write_table(stored.withColumn(VERSION[0], F.lit("")).withColumn(VERSION[1], F.lit(-1)),
-                target, partition_by)
+    replace_table(spark, stored.withColumn(VERSION[0], F.lit("")).withColumn(VERSION[1], F.lit(-1)),
+                  target, partition_by)
 
 
 def read_versioned(spark: SparkSession, target: str) -> DataFrame:
