@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import broadcast_if_small
-from tradelens.operators.merge import merge_by_key
+from tradelens.operators.merge import merge_by_key, merge_events, with_event_ids
 from tradelens.operators.quality import combine_rows, constraint_report
 from tradelens.plans import jobs
 from tradelens.session import scale_conf, shared_dir
@@ -114,3 +114,15 @@ def test_ingests_leave_no_staged_folders(spark, small_dir):
     events = jobs.disruption_feed_build(spark, small_dir, out_dir=f"{out}/events")
     assert flows.count() > 0 and events.count() > 0
     assert [d for d in os.listdir(root) if d.startswith("staged-")] == []
+
+
+def test_events_keep_their_stored_id_and_new_ones_follow(spark):
+    stored = spark.createDataFrame([(5, "a"), (9, "b"), (7, None)], "id long, event_key string")
+    new = spark.createDataFrame([(f"k{n}",) for n in range(500)] + [("a",)], "event_key string")
+    first = {row["event_key"]: row["id"] for row in with_event_ids(new, stored).collect()}
+    assert first["a"] == 5
+    assert sorted(number for key, number in first.items() if key != "a") == list(range(10, 510))
+    merged = merge_events(stored, new)
+    again = merge_events(merged, new)
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
+    assert merged.count() == 503

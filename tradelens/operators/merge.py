@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import fits_broadcast
@@ -48,13 +48,35 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
     return kept.unionByName(unkeyed).unionByName(updates.select(*stored.columns))
 
 
-def merge_events(stored: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Upsert disruption events by ``event_key``.
+# Groups in which new events are numbered; their sizes are added up in one task.
+ID_BUCKETS = 4096
+
+
+def with_event_ids(new_events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Gives events the id stored for their key, or one above the largest stored id.
 
-    New or replaced rows get an id derived from the key (a 63-bit hash), so a
-    rerun assigns the same ids; stored rows whose key is untouched, and all
-    rows without a key, keep their id.
+    ``new_events`` holds one row per key. New keys are numbered within hash
+    buckets, and each bucket starts where the ones before it end, so ids are
+    unique without a pass of all events through one task. The same events
+    over the same stored table get the same ids.
     """
-    fresh = new_events.withColumn(
-        "id", F.xxhash64("event_key").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
+    last = stored.agg(F.max("id")).first()[0] or 0
+    known = (stored.filter(F.col("event_key").isNotNull())
+             .groupBy("event_key").agg(F.min("id").alias("_known")))
+    events = (new_events.drop("id").join(known, "event_key", "left")
+              .withColumn("_bucket", F.pmod(F.xxhash64("event_key"), F.lit(ID_BUCKETS)))
+              .withColumn("_new", F.col("_known").isNull()))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (events.filter("_new").groupBy("_bucket").count()
+              .select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_bucket", "_new").orderBy("event_key"))
+    return (events.withColumn("_place", place)
+            .join(F.broadcast(starts), "_bucket", "left")  # at most ID_BUCKETS rows
+            .withColumn("id", F.coalesce("_known", F.lit(last) + F.col("_before") + F.col("_place")))
+            .drop("_known", "_bucket", "_new", "_place", "_before"))
+
+
+def merge_events(stored: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Upsert disruption events by ``event_key``; every stored key keeps its id."""
+    fresh = with_event_ids(new_events, stored)
     return merge_by_key(stored, fresh.select(*stored.columns), ["event_key"])

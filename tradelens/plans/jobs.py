@@ -344,8 +344,9 @@ def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | Non
     """The stored events after the weather merge and then the news merge."""
     t = _t(spark, base_dir)
     with staging(spark) as stage:
-        with_weather = merge_events(_stored_events(t), _weather_batch(stage, t))
-        merged = merge_events(with_weather, _news_batch(stage, t))
+        # Keys start with their source, so the two batches never share one.
+        batch = _weather_batch(stage, t).unionByName(_news_batch(stage, t))
+        merged = merge_events(_stored_events(t), batch)
         return _checked_event_table(spark, stage, merged, out_dir)
 
 

@@ -12,6 +12,7 @@ from tradelens.schemas import (
     EVENT_COLUMNS, NEWS_ARTICLES, PORT_EVENTS, PRICE_CELLS, PRICE_KEY, TRADE_KEY, TRADE_RECORDS,
     WEATHER_OBS_KEY, WEATHER_READINGS,
 )
+from tradelens.operators.merge import with_event_ids
 from tradelens.operators.series import keep_last
 from tradelens.sources.sinks import path_exists, recover_table, replace_table, upsert_table
 
@@ -80,6 +81,13 @@ def _versioned(df: DataFrame, pos_col: str | None, lowest_pos_wins: bool = False
             .withColumn(VERSION[1], -pos if lowest_pos_wins else pos))
 
 
+def _identified(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:
+    """Events with the ids of the target's rows, or new ones above them."""
+    stored = (spark.read.parquet(target) if path_exists(spark, target)
+              else spark.createDataFrame([], "id long, event_key string"))
+    return with_event_ids(events, stored.select("id", "event_key"))
+
+
 def ingest_trade_incrementally(spark: SparkSession, landing_dir: str, areas: DataFrame,
                                months: DataFrame, target: str, checkpoint_dir: str,
                                stored: DataFrame | None = None,
@@ -112,9 +120,8 @@ def ingest_news_incrementally(spark: SparkSession, landing_dir: str, target: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = disruptions.news_disruption_rows(batch.filter(disruptions.is_english()))
-        rows = _versioned(events, "pos", lowest_pos_wins=True).withColumn(
-            "id", F.xxhash64("event_key").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
-        deduped = keep_last(rows, ["event_key"], VERSION)
+        rows = _versioned(events, "pos", lowest_pos_wins=True)
+        deduped = _identified(spark, target, keep_last(rows, ["event_key"], VERSION))
         upsert_table(spark, target,
                      with_key_bucket(deduped.select(*EVENT_COLUMNS, *VERSION), buckets),
                      ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
@@ -145,9 +152,8 @@ def ingest_weather_incrementally(spark: SparkSession, landing_dir: str, obs_targ
         upsert_table(spark, obs_target,
                      with_day(obs.select(*disruptions.OBS_COLUMNS, *VERSION)),
                      WEATHER_OBS_KEY, VERSION, ["day"], key_fixes_partition=True)
-        events = _versioned(disruptions.weather_disruption_rows(batch), None).withColumn(
-            "id", F.xxhash64("event_key").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
-        events = keep_last(events, ["event_key"], VERSION)
+        events = _versioned(disruptions.weather_disruption_rows(batch), None)
+        events = _identified(spark, events_target, keep_last(events, ["event_key"], VERSION))
         upsert_table(spark, events_target,
                      with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
                      ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
