@@ -53,7 +53,7 @@ def format_fixed(c, pattern: str) -> Column:
 def weather_headline(conditions, location, wind, precip) -> Column:
     """``<conditions> at <Location>``, plus wind and precipitation parts at alert levels."""
     loc = col_of(location)
-    place = F.concat(F.upper(F.substring(loc, 1, 1)), F.lower(F.substring(loc, 2, 1 << 20)))
+    place = F.concat(F.upper(F.substring(loc, 1, 1)), F.lower(F.substr(loc, F.lit(2))))
     w, p = col_of(wind), col_of(precip)
     return F.concat_ws(
         " — ",
@@ -110,5 +110,5 @@ def parse_seendate(c) -> Column:
 
 def phrase_pattern(phrases) -> str:
     """Case-insensitive whole-word regex matching any of ``phrases`` literally."""
-    alternatives = "|".join(re.escape(p).replace(r"\ ", r"\s+") for p in phrases)
+    alternatives = "|".join(map(re.escape, phrases))
     return rf"(?iU)(?<!\w)(?:{alternatives})(?!\w)"

@@ -109,7 +109,7 @@ SELECT CAST(e.n AS BIGINT) AS rows_read, CAST(e.n - v.n AS BIGINT) AS rows_dropp
 FROM e, v, k
 """
 
-_PHRASES = "|".join(p.replace(" ", r"\s+") for p in rules.NEWS_PHRASES)
+_PHRASES = "|".join(rules.NEWS_PHRASES)
 
 RELEVANT_NEWS = f"""
 SELECT delivery, pos, url, title, seendate, language FROM news_articles

@@ -320,12 +320,19 @@ def _checked_event_table(spark: SparkSession, stage, merged: DataFrame, out_dir:
     return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)
 
 
+def _with_checked_batch(spark: SparkSession, t: Tables, batch: DataFrame, out_dir: str | None
+                        ) -> DataFrame:
+    """Checks a staged batch of events and merges it; stored rows are taken as they are."""
+    assert_clean(disruptions.disruption_constraint_check(batch))
+    merged = merge_events(_stored_events(t), batch)
+    return write_and_reload(spark, merged, "disruption_events", ["source"], out_dir)
+
+
 def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     t = _t(spark, base_dir)
     with staging(spark) as stage:
-        merged = merge_events(_stored_events(t), _weather_batch(stage, t))
-        return _checked_event_table(spark, stage, merged, out_dir)
+        return _with_checked_batch(spark, t, _weather_batch(stage, t), out_dir)
 
 
 def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -335,8 +342,7 @@ def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     report = disruptions.news_ingest_report(t.news_articles).first()
     log.info("news ingest: %s", report.asDict() if report else {})
     with staging(spark) as stage:
-        merged = merge_events(_stored_events(t), _news_batch(stage, t))
-        return _checked_event_table(spark, stage, merged, out_dir)
+        return _with_checked_batch(spark, t, _news_batch(stage, t), out_dir)
 
 
 def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | None = None

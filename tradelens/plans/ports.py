@@ -193,8 +193,8 @@ def port_badges(ports: DataFrame, stats: DataFrame, alerts: DataFrame,
         F.max(F.when(F.col("metric") == "cargo_tonnes", F.col("value"))).alias("cargo_tonnes"),
         F.max(F.when(F.col("metric") == "vessel_calls", F.col("year"))).alias("_calls_year"),
         F.max(F.when(F.col("metric") == "cargo_tonnes", F.col("year"))).alias("_cargo_year"))
-    newest = Window.partitionBy("location").orderBy(F.col("ts").desc(), F.col("event_key"),
-                                                    F.col("id"))
+    newest = Window.partitionBy("location").orderBy(F.col("ts").desc(),
+                                                    F.col("event_key").asc_nulls_last(), F.col("id"))
     ranked = alerts.withColumn("_rn", F.row_number().over(newest))
     alert_agg = (alerts.groupBy(F.col("location").alias("port_code"))
                  .agg(F.count(F.lit(1)).alias("alert_count")))

@@ -69,6 +69,9 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir", None)
+        if configured and configured.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("the warehouse is on one machine's disk; "
+                               "set spark.checkpoint.dir to a folder every executor can reach")
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return configured.rstrip("/")
