@@ -19,9 +19,9 @@ from tradelens.sources.sinks import write_and_reload
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BITS = 64
-# Fingerprints of two word lists that reach the similarity differ in about nine
-# bits, in more than this many once in ten thousand times.
-RADIUS = 20
+# Fingerprints of two word lists that reach the similarity differ in nine bits or
+# fewer on average, and in more than this many less than once in a hundred thousand times.
+RADIUS = 24
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
 
 
