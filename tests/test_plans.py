@@ -22,7 +22,7 @@ READ_ONLY_JOBS = [
     "kpi_active_disruptions", "recent_disruptions", "search_disruptions",
     "recent_disruption_search", "disruption_facets", "disruption_constraint_check",
     "disruption_profile", "kpi_summary", "kpi_trends", "price_profile", "port_stats_profile",
-    "weather_profile",
+    "weather_profile", "wide_price_history", "trade_revisions", "weather_event_report",
 ]
 
 # Operators that evaluate Python per row or batch, or pair every row of one

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens import schemas
 from tradelens.plans import disruptions, kpi, ports, prices, trade
+from tradelens.sources.tables import Tables
 
 UTC = dt.timezone.utc
 
@@ -317,3 +318,35 @@ def test_only_the_two_trade_grains_are_stored(spark):
     rows = trade.trade_flow_batch(records, areas, trade.month_spine(spark)).collect()
     assert sorted((row["partner"], row["hs_code"]) for row in rows) == [
         ("CHN", "TOTAL"), ("KKP", "TOTAL"), ("W00", "1801"), ("W00", "7108")]
+
+
+def test_wide_sheets_keep_the_latest_price(spark):
+    sheets = spark.createDataFrame([
+        ("r1", " 2023M01 ", "10.5", "7"), ("r1", "2023M02", "11", ".."), ("r1", "Source: made up", "1", "1"),
+        ("r2", "2023M01", "10.75", None), ("r2", "2023M13", "3", "3"), ("r2", "2023M02", " n.a. ", "8 ")],
+        "release string, period string, cocoa string, gold string")
+    rows = prices.wide_price_history(sheets).collect()
+    assert sorted((r.commodity, str(r.period), float(r.price_usd), r.release) for r in rows) == [
+        ("cocoa", "2023-01-01", 10.75, "r2"), ("cocoa", "2023-02-01", 11.0, "r1"),
+        ("gold", "2023-01-01", 7.0, "r1"), ("gold", "2023-02-01", 8.0, "r2")]
+
+
+def test_revised_trade_values(spark):
+    areas = spark.createDataFrame([(0, 156, "CHN", False), (1, 288, "GHA", False)],
+                                  "pos int, PartnerCode int, PartnerCodeIsoAlpha3 string, isGroup boolean")
+    values = [("f1", 0, "202301", 100), ("f1", 1, "202301", 80), ("f2", 0, "202301", 90), ("f2", 0, "202301", 90),
+              ("f1", 2, "202302", 5), ("f2", 1, "202302", 6), ("f3", 0, "202302", 5),
+              ("f1", 3, "202303", 0), ("f2", 2, "202303", 4)]
+    records = _records(spark, [dict(delivery=delivery, pos=pos, period=period, primaryValue=Decimal(value))
+                               for delivery, pos, period, value in values])
+    rows = trade.trade_revisions(records, areas, trade.month_spine(spark)).collect()
+    assert sorted((str(r.period), r.first_value_usd, r.latest_value_usd, r.deliveries, r.pct_change) for r in rows) == [
+        ("2023-01-01", 80, 90, 2, Decimal("12.50")), ("2023-03-01", 0, 4, 2, None)]
+
+
+def test_weather_event_report_counts(spark, small_dir):
+    readings = Tables(spark, small_dir).weather_readings
+    row = disruptions.weather_event_report(readings.unionByName(readings)).first()
+    keys = [r.event_key for r in disruptions.weather_disruption_rows(readings).collect()]
+    assert tuple(row) == (2 * readings.count(), 2 * len(keys), 2 * len(keys) - len(set(keys)), len(set(keys)))
+    assert tuple(disruptions.weather_event_report(readings.limit(0)).first()) == (0, 0, 0, 0)

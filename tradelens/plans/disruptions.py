@@ -310,3 +310,15 @@ def weather_profile(obs: DataFrame) -> DataFrame:
     return (obs.groupBy("location")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
+
+
+def weather_event_report(readings: DataFrame) -> DataFrame:
+    """Readings read, events derived from them, and events kept with one per key."""
+    per_key = weather_disruption_rows(readings).groupBy("event_key").agg(F.count(F.lit(1)).alias("_copies"))
+    counts = combine_rows(
+        readings.agg(F.count(F.lit(1)).alias("readings_read")),
+        per_key.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("events_derived"),
+                    F.count("event_key").alias("events_kept")))
+    return counts.select("readings_read", "events_derived",
+                         (F.col("events_derived") - F.col("events_kept")).alias("events_deduplicated"),
+                         "events_kept")

@@ -22,7 +22,7 @@ from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
 from tradelens.sources.sinks import staging, write_and_reload
 from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
-from tradelens.sources.tables import Tables
+from tradelens.sources.tables import Tables, table_path
 
 
 log = logging.getLogger(__name__)
@@ -466,3 +466,18 @@ def weather_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations and time range per location after the observation ingest."""
     return disruptions.weather_profile(
         disruptions.weather_obs_ingest(_t(spark, base_dir).weather_readings))
+
+
+def wide_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long monthly prices from the landed wide sheets, whose series are their columns."""
+    return prices.wide_price_history(spark.read.parquet(table_path(base_dir, "price_sheets")))
+
+
+def trade_revisions(spark: SparkSession, base_dir: str, end: str = rules.DEFAULT_END_MONTH,
+                    months: int = rules.DEFAULT_MONTHS) -> DataFrame:
+    t = _t(spark, base_dir)
+    return trade.trade_revisions(t.trade_records, t.partner_areas, trade.month_spine(spark, end, months))
+
+
+def weather_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return disruptions.weather_event_report(_t(spark, base_dir).weather_readings)

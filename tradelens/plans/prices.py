@@ -269,3 +269,21 @@ def price_profile(price_rows: DataFrame) -> DataFrame:
     return (price_rows.groupBy("commodity")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("period").alias("first_period"),
                  F.max("period").alias("last_period")))
+
+
+def wide_price_history(sheets: DataFrame) -> DataFrame:
+    """One price per commodity and month from all wide releases, with the release it is from.
+
+    Every column but ``release`` and ``period`` is a series. The greatest
+    release name with a price for a month wins, so a later release without one
+    removes nothing.
+    """
+    series = [c for c in sheets.columns if c not in ("release", "period")]
+    valid, period = _period_label(F.col("period"))
+    long = (sheets.filter(valid).select("release", period.alias("period"),
+                                        *[F.col(f"`{c}`").cast("string").alias(c) for c in series])
+            .unpivot(["release", "period"], series, "commodity", "_text"))
+    priced = (long.select("commodity", "period", strip("_text").try_cast(MONEY).alias("price_usd"), "release")
+              .filter(F.col("price_usd").isNotNull()))
+    return (keep_last(priced, ["commodity", "period"], "release")
+            .select("commodity", "period", "price_usd", "release"))

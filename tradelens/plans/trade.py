@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import rules
-from tradelens.functions.columns import blank_to_null, points_or_null, strip, yyyymm_to_date
+from tradelens.functions.columns import (
+    blank_to_null, pct_change, points_or_null, strip, yyyymm_to_date,
+)
 from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.merge import merge_by_key
 from tradelens.operators.quality import combine_rows, constraint_report, profile
@@ -369,3 +371,19 @@ def trade_profile(flows: DataFrame) -> DataFrame:
     """Row counts and period range per reporter and HS code."""
     return profile(flows, ["reporter", "hs_code"],
                    [F.min("period").alias("first_period"), F.max("period").alias("last_period")])
+
+
+def trade_revisions(raw: DataFrame, areas: DataFrame, months: DataFrame) -> DataFrame:
+    """Trade keys whose value differs between the first and the latest delivery that holds them.
+
+    Within one delivery the row of the highest position counts, as in the
+    ingest. Each map task reduces its rows to one per key and delivery.
+    """
+    per_delivery = (scoped_normalized(raw, areas, months).groupBy(*TRADE_KEY, "delivery")
+                    .agg(F.max_by("value_usd", "pos").alias("value_usd")))
+    keys = per_delivery.groupBy(*TRADE_KEY).agg(
+        F.min_by("value_usd", "delivery").alias("first_value_usd"),
+        F.max_by("value_usd", "delivery").alias("latest_value_usd"),
+        F.count(F.lit(1)).alias("deliveries"))
+    return (keys.filter(F.col("first_value_usd") != F.col("latest_value_usd"))
+            .withColumn("pct_change", pct_change("latest_value_usd", "first_value_usd")))
