@@ -52,7 +52,7 @@ def test_news_bodies_reject_empty_html_and_malformed(spark):
     _write(f"{root}/c.json", "<html><body>rate limited</body></html>")
     _write(f"{root}/d.json", '{"articles": [')
     status = {os.path.basename(r.delivery): r.status
-              for r in landed.news_bodies(spark, root).collect()}
+              for r in landed.news_delivery_status(landed.landed_bodies(spark, root)).collect()}
     # Zero-length files are never listed by Spark's file sources, so they
     # contribute no rows and no status; blank bodies do.
     assert status.pop("b.json", "empty") == "empty"

@@ -52,25 +52,11 @@ def share_pct(value, total) -> Column:
             .otherwise(F.lit(0)).cast(PCT))
 
 
-def month_start(c) -> Column:
-    return F.trunc(col_of(c), "month")
-
-
-def months_back(c, n: int) -> Column:
-    return F.add_months(col_of(c), -n)
-
-
 def yyyymm_to_date(c) -> Column:
     """``YYYYMM`` text to the first day of that month; NULL for 0, blank or month 13."""
     return F.try_to_date(strip(c), "yyyyMM")
 
 
-def sorted_points(period, value) -> Column:
-    """Aggregate: period-ordered ``array<struct<period, value>>``."""
-    return F.array_sort(F.collect_list(F.struct(col_of(period).alias("period"),
-                                                col_of(value).alias("value"))))
-
-
 def points_or_null(points) -> Column:
     """An empty point array becomes NULL, as an aggregate over no rows is."""
     p = col_of(points)

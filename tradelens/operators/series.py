@@ -1,5 +1,4 @@
-"""Time-series building blocks: prior rows, latest rows, sparklines, trailing
-windows and shares.
+"""Time-series building blocks: latest rows, newest-n histories and shares.
 
 Series keys (a commodity, a port and metric, a reporter) are few and can be
 very large, so these operators aggregate before they shuffle: the latest row
@@ -17,47 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import col_of, share_pct
-from tradelens.operators.joins import broadcast_if_small
 
 
 def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def with_prior_value(df: DataFrame, keys, order: str, value: str, out: str) -> DataFrame:
-    """Adds the value of the previous row of the same series (not the previous period)."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(F.col(order))
-    return df.withColumn(out, F.lag(value).over(w))
-
-
-def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
-    """The row with the greatest ``order`` per key, all columns kept.
-
-    ``order`` may be a column name or a list of names compared in turn.
-    """
-    key_cols = _cols(keys)
-    order_cols = _cols(order)
-    rest = [c for c in df.columns if c not in key_cols]
-    ranked = F.struct(*[F.col(c) for c in order_cols])
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), ranked).alias("_best")
-    return df.groupBy(*key_cols).agg(best).select(*key_cols, "_best.*")
-
-
 def last_n_per_key(df: DataFrame, keys, order: str, n: int) -> DataFrame:
     """The ``n`` newest rows of each key (all of them when fewer)."""
     w = Window.partitionBy(*_cols(keys)).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def sparkline(df: DataFrame, keys, period: str, value: str, last_n: int | None = None,
-              out: str = "sparkline") -> DataFrame:
-    """Period-ordered ``array<struct<period, value>>`` per key, optionally only the newest n."""
-    rows = df if last_n is None else last_n_per_key(df, keys, period, last_n)
-    points = F.array_sort(F.collect_list(F.struct(F.col(period).alias("period"),
-                                                  F.col(value).alias("value"))))
-    return rows.groupBy(*_cols(keys)).agg(points.alias(out))
-
-
 def latest_with_history(df: DataFrame, keys, period: str, value: str,
                         last_n: int | None, points_out: str) -> DataFrame:
     """Latest row per key, the previous row's value and a sorted history of points.
@@ -82,26 +52,6 @@ def latest_with_history(df: DataFrame, keys, period: str, value: str,
                       history.alias(points_out))
 
 
-def reporter_latest_period(flows: DataFrame, by: Sequence[str] = ("reporter",)) -> DataFrame:
-    """Greatest period per group (one small row per reporter)."""
-    return flows.groupBy(*by).agg(F.max("period").alias("_latest"))
-
-
-def trailing_window(df: DataFrame, latest: DataFrame, by: Sequence[str], months: int = 12,
-                    offset: int = 0) -> DataFrame:
-    """Rows with ``latest - offset - months < period <= latest - offset`` per group.
-
-    ``latest`` has one row per group (a handful of reporters); once its size
-    is checked it is broadcast, so the large side is never shuffled for the
-    range test.
-    """
-    end = F.add_months(F.col("_latest"), -offset)
-    start = F.add_months(F.col("_latest"), -(offset + months))
-    return (df.join(broadcast_if_small(latest), list(by))
-            .filter((F.col("period") > start) & (F.col("period") <= end))
-            .drop("_latest"))
-
-
 def with_share_of_total(df: DataFrame, value: str, by: Sequence[str] = (),
                         out: str = "share_pct") -> DataFrame:
     """Share of each row's ``value`` in its group's total, for already aggregated rows."""
@@ -109,12 +59,17 @@ def with_share_of_total(df: DataFrame, value: str, by: Sequence[str] = (),
     return df.withColumn(out, share_pct(F.col(value), F.sum(value).over(w)))
 
 
-def keep_last(df: DataFrame, keys, order) -> DataFrame:
-    """One row per key: the greatest ``order`` (a name, list of names or Column) wins."""
+def keep_last(df: DataFrame, keys, order, copies: str | None = None) -> DataFrame:
+    """One row per key: the greatest ``order`` (a name, list of names or Column) wins.
+
+    ``copies`` names a column for the number of rows that the key had.
+    """
     key_cols = _cols(keys)
     rank: Column = order if isinstance(order, Column) else F.struct(
         *[col_of(c) for c in _cols(order)])
     rest = [c for c in df.columns if c not in key_cols]
-    return (df.groupBy(*key_cols)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_best"))
-            .select(*key_cols, "_best.*"))
+    figures = [F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_best")]
+    if copies is not None:
+        figures.append(F.count(F.lit(1)).alias(copies))
+    return (df.groupBy(*key_cols).agg(*figures)
+            .select(*key_cols, "_best.*", *([copies] if copies else [])))

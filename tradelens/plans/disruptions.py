@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ShortType
 
 from tradelens.functions import rules
 from tradelens.functions.classify import (
@@ -185,11 +184,17 @@ def disruption_feed(stored: DataFrame, readings: DataFrame, articles: DataFrame)
 
 # Views over the stored events ------------------------------------------------------
 
-def active_alerts(events: DataFrame, as_of=rules.DEFAULT_AS_OF, days: int = 7,
-                  min_severity: int = 3) -> DataFrame:
+def alerts_since(events: DataFrame, as_of=rules.DEFAULT_AS_OF, days: int = 7,
+                 min_severity: int = 3) -> DataFrame:
     """Severity of at least ``min_severity`` after ``as_of - days``; future rows count."""
     start = _as_of(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return (events.filter((F.col("ts") > start) & (F.col("severity") >= min_severity))
+    return events.filter((F.col("ts") > start) & (F.col("severity") >= min_severity))
+
+
+def active_alerts(events: DataFrame, as_of=rules.DEFAULT_AS_OF, days: int = 7,
+                  min_severity: int = 3) -> DataFrame:
+    """The alerts of ``alerts_since``, newest first."""
+    return (alerts_since(events, as_of, days, min_severity)
             .orderBy(F.desc("ts"), F.asc_nulls_last("event_key"), "id"))
 
 
@@ -301,10 +306,6 @@ def recent_weather(obs: DataFrame, n: int = 4) -> DataFrame:
     return obs.select(*OBS_COLUMNS).orderBy(F.desc("ts"), "location").limit(n)
 
 
-def as_short(c) -> F.Column:
-    return F.col(c).cast(ShortType())
-
-
 def weather_profile(obs: DataFrame) -> DataFrame:
     """Observations, first and last reading time per location."""
     return (obs.groupBy("location")

@@ -20,8 +20,10 @@ from tradelens.functions import rules
 from tradelens.operators.merge import merge_by_key, merge_events
 from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
-from tradelens.sources.sinks import staging, write_and_reload
 from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
+from tradelens.session import new_output_dir
+from tradelens.sources import landed
+from tradelens.sources.sinks import staging, write_and_reload
 from tradelens.sources.tables import Tables, table_path
 
 
@@ -32,6 +34,13 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def _write_report(spark: SparkSession, rows: DataFrame, name: str, out_dir: str | None) -> None:
+    """Writes what a job could not load as a table beside its output, and logs its size."""
+    path = f"{out_dir.rstrip('/')}-{name}" if out_dir else new_output_dir(spark, name)
+    count = write_and_reload(spark, rows, name, None, path).count()
+    log.log(logging.WARNING if count else logging.INFO, "%s: %d rows, in %s", name, count, path)
+
+
 # Trade ------------------------------------------------------------------------
 
 def partner_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,12 +84,22 @@ def trade_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """Upserts the landed trade records into the stored trade table and writes it,
     partitioned by month."""
     t = _t(spark, base_dir)
+    return merge_trade_records(spark, t, t.trade_records, out_dir, end, months)
+
+
+def merge_trade_records(spark: SparkSession, t: Tables, records: DataFrame, out_dir: str | None = None,
+                        end: str = rules.DEFAULT_END_MONTH, months: int = rules.DEFAULT_MONTHS,
+                        ) -> DataFrame:
+    """Merges trade records into the stored trade table, writes it and logs the ingest's counts."""
     with staging(spark) as stage:
-        batch = stage(trade.trade_flow_batch(t.trade_records, t.partner_areas,
-                                             trade.month_spine(spark, end, months)),
-                      "trade_batch")
-        merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY,
-                              prune_by=["period"])
+        rows = trade.scoped_normalized(records, t.partner_areas, trade.month_spine(spark, end, months))
+        batch = stage(trade.counted_trade_rows(rows), "trade_batch")
+        kept, valid = batch.agg(F.count(F.lit(1)), F.coalesce(F.sum("copies"), F.lit(0))).first()
+        read = records.count()
+        log.info("trade ingest: %d records read, %d dropped, %d deduplicated, %d kept",
+                 read, read - valid, valid - kept, kept)
+        merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS),
+                              batch.select(*trade.TRADE_COLUMNS), TRADE_KEY, prune_by=["period"])
         return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
 
 
@@ -167,23 +186,26 @@ def price_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_sheet_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
-    """Upserts workbook prices into the stored price table and writes it.
+    """Upserts workbook prices into the stored price table and writes it."""
+    t = _t(spark, base_dir)
+    return merge_price_cells(spark, t, t.price_cells, out_dir=out_dir)
 
-    Workbooks without a header or data rows, and commodities without a
-    column, are logged from the per-file report (one small row per file).
+
+def merge_price_cells(spark: SparkSession, t: Tables, cells: DataFrame, files: DataFrame | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Merges the prices of workbook cells into the stored price table and writes it.
+
+    Workbooks without a header or data rows, and commodities without a column,
+    are written to a report. ``files`` names the workbooks, so that those
+    without any cell are reported too.
     """
-    t = _t(spark, base_dir)
-    cells = t.price_cells
-    for row in (prices.price_ingest_report(cells)
-                .filter((F.col("status") != "loaded") | (F.size("unmatched") > 0)).collect()):
-        if row["status"] != "loaded":
-            log.warning("workbook %s skipped: %s", row["file"], row["status"])
-        else:
-            log.warning("workbook %s: no column for %s", row["file"], ", ".join(row["unmatched"]))
     with staging(spark) as stage:
-        batch = stage(prices.price_batch(cells), "price_batch")
-        merged = merge_by_key(t.commodity_prices.select(*prices.PRICE_COLUMNS), batch,
-                              PRICE_KEY)
+        extracted = stage(prices.extracted_prices(cells), "extracted_prices")
+        report = prices.price_ingest_report(cells, extracted=extracted, files=files)
+        _write_report(spark, report.filter((F.col("status") != "loaded") | (F.size("unmatched") > 0)),
+                      "incomplete_workbooks", out_dir)
+        merged = merge_by_key(t.commodity_prices.select(*prices.PRICE_COLUMNS),
+                              prices.latest_release_prices(extracted), PRICE_KEY)
         return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
 
 
@@ -229,11 +251,21 @@ def port_stats_load(spark: SparkSession, base_dir: str, out_dir: str | None = No
                     ) -> DataFrame:
     """Validates every landed row first, reports refused releases, then writes the merge."""
     t = _t(spark, base_dir)
-    validated = ports.port_stats_validation(t.port_stats_csv, t.ports)
-    for row in ports.rejected_releases(validated).collect():
-        log.warning("release %s refused: %d invalid rows", row["release"], row["invalid_rows"])
-    merged = ports.port_stats_load(t.port_stats, t.port_stats_csv, t.ports)
-    return write_and_reload(spark, merged, "port_stats", None, out_dir)
+    return merge_port_stats(spark, t, t.port_stats_csv, out_dir)
+
+
+def merge_port_stats(spark: SparkSession, t: Tables, csv_rows: DataFrame, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Merges the accepted releases into the stored statistics and writes them.
+
+    Rows are checked once and staged. Those that make their release refused are
+    written to a report.
+    """
+    with staging(spark) as stage:
+        checked = stage(ports.checked_rows(csv_rows, t.ports), "checked_port_stats")
+        _write_report(spark, ports.invalid_rows(checked), "refused_port_stats", out_dir)
+        merged = ports.with_accepted_releases(t.port_stats, ports.with_release_verdict(checked))
+        return write_and_reload(spark, merged, "port_stats", None, out_dir)
 
 
 def port_stats_restatements(spark: SparkSession, base_dir: str, release: str | None = None
@@ -277,7 +309,17 @@ def port_badges(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_A
                 ) -> DataFrame:
     t = _t(spark, base_dir)
     return ports.port_badges(t.ports, t.port_stats,
-                             disruptions.active_alerts(t.disruption_events, as_of))
+                             disruptions.alerts_since(t.disruption_events, as_of))
+
+
+def port_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ports.port_turnaround(_t(spark, base_dir).port_events)
+
+
+def port_day_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ports.port_day_log(t.ports, t.port_events, disruptions.weather_obs_ingest(t.weather_readings),
+                              t.disruption_events)
 
 
 # Weather, news and events ------------------------------------------------------
@@ -301,14 +343,14 @@ def _stored_events(t: Tables) -> DataFrame:
     return t.disruption_events.select(*EVENT_COLUMNS)
 
 
-def _weather_batch(stage, t: Tables) -> DataFrame:
+def _weather_batch(stage, readings: DataFrame) -> DataFrame:
     """New weather events, staged so the merge reads them rather than re-deriving them."""
-    return stage(disruptions.weather_events(t.weather_readings), "weather_events")
+    return stage(disruptions.weather_events(readings), "weather_events")
 
 
-def _news_batch(stage, t: Tables) -> DataFrame:
+def _news_batch(stage, articles: DataFrame) -> DataFrame:
     """New news events, staged so the merge reads them rather than re-deriving them."""
-    return stage(disruptions.news_events(t.news_articles), "news_events")
+    return stage(disruptions.news_events(articles), "news_events")
 
 
 def _checked_event_table(spark: SparkSession, stage, merged: DataFrame, out_dir: str | None
@@ -332,7 +374,7 @@ def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
                          ) -> DataFrame:
     t = _t(spark, base_dir)
     with staging(spark) as stage:
-        return _with_checked_batch(spark, t, _weather_batch(stage, t), out_dir)
+        return _with_checked_batch(spark, t, _weather_batch(stage, t.weather_readings), out_dir)
 
 
 def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -342,16 +384,22 @@ def news_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     report = disruptions.news_ingest_report(t.news_articles).first()
     log.info("news ingest: %s", report.asDict() if report else {})
     with staging(spark) as stage:
-        return _with_checked_batch(spark, t, _news_batch(stage, t), out_dir)
+        return _with_checked_batch(spark, t, _news_batch(stage, t.news_articles), out_dir)
 
 
 def disruption_feed_build(spark: SparkSession, base_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     """The stored events after the weather merge and then the news merge."""
     t = _t(spark, base_dir)
+    return merge_feeds(spark, t, t.weather_readings, t.news_articles, out_dir)
+
+
+def merge_feeds(spark: SparkSession, t: Tables, readings: DataFrame, articles: DataFrame,
+                out_dir: str | None = None) -> DataFrame:
+    """Merges the events of weather readings and news articles into the stored events."""
     with staging(spark) as stage:
         # Keys start with their source, so the two batches never share one.
-        batch = _weather_batch(stage, t).unionByName(_news_batch(stage, t))
+        batch = _weather_batch(stage, readings).unionByName(_news_batch(stage, articles))
         merged = merge_events(_stored_events(t), batch)
         return _checked_event_table(spark, stage, merged, out_dir)
 
@@ -481,3 +529,72 @@ def trade_revisions(spark: SparkSession, base_dir: str, end: str = rules.DEFAULT
 
 def weather_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return disruptions.weather_event_report(_t(spark, base_dir).weather_readings)
+
+
+# Jobs that start from landed files --------------------------------------------------
+
+def _landed(t: Tables, *feeds: str) -> DataFrame:
+    return t.landed_files.filter(F.col("feed").isin(*feeds))
+
+
+def _report_unreadable(spark: SparkSession, t: Tables, feeds: tuple[str, ...], out_dir: str | None) -> None:
+    """Reports the files of JSON feeds whose body is empty or malformed."""
+    status = _landed(t, *feeds).select("feed", "delivery", landed.body_status("body").alias("status"))
+    _write_report(spark, status.filter(F.col("status") != "ok"), "unreadable_files", out_dir)
+
+
+def raw_trade_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records of all landed trade responses, unfiltered."""
+    return landed.trade_records(_landed(_t(spark, base_dir), "trade"))
+
+
+def news_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landed.news_delivery_status(_landed(_t(spark, base_dir), "news"))
+
+
+def event_feed_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored events after merging those of landed news and weather responses."""
+    t = _t(spark, base_dir)
+    _report_unreadable(spark, t, ("news", "weather"), out_dir)
+    return merge_feeds(spark, t, landed.weather_readings(_landed(t, "weather")),
+                       landed.news_articles(_landed(t, "news")), out_dir)
+
+
+def workbook_price_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored prices after merging those of landed XLSX workbooks."""
+    t = _t(spark, base_dir)
+    books = t.price_workbooks.select("file", F.try_to_binary("content", F.lit("base64")).alias("content"))
+    with staging(spark) as stage:  # workbooks are unpacked once
+        cells = stage(landed.price_cells(books), "price_cells")
+        return merge_price_cells(spark, t, cells, t.price_workbooks, out_dir)
+
+
+def port_bulletin_update(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each port's latest figures after loading the landed statistics bulletins."""
+    t = _t(spark, base_dir)
+    rows = landed.port_stats_rows(_landed(t, "port_stats"))
+    return ports.port_stats_latest(merge_port_stats(spark, t, rows, out_dir))
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, as_of: str = rules.DEFAULT_AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    """Loads all landed trade, price, news and weather files and returns the headline KPIs.
+
+    Writes the merged trade, price and event tables and the weather
+    observations (below ``out_dir`` if it is given) and reports the files that
+    could not be read. Those add nothing and stop no other.
+    """
+    t = _t(spark, base_dir)
+
+    def target(table):
+        return table_path(out_dir, table) if out_dir else None
+
+    _report_unreadable(spark, t, ("trade",), target("trade_flows"))
+    with staging(spark) as stage:  # responses are parsed once
+        records = stage(landed.trade_records(_landed(t, "trade")), "trade_records")
+        flows = merge_trade_records(spark, t, records, target("trade_flows"))
+    events = event_feed_refresh(spark, base_dir, target("disruption_events"))
+    price_rows = workbook_price_load(spark, base_dir, target("commodity_prices"))
+    write_and_reload(spark, disruptions.weather_obs_ingest(landed.weather_readings(_landed(t, "weather"))),
+                     "weather_obs", None, target("weather_obs"))
+    return kpi.kpi_summary(t.port_events, flows, events, price_rows, as_of)

@@ -21,13 +21,12 @@ STATS_COLUMNS = ["port_code", "year", "metric", "value", "unit"]
 
 # Landed statistics releases --------------------------------------------------
 
-def port_stats_validation(csv_rows: DataFrame, ports: DataFrame,
-                          metrics: Sequence[str] = tuple(rules.PORT_METRICS)) -> DataFrame:
-    """First failing check of each landed row, and whether its whole release passes.
+def checked_rows(csv_rows: DataFrame, ports: DataFrame,
+                 metrics: Sequence[str] = tuple(rules.PORT_METRICS)) -> DataFrame:
+    """Landed rows with the first check that each fails, values judged after stripping.
 
-    Values are judged after stripping white space. The port dimension holds
-    one row per port, so after its size is checked it is broadcast; the
-    per-release verdict is an aggregate joined back on the release name.
+    The port dimension holds one row per port, so after its size is checked it
+    is broadcast.
     """
     known = broadcast_if_small(ports.select(F.col("port_code").alias("_port")).distinct())
     port = strip("port_code")
@@ -36,11 +35,25 @@ def port_stats_validation(csv_rows: DataFrame, ports: DataFrame,
               .when(~F.coalesce(strip("metric").isin(*metrics), F.lit(False)), F.lit("bad_metric"))
               .when(~F.coalesce(strip("year").rlike(r"^[0-9]+$"), F.lit(False)), F.lit("bad_year"))
               .when(strip("value").try_cast(MONEY).isNull(), F.lit("bad_value")))
-    rows = checked.select("release", "line", reason.alias("reason"), "port_code", "year",
+    return checked.select("release", "line", reason.alias("reason"), "port_code", "year",
                           "metric", "value", "unit")
+
+
+def with_release_verdict(rows: DataFrame) -> DataFrame:
+    """Adds whether a row's whole release passes.
+
+    Releases are few and can be large, so their verdicts are broadcast once
+    their number is checked, and the rows stay where they are.
+    """
     verdict = rows.groupBy("release").agg((F.count_if(F.col("reason").isNotNull()) == 0)
                                           .alias("release_ok"))
-    return rows.join(verdict, "release")
+    return rows.join(broadcast_if_small(verdict), "release")
+
+
+def port_stats_validation(csv_rows: DataFrame, ports: DataFrame,
+                          metrics: Sequence[str] = tuple(rules.PORT_METRICS)) -> DataFrame:
+    """First failing check of each landed row, and whether its whole release passes."""
+    return with_release_verdict(checked_rows(csv_rows, ports, metrics))
 
 
 def typed_release_rows(validated: DataFrame) -> DataFrame:
@@ -60,17 +73,20 @@ def accepted_release_batch(validated: DataFrame) -> DataFrame:
     return keep_last(accepted, PORT_STATS_KEY, ["release", "line"]).select(*STATS_COLUMNS)
 
 
-def port_stats_load(stored: DataFrame, csv_rows: DataFrame, ports: DataFrame) -> DataFrame:
+def with_accepted_releases(stored: DataFrame, validated: DataFrame) -> DataFrame:
     """Stored statistics after applying every accepted release in release-name order."""
-    batch = accepted_release_batch(port_stats_validation(csv_rows, ports))
-    return merge_by_key(stored.select(*STATS_COLUMNS), batch, PORT_STATS_KEY)
+    return merge_by_key(stored.select(*STATS_COLUMNS), accepted_release_batch(validated), PORT_STATS_KEY)
+
 
+def port_stats_load(stored: DataFrame, csv_rows: DataFrame, ports: DataFrame) -> DataFrame:
+    """Stored statistics after validating landed rows and applying the accepted releases."""
+    return with_accepted_releases(stored, port_stats_validation(csv_rows, ports))
 
-def rejected_releases(validated: DataFrame) -> DataFrame:
-    """Releases refused by the load, with their count of invalid rows."""
-    return (validated.groupBy("release")
-            .agg(F.count_if(F.col("reason").isNotNull()).alias("invalid_rows"))
-            .filter(F.col("invalid_rows") > 0))
+
+def invalid_rows(validated: DataFrame) -> DataFrame:
+    """The rows for which the load refuses their releases, with the reason."""
+    return (validated.filter(F.col("reason").isNotNull())
+            .select("release", "line", "reason", "port_code", "year", "metric", "value", "unit"))
 
 
 def port_stats_restatements(stored: DataFrame, csv_rows: DataFrame, ports: DataFrame,
@@ -179,6 +195,61 @@ def kpi_weekly_arrivals(events: DataFrame, as_of=rules.DEFAULT_AS_OF, port: str
         F.when(F.size(spark_points) > 0, spark_points).alias("sparkline"))
 
 
+def port_turnaround(events: DataFrame) -> DataFrame:
+    """Stays per port and month of arrival, with their mean and greatest length in hours.
+
+    A stay is an arrival that the vessel's next event ends by leaving the same
+    port. Rows without a vessel and repeated rows do not count. Events are put
+    in order per vessel and month, so one busy vessel does not fill one task;
+    the last event of a month is then compared with the vessel's next one in a
+    later month.
+    """
+    # At one instant a vessel leaves before it arrives elsewhere.
+    event = F.struct("ts", (F.col("event_type") == "arrival").alias("arrives"), "port_code")
+    moves = (events.filter(F.col("event_type").isin("arrival", "departure") & F.col("mmsi").isNotNull())
+             .select("mmsi", F.trunc("ts", "month").alias("month"), event.alias("event"))
+             .repartition("mmsi", "month").distinct())
+    months = moves.groupBy("mmsi", "month").agg(F.min("event").alias("_first"), F.max("event").alias("event"))
+    across = months.withColumn("next", F.lead("_first").over(Window.partitionBy("mmsi").orderBy("month")))
+    within = moves.withColumn("next", F.lead("event").over(Window.partitionBy("mmsi", "month").orderBy("event")))
+    stays = (within.unionByName(across.drop("_first"))
+             .filter(F.col("event.arrives") & ~F.col("next.arrives")
+                     & (F.col("event.port_code") == F.col("next.port_code")))
+             .select("event.port_code", "month",
+                     (F.unix_micros("next.ts") - F.unix_micros("event.ts")).alias("_micros")))
+    hour = F.lit(3_600_000_000)
+    return stays.groupBy("port_code", "month").agg(
+        F.count(F.lit(1)).alias("stays"), (F.avg("_micros") / hour).alias("avg_hours"),
+        (F.max("_micros") / hour).alias("longest_hours"))
+
+
+def port_day_log(ports: DataFrame, events: DataFrame, observations: DataFrame,
+                 disruptions: DataFrame, min_severity: int = 3) -> DataFrame:
+    """One row per port and day with vessel traffic, weather or a severe disruption.
+
+    Each source is first reduced to its own rows per port and day, so none of
+    them multiplies the figures of another.
+    """
+    def day_of(location):
+        return [F.col(location).alias("port_code"), F.to_date("ts").alias("day")]
+
+    weather = observations.groupBy(*day_of("location")).agg(
+        F.max("wind_kph").alias("max_wind_kph"), F.max("precip_mm").alias("max_precip_mm"))
+    severe = (disruptions.filter(F.col("severity") >= min_severity).groupBy(*day_of("location"))
+              .agg(F.count(F.lit(1)).alias("severe_events"), F.max("severity").alias("max_severity")))
+    days = (port_throughput_daily(events).unionByName(weather, allowMissingColumns=True)
+            .unionByName(severe, allowMissingColumns=True)
+            .join(ports.select("port_code"), "port_code", "left_semi"))
+
+    def count_of(name):
+        return F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name)
+
+    return days.groupBy("port_code", "day").agg(
+        count_of("arrivals"), count_of("departures"), F.max("max_wind_kph").alias("max_wind_kph"),
+        F.max("max_precip_mm").alias("max_precip_mm"), count_of("severe_events"),
+        F.max("max_severity").alias("max_severity"))
+
+
 def port_badges(ports: DataFrame, stats: DataFrame, alerts: DataFrame,
                 headlines: int = 3) -> DataFrame:
     """Per port: latest vessel calls and cargo, their year, active alert count and the

@@ -36,80 +36,90 @@ def _period_label(text) -> tuple:
     return valid, period
 
 
-def _labels(cells: DataFrame) -> DataFrame:
-    """Column-0 cells holding a valid period label: (file, row, period)."""
-    valid, period = _period_label(F.col("text"))
-    return (cells.filter(F.col("col") == 0).filter(valid)
-            .select("file", "row", period.alias("period")))
+def sheet_outline(cells: DataFrame, marker: str = rules.HEADER_MARKER,
+                  search_rows: int = rules.HEADER_SEARCH_ROWS,
+                  candidates: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per workbook its header row, first data row and the column of each commodity.
+
+    One pass over the cells. A header stands in the first ``search_rows`` rows,
+    so besides two row numbers only the cells of those rows and the one below
+    are gathered for a workbook; header and unit texts are then looked up in
+    them. For a commodity the earliest candidate text with any match wins, then
+    the leftmost column. A workbook without a header has NULLs and no series.
+    """
+    row, text = F.col("row"), F.col("text")
+    label = (F.col("col") == 0) & _period_label(text)[0]
+    outline = cells.groupBy("file").agg(
+        F.min(F.when((row < search_rows) & text.contains(marker), row)).alias("header_row"),
+        F.collect_set(F.when(label & (row < search_rows), row)).alias("_early"),
+        F.min(F.when(label & (row >= search_rows), row)).alias("_late"),
+        F.collect_list(F.when(row <= search_rows, F.struct("row", "col", "text"))).alias("_top"))
+    header_row = F.col("header_row")
+    head = F.filter("_top", lambda c: c["row"] == header_row)
+
+    def unit_below(col):
+        below = F.filter("_top", lambda c: (c["row"] == header_row + 1) & (c["col"] == col))
+        return F.nullif(F.regexp_replace(strip(F.try_element_at(below, F.lit(1))["text"]),
+                                         r"^[()]+|[()]+$", ""), F.lit(""))
+
+    def best_column(texts):
+        return F.array_min(F.concat(*[
+            F.transform(F.filter(head, lambda c: F.lower(c["text"]).contains(wanted.lower())),
+                        lambda c: F.struct(F.lit(priority).alias("priority"), c["col"].alias("col"),
+                                           c["text"].alias("header")))
+            for priority, wanted in enumerate(texts)]))
+
+    found = F.filter(F.array(*[
+        F.struct(F.lit(key).alias("commodity"), best_column(texts).alias("best"))
+        for key, texts in (candidates or rules.SERIES_CANDIDATES).items()]),
+        lambda s: s["best"].isNotNull())
+    series = F.transform(found, lambda s: F.struct(
+        s["commodity"].alias("commodity"), s["best"]["col"].cast("int").alias("col"),
+        s["best"]["header"].alias("header"), unit_below(s["best"]["col"]).alias("unit")))
+    first_data = F.least(F.array_min(F.filter("_early", lambda r: r > header_row)), F.col("_late"))
+    return outline.select(
+        "file", header_row.cast("int").alias("header_row"),
+        F.when(header_row.isNotNull(), first_data).cast("int").alias("data_start"),
+        series.alias("series"))
+
+
+def sheet_layout(cells: DataFrame) -> DataFrame:
+    """Header row, unit row and first data row of each workbook that has a header."""
+    return (sheet_outline(cells).filter(F.col("header_row").isNotNull())
+            .select("file", "header_row", (F.col("header_row") + 1).alias("unit_row"), "data_start"))
 
 
-def sheet_layout(cells: DataFrame, marker: str = rules.HEADER_MARKER,
-                 search_rows: int = rules.HEADER_SEARCH_ROWS) -> DataFrame:
-    """Header row, unit row and first data row of each workbook that has a header."""
-    headers = (cells.filter((F.col("row") < search_rows) & F.col("text").contains(marker))
-               .groupBy("file").agg(F.min("row").alias("header_row")))
-    starts = (_labels(cells).join(headers, "file")
-              .filter(F.col("row") > F.col("header_row"))
-              .groupBy("file").agg(F.min("row").alias("data_start")))
-    return (headers.join(starts, "file", "left")
-            .select("file", F.col("header_row").cast("int"),
-                    (F.col("header_row") + 1).cast("int").alias("unit_row"),
-                    F.col("data_start").cast("int")))
-
-
-def series_columns(cells: DataFrame, layout: DataFrame | None = None,
-                   candidates: dict[str, list[str]] | None = None) -> DataFrame:
-    """Column of each commodity in each workbook header, by case-insensitive containment.
-
-    The earliest candidate text with any match wins, then the leftmost
-    column. Candidates are tested as expressions on each header cell, so no
-    join against the candidate list is needed.
-    """
-    cands = candidates or rules.SERIES_CANDIDATES
-    layout = layout if layout is not None else sheet_layout(cells)
-    header_cells = cells.join(layout.select("file", F.col("header_row").alias("row"),
-                                            "unit_row"), ["file", "row"])
-    text = F.lower(F.col("text"))
-    hits = F.array(*[
-        F.when(text.contains(cand.lower()),
-               F.struct(F.lit(key).alias("commodity"), F.lit(i).alias("priority")))
-        for key, texts in cands.items() for i, cand in enumerate(texts)])
-    matched = (header_cells.select("file", "col", "unit_row", F.col("text").alias("header"),
-                                   F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-               .groupBy("file", F.col("h.commodity").alias("commodity"))
-               .agg(F.min(F.struct(F.col("h.priority"), F.col("col"), F.col("header"),
-                                   F.col("unit_row"))).alias("best"))
-               .select("file", "commodity", F.col("best.col").alias("col"),
-                       F.col("best.header").alias("header"),
-                       F.col("best.unit_row").alias("unit_row")))
-    units = cells.select("file", F.col("row").alias("unit_row"), "col",
-                         F.col("text").alias("_unit"))
-    unit = F.nullif(F.regexp_replace(strip(F.col("_unit")), r"^[()]+|[()]+$", ""), F.lit(""))
-    return (matched.join(units, ["file", "unit_row", "col"], "left")
-            .select("file", "commodity", F.col("col").cast("int"), "header",
-                    unit.alias("unit")))
-
-
-def extracted_prices(cells: DataFrame, layout: DataFrame | None = None,
-                     series: DataFrame | None = None) -> DataFrame:
+def series_columns(cells: DataFrame) -> DataFrame:
+    """Column, header text and unit of each commodity that a workbook's header names."""
+    return sheet_outline(cells).select("file", F.inline("series"))
+
+
+def extracted_prices(cells: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Long monthly prices per workbook, before merging across files.
 
-    Blank and non-numeric cells give no row. The value cell of each
-    (label row, commodity column) is fetched with an equi-join on
-    ``(file, row, col)``.
+    Blank and non-numeric cells give no row. The cells are read twice: for the
+    outline of each workbook, and for the labels and prices of its data rows,
+    which are brought together by sheet row, so a large workbook is spread over
+    many tasks.
     """
-    layout = layout if layout is not None else sheet_layout(cells)
-    series = series if series is not None else series_columns(cells, layout)
-    rows = (_labels(cells).join(layout.select("file", "data_start"), "file")
-            .filter(F.col("row") >= F.col("data_start")))
-    wanted = rows.join(series.select("file", "commodity", "col", "unit"), "file")
-    values = cells.select("file", "row", "col", "text")
-    price = strip(F.col("text")).try_cast(MONEY)
-    extracted = (wanted.join(values, ["file", "row", "col"])
-                 .select("file", "commodity", "period", price.alias("price_usd"), "unit", "row")
-                 .filter(F.col("price_usd").isNotNull()))
+    outline = sheet_outline(cells) if outline is None else outline
+    valid, period = _period_label(F.col("text"))
+    data = (cells.join(outline.select("file", "data_start", "series"), "file")
+            .filter(F.col("row") >= F.col("data_start"))
+            .select("file", "row", F.when((F.col("col") == 0) & valid, period).alias("_label"),
+                    F.filter("series", lambda s: s["col"] == F.col("col")).alias("_series"),
+                    strip("text").try_cast(MONEY).alias("_price"))
+            .filter(F.col("_label").isNotNull()
+                    | (F.col("_price").isNotNull() & (F.size("_series") > 0))))
+    priced = F.when(F.col("_price").isNotNull(), F.struct("_price", "_series"))
+    rows = (data.groupBy("file", "row")
+            .agg(F.max("_label").alias("period"), F.collect_list(priced).alias("_prices"))
+            .filter(F.col("period").isNotNull())
+            .select("file", "row", "period", F.inline("_prices"))
+            .select("file", "row", "period", F.col("_price").alias("price_usd"), F.inline("_series")))
     # A label repeated within one file: its lowest row is kept.
-    return (keep_last(extracted.withColumn("_neg_row", -F.col("row")).drop("row"),
+    return (keep_last(rows.select("file", "commodity", "period", "price_usd", "unit",
+                                  (-F.col("row")).alias("_neg_row")),
                       ["file", "commodity", "period"], "_neg_row")
             .select("file", "commodity", "period", "price_usd", "unit"))
 
@@ -145,36 +155,43 @@ def prices_from_wide(wide: DataFrame, period_col: str, series: dict[str, str],
 
 
 def price_ingest_report(cells: DataFrame,
-                        catalog: Sequence[str] = tuple(rules.COMMODITY_KEYS)) -> DataFrame:
+                        catalog: Sequence[str] = tuple(rules.COMMODITY_KEYS),
+                        extracted: DataFrame | None = None,
+                        files: DataFrame | None = None) -> DataFrame:
     """Per workbook: status (loaded, no_header, no_data, no_series), rows, matched series
-    and unmatched catalog commodities."""
-    layout = sheet_layout(cells)
-    series = series_columns(cells, layout)
-    extracted = extracted_prices(cells, layout, series)
-    files = cells.select("file").distinct()
-    matched = series.groupBy("file").agg(
-        F.count_distinct("commodity").alias("series"),
-        F.collect_set("commodity").alias("_matched"))
+    and unmatched catalog commodities.
+
+    ``extracted`` are the workbooks' prices, if they are at hand. ``files``
+    names all workbooks, so that those without any cell are reported too.
+    """
+    outline = sheet_outline(cells)
+    if extracted is None:
+        extracted = extracted_prices(cells, outline)
+    if files is not None:
+        outline = files.select("file").join(outline, "file", "left")
     counts = extracted.groupBy("file").agg(F.count(F.lit(1)).alias("_rows"))
-    catalog_arr = F.array(*[F.lit(c) for c in sorted(catalog)])
-    joined = (files.join(layout, "file", "left").join(matched, "file", "left")
-              .join(counts, "file", "left"))
+    matched = F.coalesce(F.transform("series", lambda s: s["commodity"]),
+                         F.array().cast("array<string>"))
     status = (F.when(F.col("header_row").isNull(), F.lit("no_header"))
               .when(F.col("data_start").isNull(), F.lit("no_data"))
-              .when(F.coalesce(F.col("series"), F.lit(0)) == 0, F.lit("no_series"))
+              .when(F.size(matched) == 0, F.lit("no_series"))
               .otherwise(F.lit("loaded")))
-    return joined.select(
+    return outline.join(counts, "file", "left").select(
         "file", status.alias("status"),
         F.when(status == "loaded", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0))
         .cast("long").alias("rows"),
-        F.coalesce(F.col("series"), F.lit(0)).cast("long").alias("series"),
-        F.array_sort(F.array_except(catalog_arr, F.coalesce(
-            F.col("_matched"), F.array().cast("array<string>")))).alias("unmatched"))
+        F.size(matched).cast("long").alias("series"),
+        F.array_except(F.array(*[F.lit(c) for c in sorted(catalog)]), matched).alias("unmatched"))
 
 
-def price_batch(cells: DataFrame) -> DataFrame:
+def latest_release_prices(extracted: DataFrame) -> DataFrame:
     """One row per (commodity, period) across files: the greatest file name wins."""
-    return keep_last(extracted_prices(cells), PRICE_KEY, "file").select(*PRICE_COLUMNS)
+    return keep_last(extracted, PRICE_KEY, "file").select(*PRICE_COLUMNS)
+
+
+def price_batch(cells: DataFrame) -> DataFrame:
+    """The prices that an ingest of these workbook cells upserts."""
+    return latest_release_prices(extracted_prices(cells))
 
 
 def price_sheet_ingest(stored: DataFrame, cells: DataFrame) -> DataFrame:

@@ -167,7 +167,12 @@ def dedupe_trade_rows(rows: DataFrame) -> DataFrame:
     ``max_by`` aggregates partially on each map task, so a hot key is reduced
     before the shuffle.
     """
-    return keep_last(rows, TRADE_KEY, ["delivery", "pos"]).select(*TRADE_COLUMNS)
+    return counted_trade_rows(rows).select(*TRADE_COLUMNS)
+
+
+def counted_trade_rows(rows: DataFrame) -> DataFrame:
+    """The deduplicated trade rows, with the number of records behind each as ``copies``."""
+    return keep_last(rows, TRADE_KEY, ["delivery", "pos"], "copies")
 
 
 def trade_flow_batch(raw: DataFrame, areas: DataFrame, months: DataFrame) -> DataFrame:
@@ -218,24 +223,25 @@ def _ranked(agg: DataFrame, by: list[str]) -> DataFrame:
     return with_share_of_total(agg, "total_value_usd", by)
 
 
-def top_partners_trailing(flows: DataFrame, months: int = 12) -> DataFrame:
-    """Value and share per reporter and partner over the 12 months ending at the
-    reporter's latest all-commodity month.
+def trailing_months(flows: DataFrame, months: int) -> DataFrame:
+    """All-commodity rows of the ``months`` months up to each reporter's latest, kept as ``_latest``.
 
-    Rows are first summed per reporter, partner and month (partially, before
-    the shuffle), which leaves at most partners x months rows per reporter.
-    The reporter's latest month is a window over those sums, so a reporter
-    holding most of the table never sends its raw rows to one task and no
-    side has to be broadcast.
+    A first pass reads only the reporter and month columns. Its result, the
+    (reporter, month) pairs wanted, is bounded by reporters and ``months``; it
+    is broadcast once counted, and Spark then skips the other months' partitions
+    or row groups when it reads the values.
     """
-    monthly = (_totals(flows).groupBy("reporter", "partner", "period")
-               .agg(F.sum("value_usd").alias("_value")))
-    latest = F.col("_latest")
-    window = (monthly.withColumn("_latest", F.max("period").over(Window.partitionBy("reporter")))
-              .filter((F.col("period") > F.add_months(latest, -months))
-                      & (F.col("period") <= latest)))
-    agg = window.groupBy("reporter", "partner").agg(
-        F.sum("_value").cast(MONEY).alias("total_value_usd"))
+    latest = _totals(flows).groupBy("reporter").agg(F.max("period").alias("_latest"))
+    wanted = latest.select("reporter", "_latest", F.explode(F.sequence(
+        F.add_months("_latest", 1 - months), F.col("_latest"), F.expr("interval 1 month"))).alias("period"))
+    return _totals(flows).join(broadcast_if_small(wanted), ["reporter", "period"])
+
+
+def top_partners_trailing(flows: DataFrame, months: int = 12) -> DataFrame:
+    """Value and share per reporter and partner over the 12 months ending at the
+    reporter's latest all-commodity month."""
+    agg = (trailing_months(flows, months).groupBy("reporter", "partner")
+           .agg(F.sum("value_usd").cast(MONEY).alias("total_value_usd")))
     return (_ranked(agg, ["reporter"])
             .orderBy("reporter", F.desc_nulls_first("total_value_usd"), "partner"))
 
@@ -263,12 +269,13 @@ def top_partners_by_year(flows: DataFrame) -> DataFrame:
 def top_n_partners(flows: DataFrame, reporter: str = rules.DEFAULT_REPORTER,
                    year: int | None = None, n: int = 10) -> DataFrame:
     """The n largest partners of a year (default the latest), shares relative to all."""
-    yearly = top_partners_by_year(flows).filter(F.col("reporter") == reporter)
-    if year is None:
-        latest = yearly.agg(F.max("year").alias("year"))
-        yearly = yearly.join(latest, "year", "left_semi")
+    rows = _totals(flows, reporter)
+    if year is None:  # only the latest year's months are read
+        first_day = F.trunc(rows.agg(F.max("period")).scalar(), "year")
     else:
-        yearly = yearly.filter(F.col("year") == year)
+        first_day = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    rows = rows.filter((F.col("period") >= first_day) & (F.col("period") < F.add_months(first_day, 12)))
+    yearly = _ranked(rows.groupBy("partner").agg(F.sum("value_usd").cast(MONEY).alias("total_value_usd")), [])
     # A top-n sort keeps n rows per task before merging them, so only the n
     # winners are numbered.
     order = [F.coalesce(F.col("total_value_usd"), F.lit(0)).desc(), F.col("partner")]
@@ -341,10 +348,12 @@ def _kpi_row(monthly: DataFrame, current, prior, spark_from) -> DataFrame:
 def kpi_trade_trailing(flows: DataFrame, reporter: str = rules.DEFAULT_REPORTER) -> DataFrame:
     """Latest 12 months versus the 12 before, with a monthly sparkline of the current window.
 
-    Works on monthly totals (one row per month, a few hundred at most), so
-    finding the latest month over all of them is a small window.
+    The latest month is looked up first, so only the values of 24 months are
+    read. The window runs over their monthly totals.
     """
-    monthly = _monthly_totals(flows, reporter).withColumn(
+    latest = _totals(flows, reporter).agg(F.max("period")).scalar()
+    recent = flows.filter(F.col("period") > F.add_months(latest, -24))
+    monthly = _monthly_totals(recent, reporter).withColumn(
         "_m", F.max("period").over(Window.partitionBy()))
     cur = (F.col("period") > F.add_months("_m", -12)) & (F.col("period") <= F.col("_m"))
     pri = (F.col("period") > F.add_months("_m", -24)) & (F.col("period") <= F.add_months("_m", -12))

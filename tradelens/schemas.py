@@ -101,6 +101,13 @@ NEWS_ARTICLES = _schema(
     ("title", StringType()), ("seendate", StringType()), ("language", StringType()),
 )
 
+# Landed files, one row per file ----------------------------------------------
+
+LANDED_FILES = _schema(("delivery", StringType()), ("feed", StringType()), ("body", StringType()))
+
+# ``content`` is an XLSX file as Base64 text.
+PRICE_WORKBOOKS = _schema(("file", StringType()), ("content", StringType()))
+
 # Raw JSON bodies as the providers deliver them ------------------------------
 
 TRADE_RESPONSE = StructType([StructField("data", ArrayType(_schema(
@@ -142,6 +149,8 @@ TABLES = {
     "port_stats_csv": PORT_STATS_CSV,
     "weather_readings": WEATHER_READINGS,
     "news_articles": NEWS_ARTICLES,
+    "landed_files": LANDED_FILES,
+    "price_workbooks": PRICE_WORKBOOKS,
 }
 
 

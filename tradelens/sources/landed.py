@@ -1,91 +1,150 @@
 """Readers for landed provider responses: JSON bodies, CSV releases and XLSX workbooks.
 
-Each reader turns a folder of landed files into the row-per-record layout
-the plans take, keeping the file name (``delivery``, ``release`` or
+Each feed has a function that turns landed files, held as rows ``(delivery,
+body)``, into the row-per-record layout the plans take, and a reader that does
+so for a folder. Both keep the file name (``delivery``, ``release`` or
 ``file``) and the position in the file as arrival order. File names sort by
 landing time, so the greatest name is the latest delivery.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tradelens.functions.columns import is_blank, strip
 from tradelens.schemas import (
-    AREAS_RESPONSE, NEWS_RESPONSE, PRICE_CELLS, TRADE_RESPONSE, WEATHER_RESPONSE,
+    AREAS_RESPONSE, NEWS_RESPONSE, PORT_STATS_CSV, PRICE_CELLS, TRADE_RESPONSE, WEATHER_RESPONSE,
 )
 
 
-def _bodies(spark: SparkSession, path: str) -> DataFrame:
-    """One row per landed file, empty ones included: ``(delivery, body)``."""
+def landed_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file below a folder, empty ones included: ``(delivery, body)``."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
             .select(F.col("path").alias("delivery"),
                     F.col("content").cast("string").alias("body")))
 
 
-def read_trade_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per element of ``data[]``; a NULL or missing ``data`` gives none."""
-    parsed = _bodies(spark, path).select(
-        "delivery", F.from_json("body", TRADE_RESPONSE).alias("r"))
-    return (parsed.select("delivery", F.posexplode("r.data").alias("pos", "rec"))
-            .select("delivery", F.col("pos").cast("int"), "rec.*"))
+# JSON as its standard defines it; Spark's reader is more lenient by default.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_partner_areas(spark: SparkSession, path: str) -> DataFrame:
-    """The area list as ``(pos, PartnerCode, PartnerCodeIsoAlpha3, isGroup)``."""
-    parsed = _bodies(spark, path).select(F.from_json("body", AREAS_RESPONSE).alias("r"))
-    return (parsed.select(F.posexplode("r.results").alias("pos", "a"))
-            .select(F.col("pos").cast("int"), "a.*"))
+def is_json_object(body) -> Column:
+    """Whether a text is exactly one complete JSON object, white space around it aside.
 
+    Spark's JSON functions stop after the first value and ignore what follows.
+    So the text is read as the first element of a list whose second element is
+    the text's own hash: only if nothing else follows the object does the list
+    have these two elements.
+    """
+    text = strip(body)
+    mark = F.md5(text)
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')),
+                        "array<string>", _STRICT)
+    return F.coalesce(text.startswith("{") & (F.size(parts) == 2)
+                      & (F.try_element_at(parts, F.lit(2)) == mark), F.lit(False))
 
-def read_weather_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The ``current`` object of each response, with its location from the
-    ``location=<PORT>`` folder the file landed in."""
-    schema = StructType(WEATHER_RESPONSE.fields + [StructField("location", StringType())])
-    raw = spark.read.schema(schema).option("multiLine", True).json(path)
-    return raw.select(F.col("_metadata.file_path").alias("delivery"), "location", "current.*")
 
+def body_status(body) -> Column:
+    """``empty`` (nothing but white space), ``malformed`` (not one JSON object) or ``ok``."""
+    return (F.when(is_blank(body), F.lit("empty"))
+            .when(is_json_object(body), F.lit("ok")).otherwise(F.lit("malformed")))
 
-def read_news_articles(spark: SparkSession, path: str) -> DataFrame:
+
+def _elements(bodies: DataFrame, schema: StructType, field: str) -> DataFrame:
+    """One row per element of a list in each readable JSON body, with its position from 0."""
+    return (bodies.filter(is_json_object("body"))
+            .select("delivery", F.posexplode(F.from_json("body", schema)[field]).alias("pos", "_e"))
+            .select("delivery", F.col("pos").cast("int"), "_e.*"))
+
+
+def trade_records(bodies: DataFrame) -> DataFrame:
+    """One row per element of ``data[]``; unreadable bodies and a missing or NULL list give none."""
+    return _elements(bodies, TRADE_RESPONSE, "data")
+
+
+def news_articles(bodies: DataFrame) -> DataFrame:
     """One row per element of ``articles[]``; empty, HTML or malformed bodies give none."""
-    return (news_bodies(spark, path).filter(F.col("status") == "ok")
-            .select("delivery", F.posexplode("articles").alias("pos", "a"))
-            .select("delivery", F.col("pos").cast("int"), "a.*"))
+    return _elements(bodies, NEWS_RESPONSE, "articles")
 
 
-def news_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """Each landed news file with a status: ok, empty or malformed."""
-    bodies = _bodies(spark, path)
-    parsed = F.from_json("body", NEWS_RESPONSE)
-    trimmed = F.trim(F.col("body"))
-    status = (F.when(trimmed == "", F.lit("empty"))
-              .when(~trimmed.startswith("{"), F.lit("malformed"))
-              .when(F.get_json_object("body", "$").isNull(), F.lit("malformed"))
-              .otherwise(F.lit("ok")))
-    return bodies.select("delivery", status.alias("status"), parsed["articles"].alias("articles"))
+def news_delivery_status(bodies: DataFrame) -> DataFrame:
+    """Per news file whether its body is ok, empty or malformed, and how many articles it lists."""
+    listed = F.from_json("body", "articles array<string>")["articles"]
+    return (bodies.select("delivery", "body", body_status("body").alias("status"))
+            .select("delivery", "status",
+                    F.when(F.col("status") == "ok", F.coalesce(F.array_size(listed), F.lit(0)))
+                    .otherwise(F.lit(0)).cast("long").alias("articles")))
 
 
-def read_port_stats_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV releases as text columns, with release name and line number.
+def weather_readings(bodies: DataFrame) -> DataFrame:
+    """The ``current`` object of each readable response, with its location from the
+    ``location=<PORT>`` folder that the file landed in."""
+    location = F.regexp_extract("delivery", "location=([^/]*)/", 1)
+    return (bodies.filter(is_json_object("body"))
+            .select("delivery", F.nullif(location, F.lit("")).alias("location"),
+                    F.from_json("body", WEATHER_RESPONSE)["current"].alias("_current"))
+            .filter(F.col("_current").isNotNull())
+            .select("delivery", "location", "_current.*"))
+
+
+def port_stats_rows(bodies: DataFrame) -> DataFrame:
+    """CSV releases as text columns, with release name and the record's number in its file.
 
-    Every value stays text so validation sees exactly what landed. Line 1 is
-    the header; a release is one small file, read as one split, so row order
-    within it is the file's order.
+    The first record names the columns, in any order; other columns are
+    ignored. Every value stays text so validation sees what landed; an empty
+    field is NULL. Blank lines are skipped. A quoted field may span lines, so
+    a release is parsed as one text.
     """
-    columns = ["port_code", "year", "metric", "value", "unit"]
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    raw = (spark.read.schema(schema).option("header", True).csv(path)
-           .select(F.col("_metadata.file_path").alias("release"), *columns,
-                   F.monotonically_increasing_id().alias("_seq")))
-    line = F.row_number().over(Window.partitionBy("release").orderBy("_seq")) + 1
-    return raw.select("release", line.cast("int").alias("line"), *columns)
+    wanted = PORT_STATS_CSV.names[2:]
+
+    def parse(batches):
+        csv.field_size_limit(2**31 - 1)
+        for pdf in batches:
+            for release, body in zip(pdf["delivery"], pdf["body"]):
+                records = csv.reader(io.StringIO(body or "", newline=""))
+                names = [n.strip("\ufeff \t") for n in next(records, [])]
+                rows = []
+                for line, record in enumerate(records, start=2):
+                    if len(record) > 1 or "".join(record).strip():
+                        fields = dict(zip(names, record))
+                        rows.append((release, line, *[fields.get(c) or None for c in wanted]))
+                yield pd.DataFrame(rows, columns=PORT_STATS_CSV.names)
+
+    return bodies.select("delivery", "body").mapInPandas(parse, PORT_STATS_CSV)
+
+
+def read_trade_records(spark: SparkSession, path: str) -> DataFrame:
+    """The trade records of a folder of JSON responses."""
+    return trade_records(landed_bodies(spark, path))
+
+
+def read_news_articles(spark: SparkSession, path: str) -> DataFrame:
+    """The articles of a folder of JSON responses."""
+    return news_articles(landed_bodies(spark, path))
+
+
+def read_weather_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of a folder of JSON responses, one folder for each location."""
+    return weather_readings(landed_bodies(spark, path))
+
+
+def read_port_stats_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a folder of CSV releases."""
+    return port_stats_rows(landed_bodies(spark, path))
+
+
+def read_partner_areas(spark: SparkSession, path: str) -> DataFrame:
+    """The area list as ``(pos, PartnerCode, PartnerCodeIsoAlpha3, isGroup)``."""
+    return _elements(landed_bodies(spark, path), AREAS_RESPONSE, "results").drop("delivery")
 
 
 # Workbooks ---------------------------------------------------------------------------
@@ -138,20 +197,26 @@ def workbook_cells(content: bytes, sheet: str) -> list[tuple[int, int, str]]:
         return cells
 
 
-def read_workbook_cells(spark: SparkSession, path: str, sheet: str = "Monthly Prices"
-                        ) -> DataFrame:
-    """A folder of XLSX releases as one cell table ``(file, row, col, text)``.
+def price_cells(workbooks: DataFrame, sheet: str = "Monthly Prices") -> DataFrame:
+    """The cells of one sheet of each workbook ``(file, content)`` as ``(file, row, col, text)``.
 
-    Files are parsed in parallel, one workbook per task batch, with the
-    standard library's zip and XML readers.
+    A workbook that cannot be read or lacks the sheet gives no cells.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
-
     def parse(batches):
         for pdf in batches:
-            rows = [(p, r, c, t) for p, content in zip(pdf["path"], pdf["content"])
-                    for r, c, t in workbook_cells(bytes(content), sheet)]
-            yield pd.DataFrame(rows, columns=["file", "row", "col", "text"])
+            for file, content in zip(pdf["file"], pdf["content"]):
+                try:
+                    cells = workbook_cells(bytes(content or b""), sheet)
+                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError):
+                    continue
+                yield pd.DataFrame([(file, *cell) for cell in cells], columns=PRICE_CELLS.names)
 
-    return files.mapInPandas(parse, PRICE_CELLS)
+    return workbooks.select("file", "content").mapInPandas(parse, PRICE_CELLS)
+
+
+def read_workbook_cells(spark: SparkSession, path: str, sheet: str = "Monthly Prices"
+                        ) -> DataFrame:
+    """A folder of XLSX releases as one cell table, parsed in parallel."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", True).load(path))
+    return price_cells(files.select(F.col("path").alias("file"), "content"), sheet)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.schemas import TABLES
 
 
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Universal", "Zulu", "Z", "+00:00")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -20,6 +23,8 @@ class Tables:
     """Lazy, named access to the tables of one folder: ``Tables(spark, d).trade_flows``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        if spark.conf.get("spark.sql.session.timeZone") not in UTC_NAMES:
+            raise ValueError("days and windows are in UTC: set spark.sql.session.timeZone to UTC")
         self.spark = spark
         self.base_dir = base_dir
 
