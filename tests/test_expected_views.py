@@ -3,8 +3,11 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal as D
 
-from tradelens.plans import disruptions, ports, trade
-from tradelens.schemas import DISRUPTION_EVENTS, PORT_EVENTS, PORT_STATS, PORT_STATS_CSV, TRADE_FLOWS, WEATHER_OBS
+from tradelens.plans import disruptions, kpi, ports, trade
+from tradelens.schemas import (
+    DISRUPTION_EVENTS, NEWS_ARTICLES, PARTNER_AREAS, PORT_EVENTS, PORT_STATS, PORT_STATS_CSV, PORTS, TRADE_FLOWS,
+    TRADE_RECORDS, WEATHER_OBS,
+)
 
 
 def _flows(spark, *rows):
@@ -111,3 +114,74 @@ def test_newest_weather_by_time_then_location(spark):
     obs = spark.createDataFrame([(port, _at(2024, 1, day), None, None, None, None)
                                  for port, day in [("B", 2), ("A", 2), ("C", 3), ("A", 1)]], WEATHER_OBS)
     assert [r.location for r in disruptions.recent_weather(obs, 3).collect()] == ["C", "A", "B"]
+
+
+def _records(spark, *rows):
+    """Trade records given as (position, month, partner code, ISO, HS code); values are the positions."""
+    return spark.createDataFrame(
+        [("f1", pos, month, 288, code, iso, 0, "C00", 0, "M", hs, None, D(pos), None, None)
+         for pos, month, code, iso, hs in rows], TRADE_RECORDS)
+
+
+def test_records_of_the_two_grains_and_their_counts(spark):
+    records = _records(spark, (1, "202301", 156, None, "TOTAL"), (2, "202301", 156, " ", None), (3, "202301", 0, None, "TOTAL"),
+                       (4, "202301", 0, None, " 1801"), (5, "202301", 156, "W00", "1801"), (6, "202301", 0, "KKP", "1801"),
+                       (7, "202301", None, None, ""), (8, "202401", 156, None, "TOTAL"), (9, "202301", 0, None, "9999"))
+    months = trade.month_spine(spark)
+    scoped = trade.scope_trade_records(records, months)
+    assert {r.pos: r["pass"] for r in scoped.collect()} == {1: 1, 2: 1, 4: 2, 5: 2, 7: 1}
+    areas = spark.createDataFrame([(1, 156, "CHN", False), (2, 288, "GHA", False)], PARTNER_AREAS)
+    # Records 1 and 2 share a key, as do 4 and 5; record 7 has no partner.
+    assert _rows(trade.trade_ingest_report(records, areas, months)) == [(9, 5, 2, 2, 2, 2)]
+    assert _rows(trade.trade_ingest_report(records.limit(0), areas, months)) == [(0, 0, 0, 0, 0, 0)]
+
+
+def test_badges_show_the_newest_alerts_of_a_port(spark):
+    known = spark.createDataFrame([("A", "Port A", "GH", 1.0, 2.0), ("B", "Port B", "GH", 3.0, 4.0)], PORTS)
+    stats = spark.createDataFrame([("A", 2022, "vessel_calls", D(1), None), ("A", 2021, "vessel_calls", D(9), None),
+                                   ("A", 2023, "cargo_tonnes", D(2), None), ("B", 2020, "cargo_tonnes", D(3), None)],
+                                  "port_code string, year int, metric string, value decimal(22,6), unit string")
+    alerts = spark.createDataFrame([(n, "gdelt", "a", _at(2024, 1, day), place, f"h{n}", None, 3, key) for n, day, place, key in
+                                    [(1, 28, "A", "x"), (2, 29, "A", None), (3, 29, "A", "z"), (4, 29, "A", "y"),
+                                     (5, 29, "GHANA", "g")]], DISRUPTION_EVENTS)
+    assert _rows(ports.port_badges(known, stats, alerts)) == [
+        ("A", "Port A", 1.0, 2.0, 1, 2, 2022, 4, ["h4", "h3", "h2"]), ("B", "Port B", 3.0, 4.0, None, 3, 2020, 0, [])]
+
+
+def test_relevant_news_names_a_port_in_its_window(spark):
+    # Made-up articles for the test.
+    rows = [(1, "Strike at TEMA PORT.", "20240130T120000Z", "ENGLISH"), (2, "Tema portal opens", "20240120T000000Z", None),
+            (3, "Ghana ports grow", "20231231T120000Z", None), (4, "Ghana ports grow", "20231231T120001Z", None),
+            (5, "Tema port", "20240130T120001Z", None), (6, "Tema port", "20240120T000000Z", "French"),
+            (7, None, "20240120T000000Z", None), (8, "Tema port", "20241320T000000Z", None)]
+    articles = spark.createDataFrame([("f", pos, "u", title, seen, lang) for pos, title, seen, lang in rows], NEWS_ARTICLES)
+    assert sorted(r.pos for r in disruptions.relevant_news(articles, "2024-01-30 12:00:00").collect()) == [1, 4]
+
+
+def test_alert_labels_and_ages(spark):
+    rows = [(1, "weather", _at(2024, 1, 30, 11, 59, 50), 3), (2, "gdelt", _at(2024, 1, 30, 11, 0, 20), 4),
+            (3, "manual", _at(2024, 1, 30, 10, 30), 5), (4, "manual", _at(2024, 1, 29, 0), 3), (5, "manual", _at(2024, 2, 9), 3)]
+    events = spark.createDataFrame([(n, source, "a", ts, "A", "h", None, sev, None) for n, source, ts, sev in rows],
+                                   DISRUPTION_EVENTS)
+    assert sorted(_rows(disruptions.enrich_alerts(events, "2024-01-30 12:00:00"))) == [
+        (1, "elevated", "Open-Meteo", "1m ago"), (2, "severe", "GDELT", "1h ago"), (3, "critical", "manual", "2h ago"),
+        (4, "elevated", "manual", "2d ago"), (5, "elevated", "manual", "1m ago")]
+
+
+def test_trend_directions_and_scaled_points(spark):
+    points = [(date(2024, 1, n), D(v)) for n, v in [(1, 2), (2, 6), (3, 3)]]
+    summary = spark.createDataFrame([("a", D("0.01"), points), ("b", D(-1), points[:1]), ("c", D(0), [points[0]] * 2),
+                                     ("d", None, None)],
+                                    "metric string, pct_change decimal(22,2), sparkline array<struct<period:date,value:decimal(22,6)>>")
+    assert _rows(kpi.kpi_trends(summary)) == [("a", "up", [0.0, 1.0, 0.25]), ("b", "down", None),
+                                              ("c", "flat", [0.0, 0.0]), ("d", None, None)]
+
+
+def test_search_takes_text_literally(spark):
+    rows = [(1, 3, "Rates up 5% at Tema"), (2, 3, "Rates up 50 at Tema"), (3, 1, "up 5%"), (4, None, "up 5%"), (5, 2, None),
+            (6, 2, "UP 5% again")]
+    events = spark.createDataFrame([(n, "gdelt", "a", _at(2024, 1, n), "A", headline, None, sev, f"k{n}")
+                                    for n, sev, headline in rows], DISRUPTION_EVENTS)
+    assert [r.id for r in disruptions.search_disruptions(events, text=" up 5% ").collect()] == [6, 1]
+    assert [r.id for r in disruptions.search_disruptions(events, source="gdelt", text=" ").collect()] == [6, 5, 2, 1]
+    assert [r.id for r in disruptions.recent_disruption_search(events, 5, text="up 5%").collect()] == [6]
