@@ -120,6 +120,21 @@ def test_a_number_is_found_again_without_its_plus(spark):
     assert private_data.locate(docs, field).count() == docs.count()
 
 
+def test_many_bare_numbers_do_not_hide_a_repeated_one(spark):
+    # Made-up numbers: most of that shape are no telephone numbers, others repeat one.
+    full = "Reach us at +1 (555) 010-0199 any day."
+    bare = [f"Parts {number % 900 + 100} {number % 700 + 200}-{number:04} and 555 {number % 800 + 100}-{number:04}."
+            for number in range(4000)]
+    text = full + " That is 555 010-0199 at home."
+    field = private_data.train(documents(spark, bare + [full] * 20 + [text] * 200))
+    assert [text[span.start:span.end] for span in private_data.find_spans(text, field)[1]] == [
+        "+1 (555) 010-0199", "555 010-0199"]
+    beside = full + " Part 300 400-0001, 555 010-0199, part 300 400-0002."
+    assert [beside[span.start:span.end] for span in private_data.find_spans(beside, field)[1]] == [
+        "+1 (555) 010-0199", "555 010-0199"]
+    assert private_data.find_spans(bare[7], field) == ([], [])
+
+
 def plain_top(rows, k):
     values = {row["vec_id"]: [int(256 * x // 1) for x in row["embedding"]] for row in rows}
     for query, own in values.items():

@@ -41,9 +41,14 @@ SHARED_DIGITS = 7
 SMOOTHING = 1.0
 # How a number of a shape never seen is labelled; it also counts as five numbers of every shape.
 UNSEEN = np.array([0.9] + [0.1 / len(KINDS)] * len(KINDS))
-# What the field assumes of linked numbers before it has seen any: they agree
-# far more often than not.
-AGREEING, DIFFERING = 20.0, 0.02
+# Limits to what the texts can teach, so that a link outweighs shape and neighbours
+# in a corpus of any size: the least probability of a label for a shape, and the
+# factor by which neighbouring labels are more or less likely than by chance.
+LEAST_SHARE = 0.1 / len(KINDS)
+NEIGHBOURS = 2.0
+# How much less likely linked numbers are to differ than to agree. Seven closing
+# digits are equal by accident once in ten million pairs.
+DIFFERING = 1e-5
 ROUNDS = 10
 # A span is added where its label is at least this likely.
 CERTAIN = 0.9
@@ -143,13 +148,23 @@ def links(nodes: list[Node]) -> list[tuple[int, int]]:
     return found
 
 
+def _taught(nodes: list[Node]) -> list[str | None]:
+    """The label that each number teaches the field.
+
+    A number without a pattern counts as other, but teaches nothing if it
+    closes with the digits of one that a pattern labels: it is likely the same.
+    """
+    labelled = {node.digits[-SHARED_DIGITS:] for node in nodes if node.kind}
+    return [node.kind or (None if node.digits[-SHARED_DIGITS:] in labelled else OTHER) for node in nodes]
+
+
 def train(docs: DataFrame) -> Field:
     """Fits the field piece by piece from what the patterns label in all texts.
 
-    Each kind of potential is the smoothed log ratio of how often its labels
-    occur together and how often they would by chance. What reaches the
-    driver is one count per label pair and shape (at most 14 lengths with the
-    subsets of five marks).
+    A shape has the smoothed share of each label, and neighbouring labels the
+    smoothed ratio of how often they occur together and how often they would
+    by chance, both within limits. What reaches the driver is one count per
+    label pair and shape (at most 14 lengths with the subsets of five marks).
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, str, str]] = Counter()
@@ -158,11 +173,9 @@ def train(docs: DataFrame) -> Field:
                 if not text or not DIGIT.search(text):
                     continue
                 nodes = numbers(text, pattern_spans(text))
-                labels = [node.kind or OTHER for node in nodes]
-                counts.update(("shape", node.shape, label) for node, label in zip(nodes, labels, strict=True))
-                counts.update(("chain", *pair) for pair in zip(labels, labels[1:], strict=False))
-                counts.update(("skip", labels[a], labels[b]) for a, b in links(nodes)
-                              if nodes[a].kind and nodes[b].kind)
+                labels = _taught(nodes)
+                counts.update(("shape", node.shape, label) for node, label in zip(nodes, labels, strict=True) if label)
+                counts.update(("chain", *pair) for pair in zip(labels, labels[1:], strict=False) if all(pair))
         rows = [(*key, n) for key, n in counts.items()]
         yield pa.RecordBatch.from_pylist(
             [dict(zip(("piece", "left", "right", "n"), row, strict=True)) for row in rows],
@@ -171,21 +184,19 @@ def train(docs: DataFrame) -> Field:
     counted = (docs.select("text").mapInArrow(count, "piece string, left string, right string, n long")
                .groupBy("piece", "left", "right").agg(F.sum("n").alias("n")).collect())
     shapes: dict[str, np.ndarray] = {}
-    pairs = {"chain": np.full((len(LABELS), len(LABELS)), SMOOTHING),
-             "skip": DIFFERING + AGREEING * np.eye(len(LABELS))}
+    pairs = np.zeros((len(LABELS), len(LABELS)))
     for row in counted:
         right = LABELS.index(row["right"])
         if row["piece"] == "shape":
             shapes.setdefault(row["left"], 5 * UNSEEN)[right] += row["n"]
         else:
-            pairs[row["piece"]][LABELS.index(row["left"]), right] += row["n"]
-
-    def ratio(table: np.ndarray) -> np.ndarray:
-        table = table + table.T
-        return np.log(table * table.sum() / np.outer(table.sum(axis=1), table.sum(axis=0)))
-
-    return Field({shape: np.log(row / row.sum()) for shape, row in shapes.items()}, np.log(UNSEEN),
-                 ratio(pairs["chain"]), ratio(pairs["skip"]))
+            pairs[LABELS.index(row["left"]), right] += row["n"]
+    pairs += pairs.T
+    by_chance = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / max(1.0, pairs.sum())
+    ratio = (pairs + SMOOTHING) / (by_chance + SMOOTHING)
+    return Field({shape: np.log(np.maximum(row / row.sum(), LEAST_SHARE)) for shape, row in shapes.items()},
+                 np.log(UNSEEN), np.log(np.clip(ratio, 1 / NEIGHBOURS, NEIGHBOURS)),
+                 np.log(np.where(np.eye(len(LABELS)), 1.0, DIFFERING)))
 
 
 def marginals(nodes: list[Node], field: Field) -> np.ndarray:
