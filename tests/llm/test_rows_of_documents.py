@@ -135,6 +135,19 @@ def test_many_bare_numbers_do_not_hide_a_repeated_one(spark):
     assert private_data.find_spans(bare[7], field) == ([], [])
 
 
+def test_every_repeat_of_a_number_is_found(spark):
+    # Made-up numbers. The shape of the repeats is that of thousands of part numbers.
+    full, part = "+1 (555) 010-0199", "300 400-0001"
+    bare = [f"Parts {number % 900 + 100} {number % 700 + 200}-{number:04}." for number in range(4000)]
+    for texts in (bare + [full] * 20, [full] * 20):
+        field = private_data.train(documents(spark, texts))
+        for between in (" or ", f", part {part}, "):
+            text = between.join([full] + ["555 010-0199"] * 30)
+            found = [text[span.start:span.end] for span in private_data.find_spans(text, field)[1]]
+            assert found == [full] + ["555 010-0199"] * 30
+            assert private_data.find_spans(between.join(["555 010-0199"] * 30), field) == ([], [])
+
+
 def plain_top(rows, k):
     values = {row["vec_id"]: [int(256 * x // 1) for x in row["embedding"]] for row in rows}
     for query, own in values.items():

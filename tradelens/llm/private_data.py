@@ -49,8 +49,11 @@ NEIGHBOURS = 2.0
 # How much less likely linked numbers are to differ than to agree. Seven closing
 # digits are equal by accident once in ten million pairs.
 DIFFERING = 1e-5
-ROUNDS = 10
-# A span is added where its label is at least this likely.
+# Messages are passed until none changes by more than this. The number of rounds is
+# bounded only in case they swing for ever.
+SETTLED = 1e-3
+MOST_ROUNDS = 1000
+# A span is added where a number is at least this likely to be of some kind.
 CERTAIN = 0.9
 
 
@@ -136,16 +139,12 @@ def numbers(text: str, spans: list[Span]) -> list[Node]:
     return nodes
 
 
-def links(nodes: list[Node]) -> list[tuple[int, int]]:
-    """Each number with the next one that closes with the same digits."""
-    last: dict[str, int] = {}
-    found = []
+def alike(nodes: list[Node]) -> list[list[int]]:
+    """Groups of two or more numbers that close with the same digits."""
+    groups: dict[str, list[int]] = {}
     for number, node in enumerate(nodes):
-        key = node.digits[-SHARED_DIGITS:]
-        if key in last:
-            found.append((last[key], number))
-        last[key] = number
-    return found
+        groups.setdefault(node.digits[-SHARED_DIGITS:], []).append(number)
+    return [group for group in groups.values() if len(group) > 1]
 
 
 def _taught(nodes: list[Node]) -> list[str | None]:
@@ -202,29 +201,45 @@ def train(docs: DataFrame) -> Field:
 def marginals(nodes: list[Node], field: Field) -> np.ndarray:
     """The probability of every label for every number, by loopy message passing.
 
-    Numbers that a pattern labels keep that label. Messages run both ways
-    along the chain and the links, all at once, for a fixed number of rounds.
+    Numbers that a pattern labels keep that label. Numbers with the same
+    closing digits are all linked to one further node for these digits, so a
+    label reaches the last repeat as well as the first. Repeats share the
+    weight of their shapes and neighbours: a number written often is no more
+    evidence than one written once. Messages run both ways along the chain and
+    the links, all at once, until they settle.
     """
+    groups = alike(nodes)
     own = np.array([field.shapes.get(node.shape, field.unseen) for node in nodes])
+    weight = np.ones(len(nodes))
+    for group in groups:
+        bare = [number for number in group if not nodes[number].kind]
+        weight[bare] = 1 / max(1, len(bare))
+    own *= weight[:, None]
     for number, node in enumerate(nodes):
         if node.kind:
             own[number] = -50.0
             own[number, LABELS.index(node.kind)] = 0.0
-    skips = links(nodes)
+    own = np.concatenate((own, np.zeros((len(groups), len(LABELS)))))
+    skips = [(number, len(nodes) + at) for at, group in enumerate(groups) for number in group]
     chain = [(number, number + 1) for number in range(len(nodes) - 1)]
     edges = np.array(chain + skips, int).reshape(-1, 2)
     source, target = np.concatenate((edges, edges[:, ::-1])).T
-    potential = np.concatenate([np.repeat(table[None], n, axis=0) for table, n in
-                                ((field.chain, len(chain)), (field.skip, len(skips)))] * 2)
+    shared = np.minimum(weight[:-1], weight[1:])
+    potential = np.concatenate([shared[:, None, None] * field.chain, np.repeat(field.skip[None], len(skips), axis=0)] * 2)
     back = (np.arange(len(source)) + len(edges)) % max(1, len(source))
     messages = np.zeros((len(source), len(LABELS)))
-    for _ in range(ROUNDS if len(source) else 0):
+    belief = own
+    for _ in range(MOST_ROUNDS if len(source) else 0):
+        sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + potential, axis=1)
+        sent -= sent.max(axis=1, keepdims=True)
+        change = np.abs(sent - messages).max()
+        # Halfway to the new message, so that circles of links do not swing.
+        messages = (messages + sent) / 2
         belief = own.copy()
         np.add.at(belief, target, messages)
-        messages = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + potential, axis=1)
-        messages -= messages.max(axis=1, keepdims=True)
-    belief = own.copy()
-    np.add.at(belief, target, messages)
+        if change < SETTLED:
+            break
+    belief = belief[:len(nodes)]
     belief = np.exp(belief - belief.max(axis=1, keepdims=True))
     return belief / belief.sum(axis=1, keepdims=True)
 
@@ -236,11 +251,11 @@ def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     nodes = numbers(text, spans)
     if all(node.kind for node in nodes):
         return []
-    likely = marginals(nodes, field)
+    likely = marginals(nodes, field)[:, 1:]
     best = likely.argmax(axis=1)
-    return [Span(LABELS[label], node.start, node.end) for node, label, row in
+    return [Span(KINDS[kind], node.start, node.end) for node, kind, row in
             zip(nodes, best.tolist(), likely, strict=True)
-            if label and not node.kind and row[label] >= CERTAIN]
+            if not node.kind and row.sum() >= CERTAIN]
 
 
 def find_spans(text: str | None, field: Field) -> tuple[list[Span], list[Span]]:
