@@ -1,5 +1,6 @@
 """Sharding, language, licenses, personal data and nearest vectors against plain versions."""
 
+import random
 import re
 import zlib
 
@@ -53,6 +54,31 @@ def test_language_of_odd_rows(spark):
     assert {row["lang_pred"] for row in language.identify(docs, None).collect()} == {"und"}
 
 
+ENGLISH = """the harbour master counts every ship that sails past old lighthouse before evening tide comes in and
+    writes their names into a book which he keeps under his desk with other papers about weather trade people""".split()
+FRENCH = """le capitaine du port compte chaque navire qui passe devant vieux phare avant la marée soir et note leurs noms
+    dans un livre que garde sous son bureau avec autres papiers sur temps commerce les gens""".split()
+
+
+def test_texts_in_a_language_without_labels_go(spark):
+    # Made-up sentences: random words of two languages to learn from, then texts in others.
+    draw = random.Random(5)
+    known = [(number, " ".join(draw.choices(words, k=draw.choice([2, 5, 12, 40, 150]))), lang)
+             for number, (words, lang) in enumerate([(ENGLISH, "en"), (FRENCH, "fr")] * 1500)]
+    labelled = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    foreign = ["Satamakapteeni laskee jokaisen laivan joka purjehtii vanhan majakan ohi ennen iltaa ja kirjoittaa nimet",
+               "Kapitan portu liczy każdy statek który mija starą latarnię przed wieczornym przypływem i zapisuje nazwy",
+               "Капитан порта считает каждый корабль который проходит мимо старого маяка до вечернего прилива",
+               "港長は夕方の潮が来る前に古い灯台を通り過ぎるすべての船を数えて名前を帳簿に書き込みます",
+               "".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=200))]
+    short = ["the ship", "le port", "ship", "people and weather"]
+    model = language.train(labelled)
+    least = language.least_fits(labelled, model)
+    rows = language.keep_identified(documents(spark, foreign + short), model, least, 0.5).collect()
+    assert [row["text"] for row in rows] == short
+    assert language.keep_identified(labelled, model, least, 0.5).count() >= 0.999 * len(known)
+
+
 def test_license_phrases_and_rules(spark):
     texts = ["Released Under the MIT-License; under the\nMIT license.", "CC BY-NC 4.0 and CC-BY-NC-SA 4.0",
              "Apache License, Version 2.0 (the License)", "GNU General Public License v3", "a permit licensed"]

@@ -21,6 +21,14 @@ SMOOTHING = 0.5
 # Labelled documents of each language that the model learns from, about.
 DOCUMENTS_PER_LANGUAGE = 20_000
 UNKNOWN = "und"
+# A text fits a language unless it lies this many times further below the median fit
+# of labelled texts of its length than all but a hundredth of them.
+TAIL = 0.01
+MARGIN = 2.0
+# Labelled texts of one length and language from which their spread is learned, at least.
+LEAST_TEXTS = 100
+# Lengths are told apart by powers of two.
+LENGTHS = 40
 
 
 class LanguageModel(NamedTuple):
@@ -62,22 +70,28 @@ def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, found, np.diff(found[0][1]) > 0
 
 
+def _sample(labelled: DataFrame, per_language: int) -> tuple[dict[str, int], DataFrame | None]:
+    """The number of documents of each language, and about ``per_language`` of each, picked by a hash of their id."""
+    labelled = labelled.where(F.col("lang").isNotNull())
+    totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not totals:
+        return totals, None
+    shares = F.create_map(*(F.lit(value) for language in sorted(totals)
+                            for value in (language, min(1.0, per_language / totals[language]))))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language")), 11) / F.lit(2.0 ** 53)
+    return totals, labelled.where(draw < shares[F.col("lang")]).select("text", "lang")
+
+
 def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel | None:
     """Learns from ``text`` and ``lang`` of about ``per_language`` documents of each language.
 
-    The documents are picked by a hash of their id. Rows without a language
-    are left out; if none is left there is no model. What reaches the driver
-    is one count per language and bucket.
+    Rows without a language are left out; if none is left there is no model.
+    What reaches the driver is one count per language and bucket.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not totals:
+    totals, sample = _sample(labelled, per_language)
+    if sample is None:
         return None
     languages = sorted(totals)
-    shares = F.create_map(*(F.lit(value) for language in languages
-                            for value in (language, min(1.0, per_language / totals[language]))))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language")), 11) / F.lit(2.0 ** 53)
-    sample = labelled.where(draw < shares[F.col("lang")]).select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS), np.int64)
@@ -99,9 +113,19 @@ def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
                          np.log(seen / seen.sum()))
 
 
-def _judge(batch: pa.RecordBatch, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every row whether it has a letter, the number of its best language, and that one's probability."""
-    lettered, best, scores = [np.empty(0, bool)], [np.empty(0, int)], [np.empty(0)]
+class Judgement(NamedTuple):
+    """For every row whether it has a letter, the number of its best language, that one's
+    probability, the power of two of its n-grams, and their mean log probability there."""
+
+    lettered: np.ndarray
+    best: np.ndarray
+    scores: np.ndarray
+    lengths: np.ndarray
+    fits: np.ndarray
+
+
+def _judge(batch: pa.RecordBatch, model: LanguageModel | None) -> Judgement:
+    parts = [Judgement(np.empty(0, bool), np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
     for rows, found, some in _grams([batch.select(["text"])]):
         priors = np.zeros(1) if model is None else model.log_priors
         totals = np.repeat(priors[:, None], len(rows), axis=1)
@@ -110,10 +134,49 @@ def _judge(batch: pa.RecordBatch, model: LanguageModel | None) -> tuple[np.ndarr
             if len(filled):
                 for total, weights in zip(totals, model.log_probabilities, strict=True):
                     total[filled] += np.add.reduceat(weights[buckets], first[filled], dtype=np.float64)
-        lettered.append(some)
-        best.append(totals.argmax(axis=0))
-        scores.append(1 / np.exp(totals - totals.max(axis=0)).sum(axis=0))
-    return np.concatenate(lettered), np.concatenate(best), np.concatenate(scores)
+        best = totals.argmax(axis=0)
+        sizes = np.maximum(1, sum(np.diff(first) for _, first in found))
+        parts.append(Judgement(some, best, 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0),
+                               np.log2(sizes).astype(int), (totals.max(axis=0) - priors[best]) / sizes))
+    return Judgement(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def least_fits(labelled: DataFrame, model: LanguageModel | None,
+               per_language: int = DOCUMENTS_PER_LANGUAGE) -> np.ndarray | None:
+    """How well a text must fit its language: a row per language, a column per length.
+
+    The probabilities of languages only compare them with each other, so one
+    of them is likely for any text. What tells a text in another language is
+    that its n-grams are rare in all of them. Short texts scatter more and
+    are given more room. A length with few labelled texts goes by the nearest
+    one with enough; a language without any such length takes every text.
+    """
+    _, sample = _sample(labelled, per_language)
+    if model is None or sample is None:
+        return None
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = _judge(batch, shared.value)
+            own = np.array([shared.value.languages.index(name) for name in batch.column("lang").to_pylist()], int)
+            right = judged.lettered & (judged.best == own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[right], pa.int32()), pa.array(judged.lengths[right], pa.int32()),
+                 pa.array(judged.fits[right])], ["language", "length", "fit"])
+
+    spread = (sample.mapInArrow(measure, "language int, length int, fit double").groupBy("language", "length")
+              .agg(F.count("*").alias("n"), F.percentile_approx("fit", [TAIL, 0.5]).alias("fits"))
+              .where(F.col("n") >= LEAST_TEXTS).collect())
+    least = np.full((len(model.languages), LENGTHS), -np.inf)
+    for language in range(len(model.languages)):
+        known = {row["length"]: row["fits"] for row in spread if row["language"] == language}
+        for length in range(LENGTHS if known else 0):
+            nearest = min(known, key=lambda other: abs(other - length))
+            low, middle = known[nearest]
+            wider = 2 ** (max(0, nearest - length) / 2)
+            least[language, length] = middle - MARGIN * wider * (middle - low)
+    return least
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -129,7 +192,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            lettered, best, scores = _judge(batch, model)
+            lettered, best, scores, _, _ = _judge(batch, model)
             if model is None:
                 lettered[:] = False
             names = [model.languages[at] if known else UNKNOWN
@@ -143,17 +206,23 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     return kept.mapInArrow(predict, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, least_score: float) -> DataFrame:
-    """The rows whose text has a letter and a language at least as likely as ``least_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least: np.ndarray | None,
+                    least_score: float) -> DataFrame:
+    """The rows whose text has a letter, a language at least as likely as ``least_score``, and fits it.
 
-    Without a model only texts without letters go. All columns stay as they are.
+    ``least`` is what ``least_fits`` learned. Without a model only texts
+    without letters go. All columns stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, least))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, least = shared.value
         for batch in batches:
-            lettered, _, scores = _judge(batch, shared.value)
-            yield batch.filter(pa.array(lettered & (scores >= least_score)))
+            judged = _judge(batch, model)
+            kept = judged.lettered & (judged.scores >= least_score)
+            if least is not None:
+                kept &= judged.fits >= least[judged.best, judged.lengths]
+            yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(choose, docs.schema)
 
