@@ -100,6 +100,35 @@ def test_overlapping_detections():
     assert len([rule for group in licenses.rules().values() for rule in group]) >= 200
 
 
+def test_every_form_of_a_license():
+    def labels(text: str) -> list[str]:
+        words = text.encode().translate(licenses.WORD_BYTES).split()
+        return [each.label for each in licenses.detect(b" " + b" ".join(words) + b" ")]
+
+    binary = """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution."""
+    header = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {}"
+    for text, want in {
+        "// SPDX-License-Identifier: MIT\nint main": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "mit apache-2",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause": "gpl-2 bsd-3-clause",
+        header.format("", "3 of the License"): "gpl-3", header.format("", "2 of the License"): "gpl-2",
+        header.format("Lesser ", "2.1 of the License"): "lgpl-2.1", header.format("Affero ", "3"): "agpl-3",
+        "GPLv3": "gpl-3", "LGPL-2.1": "lgpl-2.1", "Apache 2.0": "apache-2", "Apache 2.0.52 web server": "", "MPLv2": "mpl-2",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        """The above copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software.""": "mit",
+        binary + " THIS SOFTWARE IS PROVIDED BY": "bsd-2-clause",
+        binary + " 3. Neither the name of the copyright holder": "bsd-3-clause",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+    }.items():
+        assert labels(text) == want.split(), text
+    for label, words in licenses.IDENTIFIERS.items():
+        if not set(words) & set("[(?"):
+            assert labels(f"SPDX-License-Identifier: {words}") == [label]
+
+
 # Made-up personal data.
 PRIVATE = ["Write to a.b@c.example.org, or x@y@z.com; @none.", "a@b.c_d@e.f", "at 10.0.0.1.2 or 1.2.3.4.5.6.7.8, not 300.1.1.1",
            "card 4111 1111 1111 1111 and 4111-1111-1111-1112", "call +1 (555) 010-0199 or +49 30 1234", "+1((( 5",

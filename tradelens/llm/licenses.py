@@ -79,6 +79,85 @@ LICENSES = {
     "zlib": ("zlib", r"zlib(?: libpng)? license"),
 }
 
+# Other names: short ones, long ones, and the GNU header, which tells the version further on.
+PUBLISHED = r"(?: \w+)? as published by the free software foundation (?:either )?version"
+FURTHER_NAMES = (
+    ("agpl-3", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?3(?: 0)?"),
+    ("agpl-3", "affero", rf"gnu affero general public license{PUBLISHED} 3"),
+    ("apache-2", "apache", r"apache (?:v ?)?2 0(?! [0-9])(?: licen[cs]e)?"),
+    ("apache-2", "apache", r"apache 2 licen[cs]e"),
+    ("bsl-1", "bsl", r"bsl 1 0"),
+    ("busl-1.1", "busl", r"busl 1 1"),
+    ("cc-by", "commons", r"creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?"),
+    ("cc-by-nc", "commons", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "commons", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
+    ("cc-by-nd", "commons", r"creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-sa", "commons", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
+    ("cddl-1", "cddl", r"cddl(?: version| v)? ?1 [01]"),
+    ("epl-1", "epl", r"epl ?(?:v ?)?1 0"),
+    ("epl-2", "epl", r"epl ?(?:v ?)?2 0"),
+    ("eupl-1.2", "eupl", r"eupl ?(?:v ?)?1 2"),
+    ("gfdl-1.3", "gfdl", r"(?:gnu )?gfdl ?(?:v ?)?1 3"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?"),
+    ("gpl-2", "gnu", rf"gnu general public license{PUBLISHED} 2"),
+    ("gpl-2", "gnu", r"version 2 of the gnu general public license"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
+    ("gpl-3", "gnu", rf"gnu general public license{PUBLISHED} 3"),
+    ("gpl-3", "gnu", r"version 3 of the gnu general public license"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1"),
+    ("lgpl-2.1", "lesser", rf"gnu lesser general public license{PUBLISHED} 2 1"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?"),
+    ("lgpl-3", "lesser", rf"gnu lesser general public license{PUBLISHED} 3"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:version |v ?)?1 1"),
+    ("mpl-2", "mpl", r"mpl ?(?:version |v ?)?2(?: 0)?"),
+    ("odbl-1", "odbl", r"odbl(?: v?1 0)?"),
+    ("wtfpl", "fuck", r"do what the fuck you want to public license"),
+)
+
+# Sentences that only the text of one license has.
+SENTENCES = (
+    ("beerware", "beer", r"you can buy me a beer in return"),
+    ("blueoak-1", "contributor", r"each contributor licenses you to do everything with this software that would otherwise infringe"),
+    ("bsd-2-clause", "redistributions", r"redistributions in binary form must reproduce the above copyright notice this list of"
+     r" conditions and the following disclaimer in the documentation and or other materials provided with the"
+     r" distribution this software is provided"),
+    ("bsd-3-clause", "redistributions", r"redistributions in binary form must reproduce the above copyright notice this list of"
+     r" conditions and the following disclaimer in the documentation and or other materials provided with the"
+     r" distribution(?: \w+)? neither the name"),
+    ("bsl-1", "accompanying", r"obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is"
+     r" hereby granted provided that the above copyright notice"),
+    ("mit", "substantial", r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be"
+     r" included in all copies or substantial portions of the software"),
+    ("mit-0", "furnished", r"to permit persons to whom the software is furnished to do so the software is provided as is"),
+    ("ncsa", "hereby", r"to deal with the software without restriction"),
+    ("postgresql", "hereby", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("upl-1", "upl", r"at a minimum a reference to the upl must be included"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented you must not claim that you wrote the"
+     r" original software"),
+)
+
+# Identifiers that follow an SPDX tag, as words.
+IDENTIFIERS = {
+    "agpl-3": "agpl 3 0", "apache-1.1": "apache 1 1", "apache-2": "apache 2 0", "artistic-2": "artistic 2 0",
+    "beerware": "beerware", "blueoak-1": "blueoak 1 0 0", "bsd-2-clause": "bsd 2 clause",
+    "bsd-3-clause": "bsd 3 clause", "bsl-1": "bsl 1 0", "busl-1.1": "busl 1 1", "cc-by": "cc by [1-4] [05]",
+    "cc-by-nc": "cc by nc [1-4] [05]", "cc-by-nc-nd": "cc by nc nd [1-4] [05]",
+    "cc-by-nc-sa": "cc by nc sa [1-4] [05]", "cc-by-nd": "cc by nd [1-4] [05]", "cc-by-sa": "cc by sa [1-4] [05]",
+    "cc0-1": "cc0 1 0", "cddl-1": "cddl 1 [01]", "cecill-2": "cecill 2 [01]", "ecl-2": "ecl 2 0", "epl-1": "epl 1 0",
+    "epl-2": "epl 2 0", "eupl-1.2": "eupl 1 2", "gfdl-1.3": "gfdl 1 3", "gpl-2": "gpl 2 0", "gpl-3": "gpl 3 0",
+    "isc": "isc", "lgpl-2.1": "lgpl 2 1", "lgpl-3": "lgpl 3 0", "lppl-1.3": "lppl 1 3[ac]", "mit": "mit",
+    "mit-0": "mit 0", "mpl-1.1": "mpl 1 1", "mpl-2": "mpl 2 0", "ms-pl": "ms pl", "ncsa": "ncsa", "odbl-1": "odbl 1 0",
+    "odc-by-1": "odc by 1 0", "ofl-1.1": "ofl 1 1", "osl-3": "osl 3 0", "postgresql": "postgresql",
+    "psf-2": "(?:psf|python) 2 0", "unlicense": "unlicense", "upl-1": "upl 1 0", "wtfpl": "wtfpl", "zlib": "zlib",
+}
+TAG = b" spdx license identifier "
+IDENTIFIER = {label: re.compile(f"{words}(?: only| or later)?(?= )".encode()) for label, words in IDENTIFIERS.items()}
+# What joins two identifiers of one tag, exceptions included.
+JOINED = re.compile(rb" (?:with (?:\S+ ){1,6}?exception (?:[0-9]+ ){0,2})?(?:or|and) ")
+
 # How a license is mentioned, from the surest to the vaguest: pattern around
 # the name, and the confidence that the text is really under that license.
 SETTINGS = (
@@ -109,16 +188,38 @@ class Detection(NamedTuple):
 
 @cache
 def rules() -> dict[bytes, list[Rule]]:
-    """Every license in every setting, by keyword."""
+    """Every name in every setting and every sentence, by keyword."""
     out: dict[bytes, list[Rule]] = {}
+    names = [(label, *each) for label, each in LICENSES.items()] + list(FURTHER_NAMES)
+    for label, keyword, sentence in SENTENCES:
+        out.setdefault(keyword.encode(), []).append(
+            Rule(1, label, keyword.encode(), re.compile(f"(?<= ){sentence}(?= )".encode()), 0.9))
     for priority, (setting, confidence) in enumerate(SETTINGS):
-        for label, (keyword, name) in LICENSES.items():
-            pattern = re.compile(f"(?<= ){setting.format(name)}(?= )".encode())
+        for label, keyword, name in names:
+            pattern = re.compile(f"(?<= ){setting.format(f'(?:{name})')}(?= )".encode())
             out.setdefault(keyword.encode(), []).append(
                 Rule(priority, label, keyword.encode(), pattern, confidence))
     return out
 
 
+def tagged(text: bytes) -> Iterator[Detection]:
+    """The licenses that SPDX tags name, one or several joined by or and and."""
+    tag = text.find(TAG)
+    while tag >= 0:
+        start, at = tag + 1, tag + len(TAG)
+        while True:
+            ends = [(match.end(), label) for label, pattern in IDENTIFIER.items() if (match := pattern.match(text, at))]
+            if not ends:
+                break
+            end, label = max(ends)
+            yield Detection(start, end, 0, label, 1.0)
+            joined = JOINED.match(text, end)
+            if not joined:
+                break
+            start = at = joined.end()
+        tag = text.find(TAG, tag + 1)
+
+
 def detect(text: bytes) -> list[Detection]:
     """Detections that stand, in text order. ``text`` is words with a space around each.
 
@@ -130,6 +231,7 @@ def detect(text: bytes) -> list[Detection]:
     found = [Detection(match.start(), match.end(), rule.priority, rule.label, rule.confidence)
              for keyword, group in rules().items() if keyword in text
              for rule in group for match in rule.pattern.finditer(text)]
+    found += tagged(text)
     found.sort(key=lambda each: (each.start, -each.end, each.priority, each.label))
     standing: list[Detection] = []
     for each in found:
