@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from tests.llm.samples import documents, odd_documents, with_clashing_columns
-from tradelens.llm.decontamination import contaminated
+from tradelens.llm.decontamination import contaminated, drop_contaminated
 
 
 def listed(text: str | None) -> list[str]:
@@ -52,6 +52,15 @@ def test_leaks_match_all_windows(spark):
     assert all(abs(got[key] - want[key]) < 1e-9 for key in want)
 
 
+def test_clean_rows_stay_beside_a_leak_of_the_same_id(spark):
+    item = "seven grey gulls watch the slow ferry leave the quay"
+    rows = [(None, f"so {item} again"), (None, "a clean text"), (None, None), (7, item), (7, "another clean text"), (8, "")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert {(row["doc_id"], row["text"]) for row in kept.collect()} == {rows[1], rows[2], rows[4], rows[5]}
+
+
 def test_empty_tables(spark):
     docs, table = documents(spark, ["a b c d e f"]), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert contaminated(docs.limit(0), table).count() == 0

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.near_duplicates import keyed
 from tradelens.llm.numbering import documents, read_documents
 from tradelens.operators.joins import MAX_BROADCAST_ROWS
 from tradelens.sources.sinks import write_and_reload
@@ -85,18 +86,18 @@ def _anchors(items: DataFrame, similarity: float) -> DataFrame:
             .select("anchor.run", "anchor.place", "length").distinct())
 
 
-def _windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Item-sized windows of all documents around every anchor, with their words.
+def _windows(docs: DataFrame, anchors: DataFrame, key: list[str]) -> DataFrame:
+    """Item-sized windows of all documents around every anchor, with their words and the document's key.
 
     Anchors are broadcast in parts of bounded size, one pass over the
     documents for each; a benchmark of thousands of items is one part.
     """
     parts = max(1, -(-anchors.count() // MAX_BROADCAST_ROWS))
-    runs = (docs.select("doc_id", words(F.col("text")).alias("words"))
-            .select("doc_id", "words", F.posexplode(shingles(F.col("words"))).alias("at", "run")))
+    runs = (docs.select(*key, words(F.col("text")).alias("words"))
+            .select(*key, "words", F.posexplode(shingles(F.col("words"))).alias("at", "run")))
     start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     found = [runs.join(F.broadcast(anchors.where(F.pmod("run", F.lit(parts)) == part)), "run")
-             .select("doc_id", start.alias("start"), "length",
+             .select(*key, start.alias("start"), "length",
                      F.slice("words", start + 1, F.col("length")).alias("words"))
              for part in range(parts)]
     return reduce(DataFrame.union, found).distinct()
@@ -111,9 +112,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     count. Null texts and items under five words match nothing; rows that
     share an id count as one document.
     """
+    return _leaks(documents(docs), benchmark, similarity, ["doc_id"])
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, similarity: float, key: list[str]) -> DataFrame:
+    """What ``contaminated`` gives, for documents that the columns of ``key`` tell apart."""
     spark = docs.sparkSession
     items = write_and_reload(spark, _items(benchmark), "benchmark-items")
-    windows = (_windows(documents(docs), _anchors(items, similarity))
+    windows = (_windows(docs, _anchors(items, similarity), key)
                .withColumn("print", fingerprint(F.col("words"))))
     windows = write_and_reload(spark, windows, "benchmark-windows")
     # Many documents may share a passage, so each distinct fingerprint is looked up once.
@@ -131,15 +137,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
                 .withColumn("similarity", F.col("common") / (F.size("runs") + F.size("item_runs") - F.col("common"))))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "length"))
     return (compared.where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(best.alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"),
+            .groupBy(*key, "item_id").agg(best.alias("best"))
+            .select(*key, "item_id", (-F.col("best.before")).alias("first_word"),
                     F.col("best.length").alias("n_words"), "best.similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = contaminated(docs, benchmark, similarity).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").cast("long").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row goes by its own text, also where rows share an id or have none.
+    """
+    leaks = (_leaks(keyed(documents(docs)), benchmark, similarity, ["doc_id", "text_a", "text_b"])
+             .select(F.col("doc_id").alias("_id"), F.col("text_a").alias("_a"), F.col("text_b").alias("_b")).distinct())
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    same = (F.xxhash64(text) == F.col("_a")) & (F.xxhash64(F.lit(1), text) == F.col("_b")) & \
+        F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    return docs.join(leaks, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
