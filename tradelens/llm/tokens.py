@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tradelens.llm.words import byte_classes, word_bounds, word_hashes
+from tradelens.llm.words import SPACED, byte_classes, word_bounds, word_hashes
 
 VOCABULARY = "word_bpe_49k.json"
-# Distinct words remembered by one Python worker, about 50 bytes each.
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+# Distinct words remembered by one Python worker, about 50 bytes each, and their ids.
 KNOWN_WORDS = 3_000_000
+KNOWN_IDS = 20_000_000
 
 PARTS = byte_classes([0x20, 0x0A])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -21,9 +24,9 @@ LETTER = np.zeros(257, bool)
 LETTER[ord("a"):ord("z") + 1] = True
 
 
-def vocabulary_path(path: str | None = None) -> str:
+def vocabulary_path(path: str | None = None, name: str = VOCABULARY) -> str:
     """The tokenizer file, by default that of the folder named by TOKENIZER_DIR."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class WordEncoder:
@@ -76,22 +79,26 @@ class WordEncoder:
         final = ~PARTS[beside[marks + 1]] | np.isin(marks + 1, offsets)
         marks = marks[final & (marks > 0) & LETTER[beside[marks - 1]]]
         starts, ends, first = word_bounds(lower, offsets, PARTS, marks)
-        hashes, place, word = np.unique(word_hashes(lower, starts, ends),
+        ids, total = self._looked_up(lower, starts, ends)
+        return self._with_special(data, offsets, ids, total[first])
+
+    def _looked_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the offset of each word's ids (one more than words)."""
+        hashes, place, word = np.unique(word_hashes(data, starts, ends),
                                         return_index=True, return_inverse=True)
-        if len(self._hashes) > KNOWN_WORDS:
+        if len(self._hashes) > KNOWN_WORDS or len(self._pool) > KNOWN_IDS:
             self._forget()
         at = np.searchsorted(self._hashes, hashes)
         new = np.append(self._hashes, np.uint64(0))[at] != hashes
         new |= at == len(self._hashes)
         if new.any():
-            raw = lower.tobytes()
+            raw = data.tobytes()
             bounds = zip(starts[place[new]].tolist(), ends[place[new]].tolist(), strict=True)
             self._learn(hashes[new], [raw[start:end].decode() for start, end in bounds])
             at = np.searchsorted(self._hashes, hashes)
         sizes = self._sizes[at][word]
         total = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self._pool[np.repeat(self._starts[at][word] - total[:-1], sizes) + np.arange(total[-1])]
-        return self._with_special(data, offsets, ids, total[first])
+        return self._pool[np.repeat(self._starts[at][word] - total[:-1], sizes) + np.arange(total[-1])], total
 
     def _with_special(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray,
                       marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +111,46 @@ class WordEncoder:
         return np.concatenate(texts), np.concatenate(([0], np.cumsum([len(text) for text in texts])))
 
 
+class ByteEncoder(WordEncoder):
+    """Encodes texts with a byte-level tokenizer that keeps case and white space.
+
+    Such a tokenizer starts a new part at white space that follows anything
+    else. Texts are cut there, so a part is white space and the word after it.
+    """
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._forget()
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [each.ids for each in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in found])
+        at = np.searchsorted(self._hashes, hashes)
+        self._starts = np.insert(self._starts, at, len(self._pool) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last, second, third = (np.concatenate((np.zeros(back, np.uint8), data))[:len(data)] for back in (1, 2, 3))
+        # Characters beyond ASCII that start with these bytes may be white space themselves.
+        doubtful = ((second == 0xC2) | (third == 0xE1) & (second == 0x9A) | (third == 0xE3) & (second == 0x80)
+                    | (third == 0xE2) & ((second == 0x80) | (second == 0x81)))
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-1] = ~SPACED[data] & (last > 0x20) & ~doubtful
+        cut[offsets] = True
+        bounds = np.flatnonzero(cut)
+        ids, total = self._looked_up(data, bounds[:-1], bounds[1:])
+        return self._with_special(data, offsets, ids, total[np.searchsorted(bounds, offsets)])
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(path: str) -> ByteEncoder:
+    """One encoder per Python worker and file; its words stay known between tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
+    return ByteEncoder(path)
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per Python worker and file; its words stay known between tasks."""
