@@ -1,8 +1,10 @@
 """Generic operators: keyed merges, checked broadcasts, row folding and table writes."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import broadcast_if_small
@@ -10,7 +12,7 @@ from tradelens.operators.merge import merge_by_key, merge_events, with_event_ids
 from tradelens.operators.quality import combine_rows, constraint_report
 from tradelens.plans import jobs
 from tradelens.session import scale_conf, shared_dir
-from tradelens.sources.sinks import write_table
+from tradelens.sources.sinks import upsert_table, write_table
 
 
 def _rows(df):
@@ -126,3 +128,36 @@ def test_events_keep_their_stored_id_and_new_ones_follow(spark):
     again = merge_events(merged, new)
     assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
     assert merged.count() == 503
+
+
+def test_merge_of_some_columns_matches_a_dictionary(spark):
+    """Columns that the batch lacks keep their stored values; a key with a NULL matches nothing."""
+    stored = {("a", 1): [1, "x"], ("a", 2): [2, None], ("b", 1): [None, "y"]}
+    batch = {("a", 2): 20, ("b", 1): None, ("c", 1): 30}
+    rows = [(*key, *values) for key, values in stored.items()] + [(None, 1, 9, "z")]
+    table = spark.createDataFrame(rows, "k string, n int, v int, kept string")
+    updates = spark.createDataFrame([(*key, value) for key, value in batch.items()] + [(None, 1, 8)], "k string, n int, v int")
+    want = {key: list(values) for key, values in stored.items()}
+    for key, value in batch.items():
+        want.setdefault(key, [None, None])[0] = value
+    merged = [tuple(row) for row in merge_by_key(table, updates, ["k", "n"]).collect()]
+    assert sorted(merged, key=repr) == sorted([(*key, *values) for key, values in want.items()]
+                                              + [(None, 1, 9, "z"), (None, 1, 8, None)], key=repr)
+
+
+def test_stored_table_takes_some_columns_and_refuses_repeated_keys(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = "month date, k string, v int, kept string"
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    upsert_table(spark, path, spark.createDataFrame([(months[0], "1", 1, "x"), (months[1], "1", 2, "y")], schema),
+                 ["month", "k"], partition_by=["month"])
+    other = {file.name: file.stat().st_mtime_ns for file in (tmp_path / "table" / "month=2024-02-01").iterdir()}
+    some = spark.createDataFrame([(months[0], "1", 10), (months[0], "2", 20)], "month date, k string, v int")
+    assert upsert_table(spark, path, some, ["month", "k"], partition_by=["month"]) == 2
+    stored = sorted((row.month.month, row.k, row.v, row.kept) for row in spark.read.parquet(path).collect())
+    assert stored == [(1, "1", 10, "x"), (1, "2", 20, None), (2, "1", 2, "y")]
+    assert {file.name: file.stat().st_mtime_ns for file in (tmp_path / "table" / "month=2024-02-01").iterdir()} == other
+
+    with pytest.raises(ValueError, match="share a key"):
+        upsert_table(spark, path, some.union(some), ["month", "k"], partition_by=["month"])
+    assert sorted((row.month.month, row.k, row.v, row.kept) for row in spark.read.parquet(path).collect()) == stored

@@ -287,20 +287,28 @@ def test_price_range_and_sparkline_lengths(spark):
 
 
 def test_prices_from_a_wide_table(spark):
+    """Column names may hold dots, commas, quotes and brackets."""
     wide = spark.createDataFrame(
-        [("2024M01", "10.5", " 7 ", "x"), ("2024M02", "", None, "3"), ("2024M13", "1", "1", "1"),
-         ("Note", "2", "2", "2"), (" 2024M03 ", "-1.25", "0", None)],
-        "label string, `Cocoa` string, `Rice, Thai 5%` string, other string")
-    got = {(r.commodity, r.period.isoformat()): (r.price_usd, r.unit)
-           for r in prices.prices_from_wide(wide, "label",
-                                            {"cocoa": "Cocoa", "rice": "Rice, Thai 5%"},
-                                            {"cocoa": "$/kg"}).collect()}
+        [("r1", "2024M01", "10.5", " 7 ", "1"), ("r1", "2024M02", "", None, ".."), ("r1", "2024M13", "1", "1", "1"),
+         ("r1", "Note", "2", "2", "2"), ("r1", " 2024M03 ", "-1.25", "0", None)],
+        "release string, period string, `Rock (U.S.)` string, `Rice, Thai 5%` string, `a``b` string")
+    got = {(r.commodity, r.period.isoformat()): r.price_usd for r in prices.wide_price_history(wide).collect()}
     assert got == {
-        ("cocoa", "2024-01-01"): (Decimal("10.5"), "$/kg"),
-        ("rice", "2024-01-01"): (Decimal("7"), None),
-        ("cocoa", "2024-03-01"): (Decimal("-1.25"), "$/kg"),
-        ("rice", "2024-03-01"): (Decimal("0"), None),
-    }
+        ("Rock (U.S.)", "2024-01-01"): Decimal("10.5"), ("Rice, Thai 5%", "2024-01-01"): Decimal("7"),
+        ("a`b", "2024-01-01"): Decimal("1"), ("Rock (U.S.)", "2024-03-01"): Decimal("-1.25"),
+        ("Rice, Thai 5%", "2024-03-01"): Decimal("0")}
+
+
+def test_wide_prices_keep_stored_units(spark):
+    stored = spark.createDataFrame(
+        [("gold", dt.date(2024, 1, 1), Decimal(5), "$/oz"), ("gold", dt.date(2024, 2, 1), Decimal(6), None),
+         ("Gold", dt.date(2024, 1, 1), Decimal(7), "$/kg")], schemas.COMMODITY_PRICES)
+    sheets = spark.createDataFrame([("r", "2024M01", "50"), ("r", "2024M02", "60"), ("r", "2024M03", "70"), ("r", "2024M04", "")],
+                                   "release string, period string, gold string")
+    once = prices.wide_price_load(stored, sheets)
+    for merged in (once, prices.wide_price_load(once, sheets)):
+        assert sorted((r.commodity, r.period.month, int(r.price_usd), r.unit) for r in merged.collect()) == [
+            ("Gold", 1, 7, "$/kg"), ("gold", 1, 50, "$/oz"), ("gold", 2, 60, None), ("gold", 3, 70, None)]
 
 
 def test_only_the_two_trade_grains_are_stored(spark):

@@ -6,6 +6,8 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
+import pandas as pd
+
 from tradelens.plans import prices
 from tradelens.sources import landed
 
@@ -137,3 +139,14 @@ def test_workbook_to_prices(spark):
     assert latest["cocoa"].prior_period_price == Decimal("4.000000")
     assert latest["cocoa"].pct_change_mom == Decimal("25.00")
     assert latest["gold"].prior_period_price is None
+
+
+def test_damaged_workbooks_stop_no_other(tmp_path):
+    """One byte of a workbook is changed, each time another: it is read or it fails, but never ends the batch."""
+    _xlsx(str(tmp_path / "release" / "book.xlsx"), {(0, 0): "Cocoa"})
+    whole = (tmp_path / "release" / "book.xlsx").read_bytes()
+    books = [("whole", whole)]
+    books += [(f"byte {at}", whole[:at] + bytes([whole[at] ^ 0x55]) + whole[at + 1:]) for at in range(0, len(whole), 7)]
+    books += [("cut", whole[:-30]), ("empty", b""), ("none", None)]
+    found = list(landed.read_cells([pd.DataFrame(books, columns=["file", "content"])], "Monthly Prices"))
+    assert {(cell.file, cell.text) for part in found for cell in part.itertuples()} >= {("whole", "Cocoa")}

@@ -1,18 +1,21 @@
 """Incremental ingests equal their batch counterparts, across restarts and replays."""
 
+import base64
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows, spark_rows
 from tradelens import schemas
-from tradelens.plans import disruptions, ports, prices, trade
+from tradelens.plans import disruptions, jobs, ports, prices, trade
 from tradelens.session import new_output_dir
 from tradelens.sources import sinks
 from tradelens.sources.sinks import upsert_table
 from tradelens.sources.tables import Tables
 from tradelens.streaming import incremental
+from tradelens.streaming.provider_files import follow_files
 
 
 def _land(df, landing, by):
@@ -87,6 +90,71 @@ def test_price_stream_greater_file_wins_even_if_earlier(spark, small_dir):
     assert same_rows(spark_rows(streamed), spark_rows(batch))
 
 
+def test_workbook_cells_may_arrive_in_pieces(spark, small_dir):
+    """The header comes last, after cells that mean nothing without it."""
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="tradelens-stream-")
+    for part in (F.col("row") % 2 == 1, (F.col("row") > 5) & (F.col("row") % 2 == 0), (F.col("row") <= 5) & (F.col("row") % 2 == 0)):
+        _land(t.price_cells.filter(part), f"{root}/landing", ["file"])
+        streamed = incremental.ingest_prices_incrementally(spark, f"{root}/landing", f"{root}/table",
+                                                           f"{root}/ck", t.commodity_prices)
+    assert same_rows(spark_rows(streamed), spark_rows(prices.price_sheet_ingest(t.commodity_prices, t.price_cells)))
+
+
+def test_port_releases_count_whole_or_not_at_all(spark):
+    # Ports and figures made up for the test.
+    port_table = spark.createDataFrame([("TEMA",), ("AXIM",)], "port_code string")
+    stored = spark.createDataFrame([("TEMA", 2020, "vessel_calls", Decimal(1), None)], schemas.PORT_STATS)
+    root = tempfile.mkdtemp(prefix="tradelens-stream-")
+
+    def row(release, line, port, year, value):
+        return release, line, port, year, "vessel_calls", value, None
+
+    def arrive(*rows):
+        _land(spark.createDataFrame(rows, schemas.PORT_STATS_CSV), f"{root}/landing", ["release"])
+        table = incremental.ingest_port_stats_incrementally(spark, f"{root}/landing", port_table, f"{root}/stats",
+                                                            f"{root}/ck", stored)
+        return {(r.port_code, r.year): int(r.value) for r in table.collect()}
+
+    assert arrive(row("r2", 2, "TEMA", "2020", "20"), row("r2", 3, "AXIM", "2021", "21")) == \
+        {("TEMA", 2020): 20, ("AXIM", 2021): 21}
+    # An earlier release does not replace a later one.
+    assert arrive(row("r1", 2, "TEMA", "2020", "10"), row("r2", 2, "TEMA", "2020", "20")) == \
+        {("TEMA", 2020): 20, ("AXIM", 2021): 21}
+    # One invalid row takes all of r2 back, and r1 stands again.
+    assert arrive(row("r2", 4, "TEMA", "99999999999", "1")) == {("TEMA", 2020): 10}
+    # The same key twice refuses r1 too, and the stored value is back.
+    assert arrive(row("r1", 9, " TEMA ", "02020", "10")) == {("TEMA", 2020): 1}
+    refused = spark.read.parquet(f"{root}/stats-refused").filter("line is not null").collect()
+    assert {(r.release, r.line, r.reason) for r in refused} == {
+        ("r2", 4, "bad_year"), ("r1", 2, "repeated_key"), ("r1", 9, "repeated_key")}
+
+
+def test_provider_files_are_followed_across_a_restart(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    files = {row.delivery: row.body.encode() for row in t.landed_files.filter("feed != 'trade'").collect()}
+    files |= {row.file: base64.b64decode(row.content) for row in t.price_workbooks.collect()}
+    files["prices/release=2099-01/damaged.xlsx"] = b"PK no workbook"
+    for drop in (0, 1):
+        for number, (name, content) in enumerate(sorted(files.items())):
+            if number % 2 == drop:
+                path = tmp_path / "landing" / name
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes(content)
+        tables = follow_files(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/checkpoints", t,
+                              trade.month_spine(spark))
+    events = [c for c in schemas.EVENT_COLUMNS if c != "id"]
+    assert same_rows(spark_rows(tables["disruption_events"].select(*events)),
+                     spark_rows(jobs.event_feed_refresh(spark, small_dir).select(*events)))
+    assert tables["disruption_events"].groupBy("id").count().filter("count > 1").isEmpty()
+    assert same_rows(spark_rows(tables["commodity_prices"]), spark_rows(jobs.workbook_price_load(spark, small_dir)))
+    assert same_rows(spark_rows(ports.port_stats_latest(tables["port_stats"])),
+                     spark_rows(jobs.port_bulletin_update(spark, small_dir)))
+    assert same_rows(spark_rows(tables["trade_flows"]), spark_rows(t.trade_flows.select(*trade.TRADE_COLUMNS)))
+    unread = {row.delivery for row in spark.read.parquet(f"{tmp_path}/tables/unreadable_files").collect()}
+    assert "prices/release=2099-01/damaged.xlsx" in unread and len(unread) > 4
+
+
 def test_streaming_throughput_counts_late_rows(spark, small_dir):
     events = Tables(spark, small_dir).port_events
     root = tempfile.mkdtemp(prefix="tradelens-stream-")

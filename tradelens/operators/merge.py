@@ -16,10 +16,37 @@ def any_null(keys: list[str]) -> Column:
     return reduce(or_, [F.col(k).isNull() for k in keys])
 
 
+def refuse_repeated_keys(batch: DataFrame, keys: list[str]) -> None:
+    """Raises if two rows of a batch have the same key, as either could win.
+
+    Keys with a NULL match nothing, so they may repeat. Rows are counted per
+    key before they are shuffled.
+    """
+    repeated = batch.filter(~any_null(keys)).groupBy(*keys).count().filter("count > 1").limit(5).collect()
+    if repeated:
+        raise ValueError(f"several rows of the batch share a key {keys}, such as "
+                         + ", ".join(str(tuple(row[key] for key in keys)) for row in repeated))
+
+
+def with_kept_columns(updates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Batch rows with the stored values of the columns that the batch lacks.
+
+    A row whose key is not stored has NULL there. Only the keys and the
+    lacking columns of the stored table are read.
+    """
+    lacking = [c for c in stored.columns if c not in updates.columns]
+    if not lacking:
+        return updates
+    return updates.join(stored.filter(~any_null(keys)).select(*keys, *lacking), keys, "left")
+
+
 def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
                  prune_by: list[str] | None = None) -> DataFrame:
     """Batch rows replace stored rows with an equal key; other stored rows stay.
 
+    A batch may have the keys and some columns only: the others keep their
+    stored values, and are NULL in new rows.
+
     A NULL in any key column never matches, so such stored rows are kept
     without taking part in the join: all NULL keys would otherwise hash to
     one shuffle partition and make it the hot task of the merge. ``updates``
@@ -34,6 +61,7 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
     ``updates`` should be cheap to read twice (staged); when they are too many
     to broadcast, the merge does not prune.
     """
+    updates = with_kept_columns(updates, stored, keys)
     batch_keys = updates.select(*keys).filter(~any_null(keys))
     keyed = stored.filter(~any_null(keys))
     untouched = None

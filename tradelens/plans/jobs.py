@@ -521,6 +521,13 @@ def wide_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.wide_price_history(spark.read.parquet(table_path(base_dir, "price_sheets")))
 
 
+def wide_price_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored prices after merging those of landed wide sheets; stored units stay."""
+    sheets = spark.read.parquet(table_path(base_dir, "price_sheets"))
+    merged = prices.wide_price_load(_t(spark, base_dir).commodity_prices, sheets)
+    return write_and_reload(spark, merged, "commodity_prices", None, out_dir)
+
+
 def trade_revisions(spark: SparkSession, base_dir: str, end: str = rules.DEFAULT_END_MONTH,
                     months: int = rules.DEFAULT_MONTHS) -> DataFrame:
     t = _t(spark, base_dir)

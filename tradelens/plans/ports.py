@@ -33,12 +33,28 @@ def checked_rows(csv_rows: DataFrame, ports: DataFrame,
     checked = csv_rows.join(known, port == F.col("_port"), "left")
     reason = (F.when(F.col("_port").isNull(), F.lit("bad_port"))
               .when(~F.coalesce(strip("metric").isin(*metrics), F.lit(False)), F.lit("bad_metric"))
-              .when(~F.coalesce(strip("year").rlike(r"^[0-9]+$"), F.lit(False)), F.lit("bad_year"))
+              .when(~F.coalesce(strip("year").rlike(r"^[0-9]+$") & strip("year").try_cast("int").isNotNull(),
+                                F.lit(False)), F.lit("bad_year"))
               .when(strip("value").try_cast(MONEY).isNull(), F.lit("bad_value")))
     return checked.select("release", "line", reason.alias("reason"), "port_code", "year",
                           "metric", "value", "unit")
 
 
+def with_repeated_keys(checked: DataFrame) -> DataFrame:
+    """Marks valid rows that give the same port, year and metric as another row of their release.
+
+    A release has one row for each key, so a key's rows are few; releases
+    that repeat one key many times are summed up before they are shuffled.
+    """
+    key = [strip("port_code").alias("_port"), strip("year").try_cast("int").alias("_year"),
+           strip("metric").alias("_metric")]
+    keyed = checked.select("*", *key)
+    repeated = (keyed.filter(F.col("reason").isNull()).groupBy("release", "_port", "_year", "_metric").count()
+                .filter("count > 1").drop("count").withColumn("_again", F.lit("repeated_key")))
+    return (keyed.join(repeated, ["release", "_port", "_year", "_metric"], "left")
+            .withColumn("reason", F.coalesce("reason", "_again")).select(*checked.columns))
+
+
 def with_release_verdict(rows: DataFrame) -> DataFrame:
     """Adds whether a row's whole release passes.
 

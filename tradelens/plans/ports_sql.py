@@ -10,7 +10,8 @@ SELECT c.*, CASE
     WHEN {strip('c.port_code')} NOT IN (SELECT port_code FROM ports)
          OR c.port_code IS NULL THEN 'bad_port'
     WHEN {strip('c.metric')} NOT IN ({_METRICS}) OR c.metric IS NULL THEN 'bad_metric'
-    WHEN NOT coalesce(regexp_matches({strip('c.year')}, '^[0-9]+$'), false) THEN 'bad_year'
+    WHEN NOT coalesce(regexp_matches({strip('c.year')}, '^[0-9]+$'), false)
+         OR TRY_CAST({strip('c.year')} AS INTEGER) IS NULL THEN 'bad_year'
     WHEN TRY_CAST({strip('c.value')} AS DECIMAL(22,6)) IS NULL THEN 'bad_value'
   END AS reason
 FROM port_stats_csv c

@@ -124,36 +124,6 @@ def extracted_prices(cells: DataFrame, outline: DataFrame | None = None) -> Data
             .select("file", "commodity", "period", "price_usd", "unit"))
 
 
-def prices_from_wide(wide: DataFrame, period_col: str, series: dict[str, str],
-                     units: dict[str, str] | None = None) -> DataFrame:
-    """Long monthly prices from a table that is already wide: a period label
-    column and one column per series (a sheet exported as a table or CSV).
-
-    ``series`` maps each commodity to its column; ``units`` optionally gives
-    each commodity's unit. Rows whose label is not a ``YYYYMmm`` period, and
-    blank or non-numeric values, give no row, as in ``extracted_prices``.
-    The table is unpivoted row by row, so it needs no shuffle.
-    """
-    names = list(series)
-    as_text = wide.select(F.col(period_col).cast("string").alias("_label"),
-                          *[F.col(f"`{series[k]}`").cast("string").alias(f"_v{i}")
-                            for i, k in enumerate(names)])
-    long = as_text.unpivot(["_label"], [f"_v{i}" for i in range(len(names))],
-                           "_series", "_text")
-    pairs = [(f"_v{i}", k) for i, k in enumerate(names)]
-    commodity = F.create_map(*[F.lit(x) for pair in pairs for x in pair])[F.col("_series")]
-    unit_of = F.create_map(*[F.lit(x) for k in names
-                             for x in (k, (units or {}).get(k))])
-    valid, period = _period_label(F.col("_label"))
-    price = strip(F.col("_text")).try_cast(MONEY)
-    return (long.filter(valid)
-            .select(commodity.alias("commodity"), period.alias("period"),
-                    price.alias("price_usd"))
-            .filter(F.col("price_usd").isNotNull())
-            .select("commodity", "period", "price_usd",
-                    unit_of[F.col("commodity")].cast("string").alias("unit")))
-
-
 def price_ingest_report(cells: DataFrame,
                         catalog: Sequence[str] = tuple(rules.COMMODITY_KEYS),
                         extracted: DataFrame | None = None,
@@ -281,6 +251,15 @@ def commodity_drilldown(prices: DataFrame, trade_pivot: DataFrame, commodity: st
             .orderBy("period"))
 
 
+def wide_price_load(stored: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The stored price table after the prices of wide releases, which name no units.
+
+    A stored price is replaced and its unit stays; new rows have no unit.
+    """
+    priced = wide_price_history(sheets).select(*PRICE_KEY, "price_usd")
+    return merge_by_key(stored.select(*PRICE_COLUMNS), priced, PRICE_KEY)
+
+
 def price_profile(price_rows: DataFrame) -> DataFrame:
     """Rows, first and last month per commodity."""
     return (price_rows.groupBy("commodity")
@@ -297,9 +276,13 @@ def wide_price_history(sheets: DataFrame) -> DataFrame:
     """
     series = [c for c in sheets.columns if c not in ("release", "period")]
     valid, period = _period_label(F.col("period"))
-    long = (sheets.filter(valid).select("release", period.alias("period"),
-                                        *[F.col(f"`{c}`").cast("string").alias(c) for c in series])
-            .unpivot(["release", "period"], series, "commodity", "_text"))
+    # Names may hold any character, so the columns are numbered while they are unpivoted.
+    numbers = [f"_{n}" for n in range(len(series))]
+    texts = [F.col("`" + c.replace("`", "``") + "`").cast("string").alias(n) for c, n in zip(series, numbers, strict=True)]
+    names = F.array(*map(F.lit, series))
+    long = (sheets.filter(valid).select("release", period.alias("period"), *texts)
+            .unpivot(["release", "period"], numbers, "_number", "_text")
+            .withColumn("commodity", F.get(names, F.substring("_number", 2, 9).cast("int"))))
     priced = (long.select("commodity", "period", strip("_text").try_cast(MONEY).alias("price_usd"), "release")
               .filter(F.col("price_usd").isNotNull()))
     return (keep_last(priced, ["commodity", "period"], "release")

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -25,6 +27,8 @@ from tradelens.schemas import (
     AREAS_RESPONSE, NEWS_RESPONSE, PORT_STATS_CSV, PRICE_CELLS, TRADE_RESPONSE, WEATHER_RESPONSE,
 )
 
+log = logging.getLogger(__name__)
+
 
 def landed_bodies(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below a folder, empty ones included: ``(delivery, body)``."""
@@ -197,21 +201,24 @@ def workbook_cells(content: bytes, sheet: str) -> list[tuple[int, int, str]]:
         return cells
 
 
+def read_cells(batches: Iterable[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
+    """The cells of one sheet of each workbook (file, content); unreadable ones are logged and left out."""
+    for pdf in batches:
+        for file, content in zip(pdf["file"], pdf["content"]):
+            try:
+                cells = workbook_cells(bytes(content or b""), sheet)
+            except Exception as error:  # a damaged file can fail anywhere in the readers
+                log.warning("workbook %s cannot be read: %r", file, error)
+                continue
+            yield pd.DataFrame([(file, *cell) for cell in cells], columns=PRICE_CELLS.names)
+
+
 def price_cells(workbooks: DataFrame, sheet: str = "Monthly Prices") -> DataFrame:
     """The cells of one sheet of each workbook ``(file, content)`` as ``(file, row, col, text)``.
 
     A workbook that cannot be read or lacks the sheet gives no cells.
     """
-    def parse(batches):
-        for pdf in batches:
-            for file, content in zip(pdf["file"], pdf["content"]):
-                try:
-                    cells = workbook_cells(bytes(content or b""), sheet)
-                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError):
-                    continue
-                yield pd.DataFrame([(file, *cell) for cell in cells], columns=PRICE_CELLS.names)
-
-    return workbooks.select("file", "content").mapInPandas(parse, PRICE_CELLS)
+    return workbooks.select("file", "content").mapInPandas(lambda batches: read_cells(batches, sheet), PRICE_CELLS)
 
 
 def read_workbook_cells(spark: SparkSession, path: str, sheet: str = "Monthly Prices"

@@ -6,9 +6,10 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradelens.operators.joins import broadcast_if_small
-from tradelens.operators.merge import merge_by_key
+from tradelens.operators.merge import merge_by_key, refuse_repeated_keys, with_kept_columns
 from tradelens.operators.series import keep_last
 from tradelens.session import new_output_dir, shared_dir
 
@@ -89,6 +90,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def read_table(spark: SparkSession, path: str, known: StructType) -> DataFrame:
+    """A stored table, with the types of ``known`` for the columns named there.
+
+    The type of a partition column is otherwise guessed from its folders.
+    """
+    found = spark.read.parquet(path).schema
+    types = {field.name: field for field in known}
+    schema = StructType([types.get(field.name, field) for field in found])
+    order = [name for name in known.names if name in found.names]
+    return (spark.read.schema(schema).parquet(path)
+            .select(*order, *[name for name in found.names if name not in types]))
+
+
 def _pending(spark: SparkSession, path: str) -> list[str]:
     """Complete replacements of the table at ``path`` that were never published in full."""
     jvm = spark.sparkContext._jvm
@@ -158,6 +172,8 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     because a table cannot be overwritten while it is being read and because
     a failed write must not lose them; a replacement that an earlier run left
     there is published before anything else. Empty input does nothing.
+    Columns that ``updates`` lacks keep their stored values. A batch in which
+    a key repeats is refused before anything is written.
     """
     if partition_by and not (key_fixes_partition or set(partition_by) <= set(keys)):
         raise ValueError(f"partition columns {partition_by} are not fixed by the key {keys}")
@@ -172,25 +188,27 @@ def _upsert_staged(spark: SparkSession, stage, path: str, updates: DataFrame, ke
     submitted = batch.count()
     if submitted == 0:
         return 0
+    refuse_repeated_keys(batch, keys)
     if not path_exists(spark, path):
         replace_table(spark, batch, path, partition_by)
         return submitted
-    stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+    stored = read_table(spark, path, batch.schema)
     if partition_by:
         # The touched partition values are few (months, days or sources); the
         # batch is already staged, so checking their number is a cheap read.
         touched = broadcast_if_small(batch.select(*partition_by).distinct())
         stored = stored.join(touched, partition_by, "left_semi")
+    batch = with_kept_columns(batch, stored, keys).select(*stored.columns)
     if version:
         touched_keys = batch.select(*keys)
         candidates = stored.join(touched_keys, keys, "left_semi").unionByName(batch)
         winners = keep_last(candidates, keys, version)
-        merged = merge_by_key(stored, winners.select(*batch.columns), keys)
+        merged = merge_by_key(stored, winners.select(*stored.columns), keys)
     else:
         merged = merge_by_key(stored, batch, keys)
     replace_table(spark, merged, path, partition_by)
     return submitted
 
 
-__all__ = ["path_exists", "recover_table", "remove_dir", "replace_table", "shared_dir", "staging", "upsert_table",
+__all__ = ["path_exists", "read_table", "recover_table", "remove_dir", "replace_table", "shared_dir", "staging", "upsert_table",
            "write_and_reload", "write_table"]

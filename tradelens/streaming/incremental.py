@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from tradelens.plans import disruptions, ports, prices, trade
 from tradelens.schemas import (
-    EVENT_COLUMNS, NEWS_ARTICLES, PORT_EVENTS, PRICE_CELLS, PRICE_KEY, TRADE_KEY, TRADE_RECORDS,
-    WEATHER_OBS_KEY, WEATHER_READINGS,
+    EVENT_COLUMNS, NEWS_ARTICLES, PORT_EVENTS, PORT_STATS_CSV, PORT_STATS_KEY, PRICE_CELLS, PRICE_KEY, TRADE_KEY,
+    TRADE_RECORDS, WEATHER_OBS_KEY, WEATHER_READINGS,
 )
 from tradelens.operators.merge import with_event_ids
 from tradelens.operators.series import keep_last
-from tradelens.sources.sinks import path_exists, recover_table, replace_table, upsert_table
+from tradelens.sources.sinks import path_exists, recover_table, replace_table, staging, upsert_table
+from tradelens.streaming.releases import add_arrivals, keep_baseline, publish
 
 VERSION = ["_version_delivery", "_version_pos"]
 
@@ -49,7 +50,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema: StructType,
     return reader.load(landing_dir)
 
 
-def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
+def run_to_end(stream: DataFrame, handle, checkpoint_dir: str) -> None:
     """Processes everything landed so far, then stops (resumable via the checkpoint)."""
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint_dir)
@@ -59,7 +60,7 @@ def _run(stream: DataFrame, handle, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def _seed(spark: SparkSession, target: str, stored: DataFrame | None,
+def seed(spark: SparkSession, target: str, stored: DataFrame | None,
           partition_by: list[str] | None = None) -> None:
     """Creates the target from the stored table once; stored rows have the lowest version."""
     recover_table(spark, target, partition_by)
@@ -69,6 +70,11 @@ def _seed(spark: SparkSession, target: str, stored: DataFrame | None,
                   target, partition_by)
 
 
+def seed_events(spark: SparkSession, target: str, stored: DataFrame | None,
+                buckets: int = DEFAULT_EVENT_BUCKETS) -> None:
+    seed(spark, target, None if stored is None else with_key_bucket(stored, buckets), EVENT_PARTITIONS)
+
+
 def read_versioned(spark: SparkSession, target: str) -> DataFrame:
     """The target table without its version columns."""
     df = spark.read.parquet(target)
@@ -88,6 +94,58 @@ def _identified(spark: SparkSession, target: str, events: DataFrame) -> DataFram
     return with_event_ids(events, stored.select("id", "event_key"))
 
 
+def merge_trade(spark: SparkSession, target: str, records: DataFrame, areas: DataFrame, months: DataFrame) -> None:
+    """Merges the trade rows of new records into the months they belong to."""
+    rows = _versioned(trade.scoped_normalized(records, areas, months), "pos")
+    deduped = keep_last(rows, TRADE_KEY, VERSION)
+    upsert_table(spark, target, deduped.select(*trade.TRADE_COLUMNS, *VERSION), TRADE_KEY, VERSION, ["period"])
+
+
+def merge_news(spark: SparkSession, target: str, articles: DataFrame, buckets: int = DEFAULT_EVENT_BUCKETS) -> None:
+    """Merges the events of new English articles into the event table."""
+    events = disruptions.news_disruption_rows(articles.filter(disruptions.is_english()))
+    _merge_event_rows(spark, target, _versioned(events, "pos", lowest_pos_wins=True), buckets)
+
+
+def merge_weather(spark: SparkSession, obs_target: str, events_target: str, readings: DataFrame,
+                  buckets: int = DEFAULT_EVENT_BUCKETS) -> None:
+    """Merges new readings into the observation table, and their alerts into the event table."""
+    obs = keep_last(_versioned(disruptions.weather_observations(readings), None), WEATHER_OBS_KEY, VERSION)
+    upsert_table(spark, obs_target, with_day(obs.select(*disruptions.OBS_COLUMNS, *VERSION)),
+                 WEATHER_OBS_KEY, VERSION, ["day"], key_fixes_partition=True)
+    _merge_event_rows(spark, events_target, _versioned(disruptions.weather_disruption_rows(readings), None), buckets)
+
+
+def _merge_event_rows(spark: SparkSession, target: str, rows: DataFrame, buckets: int) -> None:
+    events = _identified(spark, target, keep_last(rows, ["event_key"], VERSION))
+    upsert_table(spark, target, with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
+                 ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
+
+
+def merge_prices(spark: SparkSession, target: str, cells: DataFrame) -> None:
+    """Merges the prices of workbooks, which may still lack cells, into the price table."""
+    cells = add_arrivals(spark, target, cells, "file", ["row", "col"])
+    publish(spark, target, prices.extracted_prices(cells), "file", cells, PRICE_KEY)
+
+
+def merge_port_releases(spark: SparkSession, target: str, rows: DataFrame, port_table: DataFrame) -> None:
+    """Merges statistics releases, each whole or not at all, into the statistics.
+
+    The rows for which releases are refused so far are in the table beside
+    it whose name ends in ``-refused``.
+    """
+    rows = add_arrivals(spark, target, rows, "release", ["line"])
+    with staging(spark) as stage:
+        checked = stage(ports.with_repeated_keys(ports.checked_rows(rows, port_table)), "checked")
+        refused = f"{target}-refused"
+        recover_table(spark, refused, ["release"])
+        # A release that is no longer refused, or not yet, has one row without a line.
+        replace_table(spark, checked.select("release").distinct().join(ports.invalid_rows(checked), "release", "left"),
+                      refused, ["release"])
+        accepted = ports.typed_release_rows(ports.with_release_verdict(checked)).filter("release_ok")
+        publish(spark, target, accepted.select("release", *ports.STATS_COLUMNS), "release", checked, PORT_STATS_KEY)
+
+
 def ingest_trade_incrementally(spark: SparkSession, landing_dir: str, areas: DataFrame,
                                months: DataFrame, target: str, checkpoint_dir: str,
                                stored: DataFrame | None = None,
@@ -97,16 +155,9 @@ def ingest_trade_incrementally(spark: SparkSession, landing_dir: str, areas: Dat
     Each micro-batch is normalized and deduplicated (latest delivery, then
     highest position) before it is merged into the month-partitioned target.
     """
-    _seed(spark, target, stored, ["period"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _versioned(trade.scoped_normalized(batch, areas, months), "pos")
-        deduped = keep_last(rows, TRADE_KEY, VERSION)
-        upsert_table(spark, target, deduped.select(*trade.TRADE_COLUMNS, *VERSION), TRADE_KEY,
-                     VERSION, ["period"])
-
-    _run(landed_stream(spark, landing_dir, TRADE_RECORDS, "parquet", max_files_per_trigger),
-         handle, checkpoint_dir)
+    seed(spark, target, stored, ["period"])
+    run_to_end(landed_stream(spark, landing_dir, TRADE_RECORDS, "parquet", max_files_per_trigger),
+               lambda batch, _: merge_trade(spark, target, batch, areas, months), checkpoint_dir)
     return read_versioned(spark, target).select(*trade.TRADE_COLUMNS)
 
 
@@ -115,19 +166,9 @@ def ingest_news_incrementally(spark: SparkSession, landing_dir: str, target: str
                               max_files_per_trigger: int | None = None,
                               buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
     """Applies the news ingest to newly landed article files, upserting by event key."""
-    _seed(spark, target, None if stored is None else with_key_bucket(stored, buckets),
-          EVENT_PARTITIONS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = disruptions.news_disruption_rows(batch.filter(disruptions.is_english()))
-        rows = _versioned(events, "pos", lowest_pos_wins=True)
-        deduped = _identified(spark, target, keep_last(rows, ["event_key"], VERSION))
-        upsert_table(spark, target,
-                     with_key_bucket(deduped.select(*EVENT_COLUMNS, *VERSION), buckets),
-                     ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
-
-    _run(landed_stream(spark, landing_dir, NEWS_ARTICLES, "parquet", max_files_per_trigger),
-         handle, checkpoint_dir)
+    seed_events(spark, target, stored, buckets)
+    run_to_end(landed_stream(spark, landing_dir, NEWS_ARTICLES, "parquet", max_files_per_trigger),
+               lambda batch, _: merge_news(spark, target, batch, buckets), checkpoint_dir)
     return read_versioned(spark, target).select(*EVENT_COLUMNS)
 
 
@@ -142,46 +183,39 @@ def ingest_weather_incrementally(spark: SparkSession, landing_dir: str, obs_targ
     by event key; both keep the reading of the greatest delivery. Returns the
     observation table.
     """
-    _seed(spark, events_target,
-          None if stored_events is None else with_key_bucket(stored_events, buckets),
-          EVENT_PARTITIONS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = _versioned(disruptions.weather_observations(batch), None)
-        obs = keep_last(obs, WEATHER_OBS_KEY, VERSION)
-        upsert_table(spark, obs_target,
-                     with_day(obs.select(*disruptions.OBS_COLUMNS, *VERSION)),
-                     WEATHER_OBS_KEY, VERSION, ["day"], key_fixes_partition=True)
-        events = _versioned(disruptions.weather_disruption_rows(batch), None)
-        events = _identified(spark, events_target, keep_last(events, ["event_key"], VERSION))
-        upsert_table(spark, events_target,
-                     with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
-                     ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
-
-    _run(landed_stream(spark, landing_dir, WEATHER_READINGS, "parquet", max_files_per_trigger),
-         handle, checkpoint_dir)
+    seed_events(spark, events_target, stored_events, buckets)
+    run_to_end(landed_stream(spark, landing_dir, WEATHER_READINGS, "parquet", max_files_per_trigger),
+               lambda batch, _: merge_weather(spark, obs_target, events_target, batch, buckets), checkpoint_dir)
     return read_versioned(spark, obs_target).select(*disruptions.OBS_COLUMNS)
 
 
 def ingest_prices_incrementally(spark: SparkSession, landing_dir: str, target: str,
-                                checkpoint_dir: str, stored: DataFrame | None = None,
+                                checkpoint_dir: str, stored: DataFrame,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Applies the price sheet ingest to newly landed workbook cell files.
+    """Applies the price sheet ingest to newly landed workbook cells.
 
-    A workbook's file name is its version: a greater name overwrites a key
-    even when it arrived earlier.
+    The cells of a workbook may arrive in several batches. A workbook's file
+    name is its version: a greater name wins even if it arrived earlier.
     """
-    _seed(spark, target, stored)
+    keep_baseline(spark, target, stored.select(*prices.PRICE_COLUMNS))
+    run_to_end(landed_stream(spark, landing_dir, PRICE_CELLS, "parquet", max_files_per_trigger),
+               lambda batch, _: merge_prices(spark, target, batch), checkpoint_dir)
+    return spark.read.parquet(target)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (prices.extracted_prices(batch).withColumnRenamed("file", "delivery"))
-        rows = keep_last(_versioned(rows, None), PRICE_KEY, VERSION)
-        upsert_table(spark, target, rows.select(*prices.PRICE_COLUMNS, *VERSION), PRICE_KEY,
-                     VERSION)
-
-    _run(landed_stream(spark, landing_dir, PRICE_CELLS, "parquet", max_files_per_trigger),
-         handle, checkpoint_dir)
-    return read_versioned(spark, target).select(*prices.PRICE_COLUMNS)
+
+def ingest_port_stats_incrementally(spark: SparkSession, landing_dir: str, port_table: DataFrame, target: str,
+                                    checkpoint_dir: str, stored: DataFrame,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Applies statistics releases as their rows land, each release whole or not at all.
+
+    A row that is invalid, or gives a key of its release again, refuses the
+    release even if it arrives last; values that the release had replaced are
+    then back.
+    """
+    keep_baseline(spark, target, stored.select(*ports.STATS_COLUMNS))
+    run_to_end(landed_stream(spark, landing_dir, PORT_STATS_CSV, "parquet", max_files_per_trigger),
+               lambda batch, _: merge_port_releases(spark, target, batch, port_table), checkpoint_dir)
+    return spark.read.parquet(target)
 
 
 def stream_port_throughput(spark: SparkSession, landing_dir: str, target: str,
