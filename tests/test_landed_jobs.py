@@ -7,10 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import same_rows, spark_rows
 from tradelens.plans import jobs, ports, prices, trade
 from tradelens.schemas import TRADE_FLOWS
 from tradelens.sources import landed
 from tradelens.sources.sinks import write_table
+from tradelens.sources.tables import Tables
 
 
 def _json_object(text):
@@ -91,6 +93,28 @@ def test_refreshing_events_again_changes_nothing(spark, small_dir, tmp_path):
     assert again.exceptAll(events).count() == events.exceptAll(again).count() == 0
 
 
+def _files(path) -> dict:
+    return {str(file.relative_to(path)): file.stat().st_mtime_ns for file in path.rglob("*.parquet")}
+
+
+def test_ingests_write_only_the_months_and_events_they_touch(spark, small_dir, tmp_path):
+    """The tables of a first run take the landed rows of one month, and then none, in place."""
+    stored = Tables(spark, small_dir)
+    trade_dir, event_dir = tmp_path / "trade", tmp_path / "events"
+    want = spark_rows(jobs.trade_ingest(spark, small_dir, str(trade_dir)))
+    before = _files(trade_dir)
+    jobs.merge_trade_records(spark, stored, stored.trade_records.filter("period = '202306'"), str(trade_dir))
+    changed = {name.split("/")[0] for name, _ in before.items() ^ _files(trade_dir).items()}
+    assert changed == {"period=2023-06-01"}
+    assert same_rows(spark_rows(jobs.trade_ingest(spark, small_dir, str(trade_dir))), want)
+
+    events = spark_rows(jobs.news_alert_ingest(spark, small_dir, str(event_dir)))
+    before = _files(event_dir)
+    assert same_rows(spark_rows(jobs.news_alert_ingest(spark, small_dir, str(event_dir))), events)
+    changed = {name.split("/")[0] for name, _ in before.items() ^ _files(event_dir).items()}
+    assert changed == {"source=gdelt"}
+
+
 def test_dashboard_uses_the_merged_tables(spark, small_dir, tmp_path):
     kpis = {r.metric: r for r in jobs.dashboard_refresh(spark, small_dir, out_dir=str(tmp_path)).collect()}
     latest = (spark.read.parquet(f"{tmp_path}/commodity_prices.parquet").filter(F.col("commodity") == "cocoa")

@@ -76,6 +76,19 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
     return kept.unionByName(unkeyed).unionByName(updates.select(*stored.columns))
 
 
+# Stored events are partitioned by source and a hash bucket of the event key.
+# Both are fixed by the key, so an event never changes partition (its time
+# may change), and a merge rewrites only the buckets its keys fall in.
+EVENT_PARTITIONS = ["source", "key_bucket"]
+DEFAULT_EVENT_BUCKETS = 64
+
+
+def with_key_bucket(events: DataFrame, buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
+    """Adds ``key_bucket``, a stable hash bucket of ``event_key``."""
+    return events.withColumn("key_bucket",
+                             F.pmod(F.xxhash64("event_key"), F.lit(buckets)).cast("int"))
+
+
 # Groups in which new events are numbered; their sizes are added up in one task.
 ID_BUCKETS = 4096
 

@@ -4,7 +4,9 @@ Every job has the signature ``job(spark, base_dir, **params)``, where
 ``base_dir`` holds one ``<table>.parquet`` per table. Jobs that write a table
 (the ingests and merges) put it in a fresh folder below the shared folder
 named by ``spark.checkpoint.dir``, unless ``out_dir`` is given, and return the
-written table. They stage the batch of new rows there first, so the merge
+written table. Trade rows and events are merged into the table that ``out_dir``
+holds, if it does: then only the partitions that new rows fall in are written.
+They stage the batch of new rows there first, so the merge
 reads it twice (its keys and its rows) without deriving it twice from the
 landed feed.
 """
@@ -17,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions import rules
-from tradelens.operators.merge import merge_by_key, merge_events
+from tradelens.operators.merge import (
+    EVENT_PARTITIONS, merge_by_key, merge_events, with_event_ids, with_key_bucket,
+)
 from tradelens.operators.quality import assert_clean, constraint_report
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
 from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
 from tradelens.session import new_output_dir
 from tradelens.sources import landed
-from tradelens.sources.sinks import staging, write_and_reload
+from tradelens.sources.sinks import (
+    path_exists, read_table, staging, upsert_table, write_and_reload, write_table,
+)
 from tradelens.sources.tables import Tables, table_path
 
 
@@ -98,8 +104,11 @@ def merge_trade_records(spark: SparkSession, t: Tables, records: DataFrame, out_
         read = records.count()
         log.info("trade ingest: %d records read, %d dropped, %d deduplicated, %d kept",
                  read, read - valid, valid - kept, kept)
-        merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS),
-                              batch.select(*trade.TRADE_COLUMNS), TRADE_KEY, prune_by=["period"])
+        batch = batch.select(*trade.TRADE_COLUMNS)
+        if out_dir and path_exists(spark, out_dir):
+            upsert_table(spark, out_dir, batch, TRADE_KEY, partition_by=["period"])
+            return read_table(spark, out_dir, batch.schema)
+        merged = merge_by_key(t.trade_flows.select(*trade.TRADE_COLUMNS), batch, TRADE_KEY, prune_by=["period"])
         return write_and_reload(spark, merged, "trade_flows", ["period"], out_dir)
 
 
@@ -353,21 +362,28 @@ def _news_batch(stage, articles: DataFrame) -> DataFrame:
     return stage(disruptions.news_events(articles), "news_events")
 
 
-def _checked_event_table(spark: SparkSession, stage, merged: DataFrame, out_dir: str | None
-                         ) -> DataFrame:
+def _checked_event_table(spark: SparkSession, stage, merged: DataFrame) -> DataFrame:
     """Stages merged events, checks key uniqueness and severity, then writes them."""
     staged = stage(merged, "disruption_events")
     assert_clean(disruptions.disruption_constraint_check(staged)
                  .unionByName(constraint_report(staged, [], ["id"], "unique_id")))
-    return write_and_reload(spark, staged, "disruption_events", ["source"], out_dir)
+    return write_and_reload(spark, staged, "disruption_events", ["source"])
 
 
 def _with_checked_batch(spark: SparkSession, t: Tables, batch: DataFrame, out_dir: str | None
                         ) -> DataFrame:
     """Checks a staged batch of events and merges it; stored rows are taken as they are."""
     assert_clean(disruptions.disruption_constraint_check(batch))
-    merged = merge_events(_stored_events(t), batch)
-    return write_and_reload(spark, merged, "disruption_events", ["source"], out_dir)
+    if not out_dir:
+        merged = merge_events(_stored_events(t), batch)
+        return write_and_reload(spark, merged, "disruption_events", ["source"])
+    if path_exists(spark, out_dir):
+        stored = spark.read.parquet(out_dir).select("id", "event_key")
+        events = with_key_bucket(with_event_ids(batch, stored).select(*EVENT_COLUMNS))
+        upsert_table(spark, out_dir, events, ["event_key"], partition_by=EVENT_PARTITIONS, key_fixes_partition=True)
+    else:
+        write_table(with_key_bucket(merge_events(_stored_events(t), batch)), out_dir, EVENT_PARTITIONS)
+    return read_table(spark, out_dir, t.disruption_events.schema).select(*EVENT_COLUMNS)
 
 
 def weather_alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -400,8 +416,9 @@ def merge_feeds(spark: SparkSession, t: Tables, readings: DataFrame, articles: D
     with staging(spark) as stage:
         # Keys start with their source, so the two batches never share one.
         batch = _weather_batch(stage, readings).unionByName(_news_batch(stage, articles))
-        merged = merge_events(_stored_events(t), batch)
-        return _checked_event_table(spark, stage, merged, out_dir)
+        if out_dir:
+            return _with_checked_batch(spark, t, stage(batch, "events"), out_dir)
+        return _checked_event_table(spark, stage, merge_events(_stored_events(t), batch))
 
 
 def headline_classification(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,25 +12,13 @@ from tradelens.schemas import (
     EVENT_COLUMNS, NEWS_ARTICLES, PORT_EVENTS, PORT_STATS_CSV, PORT_STATS_KEY, PRICE_CELLS, PRICE_KEY, TRADE_KEY,
     TRADE_RECORDS, WEATHER_OBS_KEY, WEATHER_READINGS,
 )
-from tradelens.operators.merge import with_event_ids
+from tradelens.operators.merge import DEFAULT_EVENT_BUCKETS, EVENT_PARTITIONS, with_event_ids, with_key_bucket
 from tradelens.operators.series import keep_last
 from tradelens.sources.sinks import path_exists, recover_table, replace_table, staging, upsert_table
 from tradelens.streaming.releases import add_arrivals, keep_baseline, publish
 
 VERSION = ["_version_delivery", "_version_pos"]
 
-# Event targets are partitioned by source and a hash bucket of the event key.
-# Both are fixed by the key, so an event never changes partition (its time
-# may change), and a micro-batch rewrites only the buckets its keys fall in.
-EVENT_PARTITIONS = ["source", "key_bucket"]
-DEFAULT_EVENT_BUCKETS = 64
-
-
-def with_key_bucket(events: DataFrame, buckets: int = DEFAULT_EVENT_BUCKETS) -> DataFrame:
-    """Adds ``key_bucket``, a stable hash bucket of ``event_key``."""
-    return events.withColumn("key_bucket",
-                             F.pmod(F.xxhash64("event_key"), F.lit(buckets)).cast("int"))
-
 
 def with_day(df: DataFrame) -> DataFrame:
     """Adds ``day``, the UTC date of ``ts``: the partition of observation tables."""
