@@ -11,7 +11,7 @@ def listed(text: str | None) -> list[str]:
 
 
 def runs(words: list[str]) -> Counter:
-    return Counter(tuple(words[at:at + 5]) for at in range(len(words) - 4))
+    return Counter(tuple(words[at:at + 5]) for at in range(max(min(len(words), 1), len(words) - 4)))
 
 
 def plain_leaks(docs, items) -> dict[tuple, float]:
@@ -21,7 +21,7 @@ def plain_leaks(docs, items) -> dict[tuple, float]:
         item = listed(text)
         own = runs(item)
         for doc_id, words in docs:
-            for start in range(max(1, len(words) - len(item) + 1)) if len(item) >= 5 else ():
+            for start in range(max(1, len(words) - len(item) + 1)) if item else ():
                 other = runs(words[start:start + len(item)])
                 score = (own & other).total() / (own | other).total()
                 if score >= 0.8:
@@ -31,7 +31,7 @@ def plain_leaks(docs, items) -> dict[tuple, float]:
 
 def test_leaks_match_all_windows(spark):
     draw = random.Random(2)
-    items = [[f"q{draw.randrange(500)}" for _ in range(n)] for n in (4, 5, 15, 30, 30, 45, 59)]
+    items = [[f"q{draw.randrange(500)}" for _ in range(n)] for n in (2, 4, 5, 15, 30, 30, 45, 59)]
     items.append(["so", "it", "goes"] * 8)
     texts = []
     for item in items:
@@ -42,7 +42,7 @@ def test_leaks_match_all_windows(spark):
             around = [f"f{draw.randrange(500)}" for _ in range(40)]
             at = draw.choice([0, 20, 40])
             texts.append(" ".join(around[:at] + words + around[at:]))
-    texts.append("(" + ", ".join(items[3]).upper() + ")!")
+    texts.append("(" + ", ".join(items[4]).upper() + ")!")
     benchmark = [(number, " ".join(item) + ".") for number, item in enumerate(items)] + [(90, None), (91, "")]
     docs = with_clashing_columns(odd_documents(spark).union(documents(spark, texts, 100)))
     table = spark.createDataFrame(benchmark, "item_id long, text string")
@@ -66,3 +66,15 @@ def test_empty_tables(spark):
     assert contaminated(docs.limit(0), table).count() == 0
     assert contaminated(docs, table.limit(0)).count() == 0
     assert contaminated(docs, table).count() == 1
+
+
+def test_long_texts_are_searched_in_overlapping_chunks(spark):
+    """An item at every place around the borders of chunks, once with its end cut off by the text's."""
+    item = [f"k{n}" for n in range(40)]
+    texts = [" ".join([*(f"w{n % 97}" for n in range(at)), *item, *(f"v{n}" for n in range(600))])
+             for at in (0, 1, 471, 472, 500, 511, 512, 513, 1023, 1024, 1500)]
+    texts.append(" ".join([*(f"w{n}" for n in range(512)), *item[:37]]))
+    table = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {row["doc_id"]: (row["first_word"], row["similarity"]) for row in contaminated(documents(spark, texts), table).collect()}
+    assert [found[n][0] for n in range(11)] == [0, 1, 471, 472, 500, 511, 512, 513, 1023, 1024, 1500]
+    assert len(found) == 12 and all(found[n][1] == 1 for n in range(11))

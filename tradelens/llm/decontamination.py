@@ -1,8 +1,9 @@
 """Benchmark items that occur in training documents, in DataFrame operations only.
 
 A document is looked at through windows as long as a benchmark item. Windows
-and items get SimHash fingerprints, fingerprints that are close are found over
-blocks of their bits, and each candidate is then compared exactly.
+and items get SimHash fingerprints. Those that are close are found over blocks
+of their bits, among windows and items that have a rare shingle in common, and
+each candidate is then compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.near_duplicates import keyed
 from tradelens.llm.numbering import documents, read_documents
-from tradelens.operators.joins import MAX_BROADCAST_ROWS
 from tradelens.sources.sinks import write_and_reload
 
 SHINGLE_WORDS = 5
@@ -23,6 +23,10 @@ BITS = 64
 # Fingerprints of two word lists that reach the similarity differ in nine bits or
 # fewer on average, and in more than this many less than once in a hundred thousand times.
 RADIUS = 24
+# Anchors sent to every task in one pass over the documents, about 50 MB.
+PASS_ANCHORS = 1_000_000
+# Words of a document that stay together while it is searched, besides an item's length on both sides.
+CHUNK_WORDS = 512
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
 
 
@@ -31,16 +35,17 @@ def words(text: Column) -> Column:
     return F.split(F.lower(text), BETWEEN_WORDS)
 
 
-def shingles(listed: Column) -> Column:
+def shingles(listed: Column, size: int = SHINGLE_WORDS) -> Column:
     """A hash of every run of five words, and shorter runs at the end."""
     return F.transform(listed, lambda word, at: F.xxhash64(
-        word, *(F.get(listed, at + step) for step in range(1, SHINGLE_WORDS))))
+        word, *(F.get(listed, at + step) for step in range(1, size))))
 
 
 def whole_shingles(listed: Column) -> Column:
-    """Hashes of the five-word runs. A repeated run has another value each time, so that
-    set operations count repeats."""
-    runs = F.array_sort(F.slice(shingles(listed), F.lit(1), F.greatest(F.size(listed) - (SHINGLE_WORDS - 1), F.lit(0))))
+    """Hashes of the five-word runs, or of the whole list if it is shorter. A repeated run has
+    another value each time, so that set operations count repeats."""
+    count = F.greatest(F.size(listed) - (SHINGLE_WORDS - 1), F.least(F.size(listed), F.lit(1)))
+    runs = F.array_sort(F.slice(shingles(listed), F.lit(1), count))
     return F.transform(runs, lambda run, at: F.xxhash64(run, at - F.array_position(runs, run)))
 
 
@@ -66,9 +71,9 @@ def bit_blocks(value: Column, radius: int = RADIUS) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Every item with its words, length, fingerprint and shingles; those under five words go."""
+    """Every item that has words with these, their number, fingerprint and shingles."""
     listed = benchmark.select("item_id", F.array_remove(words(F.col("text")), "").alias("words"))
-    return (listed.where(F.size("words") >= SHINGLE_WORDS)
+    return (listed.where(F.size("words") > 0)
             .select("item_id", "words", F.size("words").alias("length"),
                     fingerprint(F.col("words")).alias("item_print"), whole_shingles(F.col("words")).alias("item_runs")))
 
@@ -77,30 +82,62 @@ def _anchors(items: DataFrame, similarity: float) -> DataFrame:
     """Item shingles of which every similar window has at least one, with their place in the item.
 
     A similar window lacks no more than a share of (1 - similarity) of an
-    item's shingles, so one more than that number is enough.
+    item's shingles, so one more than that number is enough. Those that
+    fewest items have are taken, so a common phrase leads to few items.
     """
-    runs = F.slice(shingles(F.col("words")), F.lit(1), F.col("length") - (SHINGLE_WORDS - 1))
-    placed = F.array_sort(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("place"))))
-    needed = F.floor((1 - similarity) * F.size(runs) + 1e-9).cast("int") + 1
-    return (items.select("length", F.explode(F.slice(placed, F.lit(1), needed)).alias("anchor"))
-            .select("anchor.run", "anchor.place", "length").distinct())
+    count = F.greatest(F.col("length") - (SHINGLE_WORDS - 1), F.lit(1))
+    runs = F.slice(shingles(F.col("words")), F.lit(1), count)
+    placed = items.select("item_id", "length", "item_print", count.alias("count"), F.posexplode(runs).alias("place", "run"))
+    held = placed.groupBy("run").agg(F.count("*").alias("held"))
+    needed = F.floor((1 - similarity) * F.col("count") + 1e-9).cast("int") + 1
+    rarest = F.array_sort(F.collect_set(F.struct("held", "run", "place")))
+    return (placed.join(held, "run").groupBy("item_id", "length", "item_print", "count").agg(rarest.alias("runs"))
+            .select("length", "item_print", F.explode(F.slice("runs", F.lit(1), needed)).alias("anchor"))
+            .select("anchor.run", "anchor.place", "length", "item_print").distinct())
+
+
+def _chunks(docs: DataFrame, longest: int, key: list[str]) -> DataFrame:
+    """The documents' words in chunks that overlap by more than an item on both sides.
+
+    ``own`` is the place in the chunk where its own words begin, ``first``
+    their place in the document. Work on a chunk's words does not grow with
+    the document's length.
+    """
+    step = max(CHUNK_WORDS, longest)
+    listed = docs.select(*key, words(F.col("text")).alias("listed"))
+    first = F.explode(F.sequence(F.lit(0), F.size("listed") - 1, F.lit(step)))
+    begin = F.greatest(F.col("first") - longest, F.lit(0))
+    return (listed.where(F.size("listed") > 0).select(*key, "listed", first.alias("first"))
+            .select(*key, "first", (F.col("first") - begin).alias("own"), F.lit(step).alias("step"),
+                    F.slice("listed", begin + 1, F.col("first") - begin + step + longest).alias("words")))
 
 
-def _windows(docs: DataFrame, anchors: DataFrame, key: list[str]) -> DataFrame:
-    """Item-sized windows of all documents around every anchor, with their words and the document's key.
+def _windows(docs: DataFrame, items: DataFrame, anchors: DataFrame, key: list[str]) -> DataFrame:
+    """Item-sized windows of all documents around every anchor, with their words, anchors and the document's key.
 
-    Anchors are broadcast in parts of bounded size, one pass over the
-    documents for each; a benchmark of thousands of items is one part.
+    One pass over the documents finds all anchors, unless they are too many
+    to be sent to every task at once.
     """
-    parts = max(1, -(-anchors.count() // MAX_BROADCAST_ROWS))
-    runs = (docs.select(*key, words(F.col("text")).alias("words"))
-            .select(*key, "words", F.posexplode(shingles(F.col("words"))).alias("at", "run")))
-    start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
-    found = [runs.join(F.broadcast(anchors.where(F.pmod("run", F.lit(parts)) == part)), "run")
-             .select(*key, start.alias("start"), "length",
-                     F.slice("words", start + 1, F.col("length")).alias("words"))
-             for part in range(parts)]
-    return reduce(DataFrame.union, found).distinct()
+    anchors = anchors.select("run", "place", "length").distinct()
+    passes = max(1, -(-anchors.count() // PASS_ANCHORS))
+    longest, short = items.agg(F.coalesce(F.max("length"), F.lit(0)), F.collect_set(
+        F.when(F.col("length") < SHINGLE_WORDS, F.col("length")))).first()
+    own = F.slice("words", F.col("own") + 1, F.col("step") + (SHINGLE_WORDS - 1))
+    # Items of fewer words than a shingle are looked up by runs of their own length.
+    runs = F.concat(*(F.transform(F.slice(shingles(own, size), F.lit(1), F.col("step")),
+                                  lambda run, at: F.struct(at.alias("at"), run.alias("run")))
+                      for size in [*short, SHINGLE_WORDS]))
+    found = (_chunks(docs, longest, key).select(*key, "first", "own", "words", F.explode(runs).alias("_run"))
+             .select(*key, "first", "own", "words", "_run.*"))
+    at = F.col("own") + F.col("at")  # the anchor's place in the chunk
+    # The first window of a document stands for those that would begin before it.
+    start = F.greatest(at - F.col("place"), F.lit(0))
+    around = [found.join(F.broadcast(anchors.where(F.pmod("run", F.lit(passes)) == part)), "run")
+              .select(*key, "run", (F.col("first") - F.col("own") + start).alias("start"), "length",
+                      F.slice("words", start + 1, F.col("length")).alias("words"))
+              for part in range(passes)]
+    return (reduce(DataFrame.union, around).groupBy(*key, "start", "length")
+            .agg(F.first("words").alias("words"), F.collect_set("run").alias("anchors")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -109,8 +146,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     Gives doc_id, item_id, the first word and number of words of the best
     window, and its similarity: the weighted Jaccard similarity of five-word
     shingles, each weighing as much as it occurs. Case and punctuation do not
-    count. Null texts and items under five words match nothing; rows that
-    share an id count as one document.
+    count. An item under five words is found where its words stand together.
+    Null texts and items without words match nothing; rows that share an id
+    count as one document.
     """
     return _leaks(documents(docs), benchmark, similarity, ["doc_id"])
 
@@ -119,20 +157,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, similarity: float, key: list[s
     """What ``contaminated`` gives, for documents that the columns of ``key`` tell apart."""
     spark = docs.sparkSession
     items = write_and_reload(spark, _items(benchmark), "benchmark-items")
-    windows = (_windows(docs, _anchors(items, similarity), key)
-               .withColumn("print", fingerprint(F.col("words"))))
+    anchors = write_and_reload(spark, _anchors(items, similarity), "benchmark-anchors")
+    windows = _windows(docs, items, anchors, key).withColumn("print", fingerprint(F.col("words")))
     windows = write_and_reload(spark, windows, "benchmark-windows")
     # Many documents may share a passage, so each distinct fingerprint is looked up once.
-    prints = (windows.select("length", "print").distinct()
-              .select("length", "print", F.posexplode(bit_blocks(F.col("print"))).alias("block", "bits")))
-    known = items.select("length", "item_print", F.posexplode(bit_blocks(F.col("item_print"))).alias("block", "bits"))
-    near = (prints.join(known.distinct(), ["length", "block", "bits"])
+    prints = (windows.select("length", "print", F.explode("anchors").alias("run")).distinct()
+              .select("run", "length", "print", F.posexplode(bit_blocks(F.col("print"))).alias("block", "bits")))
+    known = anchors.select("run", "length", "item_print",
+                           F.posexplode(bit_blocks(F.col("item_print"))).alias("block", "bits")).distinct()
+    near = (prints.join(known, ["run", "length", "block", "bits"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("length", "print", "item_print").distinct())
-    runs = whole_shingles(F.col("words"))
-    compared = (windows.join(near, ["length", "print"])
-                .join(items.drop("words"), ["length", "item_print"])
-                .withColumn("runs", runs)
+    # Few rows can mean much work here, so they are dealt out to all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    compared = (windows.drop("anchors").join(near, ["length", "print"])
+                .join(items.drop("words"), ["length", "item_print"]).repartition(tasks)
+                .withColumn("runs", whole_shingles(F.col("words")))
                 .withColumn("common", F.size(F.array_intersect("runs", "item_runs")))
                 .withColumn("similarity", F.col("common") / (F.size("runs") + F.size("item_runs") - F.col("common"))))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "length"))
