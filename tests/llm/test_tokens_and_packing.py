@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, with_clashing_columns
 from tradelens.llm.grammar import compress, expand
-from tradelens.llm.packing import best_two_fit, pack_documents
+from tradelens.llm.packing import best_two_fit, pack_documents, write_sequences
 from tradelens.llm.token_files import read_tokens, token_digests, write_tokens
 from tradelens.llm.tokens import vocabulary_path
 from tradelens.session import new_output_dir
@@ -96,3 +96,24 @@ def test_empty_tables(spark):
     write_tokens(none, path)
     assert token_digests(spark, path).count() == 0
     assert len(ODD_TEXTS) and os.environ["TOKENIZER_DIR"]
+
+
+def test_written_sequences_decode_to_their_documents(spark, tokenizer):
+    docs = with_clashing_columns(odd_documents(spark).union(documents(spark, some_texts(80), 100)))
+    sequences: dict[int, list] = {}
+    for row in write_sequences(docs).collect():
+        sequences.setdefault(row["sequence_id"], []).append(row)
+    texts: dict[int, dict[int, list[int]]] = {}
+    for own in sequences.values():
+        own.sort(key=lambda row: row["offset"])
+        ids = [one for row in own for one in row["ids"]]
+        assert len(ids) <= 2048
+        for row in own:
+            piece = ids[row["offset"]:row["offset"] + row["length"]]
+            assert zlib.crc32(np.array(piece, "<u4").tobytes()) == row["ids_crc32"]
+            texts.setdefault(row["doc_id"], {})[row["start"]] = piece
+    for row in docs.where("doc_id >= 100").collect():
+        whole = [one for _, piece in sorted(texts[row["doc_id"]].items()) for one in piece]
+        assert whole == encoded(tokenizer, row["text"], 0)
+        assert tokenizer.decode(whole[:-1]) == tokenizer.decode(tokenizer.encode(row["text"]).ids)
+    assert write_sequences(docs.limit(0)).count() == 0

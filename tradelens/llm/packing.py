@@ -18,33 +18,40 @@ from tradelens.sources.sinks import write_and_reload
 SEQUENCE_TOKENS = 2048
 # Pieces packed together; more would save less than one sequence in thousands.
 GROUP_PIECES = 16_384
+# The same where pieces carry their ids, which take up to 8 KB each.
+GROUP_TOKEN_PIECES = 4096
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -> DataFrame:
+def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """The token ids of every document and ``end_id``, cut only where longer than ``capacity``.
 
     A null text has the end id alone. Every piece but a document's last has
-    ``capacity`` ids.
+    ``capacity`` ids. They are told by their checksum, and listed if asked for.
     """
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         end = np.array([end_id], "<u4")
         for rows, data, offsets in text_chunks(batches):
             ids, marks = encoder.encode(data, offsets)
-            out = []
+            out, listed = [], []
             for row, doc_id in enumerate(rows.column(0).to_pylist()):
                 own = np.concatenate((ids[marks[row]:marks[row + 1]], end))
                 for number, start in enumerate(range(0, len(own), capacity)):
                     piece = own[start:start + capacity]
                     out.append((doc_id, number, start, len(piece), zlib.crc32(piece.tobytes())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()),
-                     strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    listed.append(piece)
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+            if with_ids:
+                ends = np.cumsum([0, *map(len, listed)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(listed).view(np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, [*names, "ids"][:len(columns)])
 
-    return documents(docs).mapInArrow(cut, PIECES)
+    return documents(docs).mapInArrow(cut, f"{PIECES}, ids array<int>" if with_ids else PIECES)
 
 
 class _Lengths:
@@ -113,6 +120,12 @@ def pack(pieced: DataFrame, capacity: int, group: int = GROUP_PIECES) -> DataFra
     The pieces are dealt evenly into groups, and a task packs ``group`` of
     them at a time, so memory is bounded and no group waits for another.
     """
+    groups = -(-pieced.count() // group) or 1
+    return pack_in_place(pieced.repartition(groups), capacity, group)
+
+
+def pack_in_place(pieced: DataFrame, capacity: int, group: int) -> DataFrame:
+    """Gives the pieces of each task sequences of their own, so none is moved."""
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         waiting: list[pa.RecordBatch] = []
@@ -141,9 +154,8 @@ def pack(pieced: DataFrame, capacity: int, group: int = GROUP_PIECES) -> DataFra
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(sequence), pa.array(offset)],
                                           [*rows.schema.names, "sequence_id", "offset"])
 
-    groups = -(-pieced.count() // group) or 1
-    return (pieced.repartition(groups)
-            .mapInArrow(packed, f"{PIECES}, sequence_id long, offset long"))
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in pieced.schema)
+    return pieced.mapInArrow(packed, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -158,6 +170,17 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     return pack(write_and_reload(docs.sparkSession, cut, "pieces"), capacity)
 
 
+def write_sequences(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
+                    end_id: int = 0) -> DataFrame:
+    """Packs all documents as ``pack_documents`` does and lists each piece's token ids.
+
+    A sequence to train on is the ``ids`` of its pieces in the order of their
+    offsets. Every task packs the documents it reads, as ids are long.
+    """
+    cut = pieces(docs, capacity, end_id, vocabulary_path(vocabulary), with_ids=True)
+    return pack_in_place(cut, capacity, GROUP_TOKEN_PIECES)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, packed into training sequences of 2048 tokens."""
     return pack_documents(read_documents(spark, sf_dir))
