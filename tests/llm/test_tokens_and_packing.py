@@ -7,9 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, with_clashing_columns
-from tradelens.llm.grammar import compress, expand
+from tradelens.llm.grammar import compress, expand, expand_range
 from tradelens.llm.packing import best_two_fit, pack_documents, write_sequences
-from tradelens.llm.token_files import read_tokens, token_digests, write_tokens
+from tradelens.llm.token_files import read_token_range, read_tokens, token_digests, write_tokens
 from tradelens.llm.tokens import vocabulary_path
 from tradelens.session import new_output_dir
 
@@ -38,6 +38,13 @@ def test_grammar_round_trip():
         assert (np.cumsum(grammar.lengths[grammar.symbols])[first - 1][1:] == starts[1:]).all()
         for start, end, a, b in zip(starts, [*starts[1:], len(ids)], first, [*first[1:], None], strict=True):
             assert (expand(grammar, a, b) == ids[start:end]).all()
+            assert (expand_range(grammar, start // 2, end) == ids[start // 2:end]).all()
+        # No pair is left that is frequent within documents.
+        left: dict[tuple, list[int]] = {}
+        for at, pair in enumerate(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist(), strict=True)):
+            if at + 1 not in set(first.tolist()) and (left.get(pair) or [-2])[-1] < at - 1:
+                left.setdefault(pair, []).append(at)
+        assert all(len(places) < 8 for places in left.values())
     assert len(compress(np.zeros(4096, np.uint32), np.array([0]))[0].symbols) < 100
 
 
@@ -57,6 +64,10 @@ def test_token_files_give_back_every_text(spark, tokenizer):
     digests = {(row["start"], row["n_tokens"], row["ids_crc32"]) for row in token_digests(spark, path).collect()}
     assert digests == {(row["start"], len(row["ids"]), zlib.crc32(np.array(row["ids"], "<u4").tobytes()))
                        for row in rows}
+    whole = [one for row in rows for one in row["ids"]]
+    for low, high in ((0, len(whole)), (len(whole) // 3, len(whole) // 3 + 70), (5, 5), (len(whole) - 9, len(whole) + 50)):
+        parts = sorted(read_token_range(spark, path, low, high).collect(), key=lambda row: row["start"])
+        assert [one for row in parts for one in row["ids"]] == whole[low:high]
     few = read_tokens(spark, path, [101, 2]).collect()
     assert sorted(row["doc_id"] for row in few) == [2, 101]
 

@@ -15,8 +15,6 @@ import numpy as np
 # Rules added in one pass over a block, and the least count that earns a rule.
 RULES_PER_PASS = 4096
 LEAST_COUNT = 8
-# Passes end when one shortens the sequence by less than this share.
-LEAST_GAIN = 0.02
 BUCKET_BITS = 18
 
 
@@ -29,15 +27,20 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
+def _bucketed(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All neighbours, the hash bucket of each, and the number in every bucket."""
+    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    bucket = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
+    return pairs, bucket, np.bincount(bucket, minlength=1 << BUCKET_BITS)
+
+
 def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Frequent neighbours as (left << 32 | right), the places where they stand, and which one does.
 
     Pairs are counted in hash buckets, and each frequent bucket nominates the
     pair at its last place. Other pairs of that bucket wait for a later pass.
     """
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    bucket = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
-    counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+    pairs, bucket, counts = _bucketed(symbols)
     top = np.flatnonzero(counts >= LEAST_COUNT)
     if len(top) > RULES_PER_PASS:
         top = top[np.argpartition(-counts[top], RULES_PER_PASS)[:RULES_PER_PASS]]
@@ -52,12 +55,22 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return nominee, places[same], which[same]
 
 
+def _all_frequent_pairs(symbols: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for every frequent pair, counted one by one; ``inner`` tells which neighbours share a document."""
+    every, bucket, held = _bucketed(symbols)
+    places = np.flatnonzero(inner & (held >= LEAST_COUNT)[bucket])  # no pair of another bucket is frequent
+    pairs, which, counts = np.unique(every[places], return_inverse=True, return_counts=True)
+    number = np.cumsum(counts >= LEAST_COUNT) - 1
+    frequent = (counts >= LEAST_COUNT)[which]
+    return pairs[counts >= LEAST_COUNT], places[frequent], number[which[frequent]]
+
+
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """The grammar of ``ids`` and the first symbol of every document.
 
     ``starts`` holds the first id of every document. No rule spans two
     documents. All frequent pairs of a pass are replaced at once, from left
-    to right where they overlap.
+    to right where they overlap, until none is left.
     """
     terminals = np.flatnonzero(np.bincount(ids)).astype(np.uint32)
     local = np.zeros(int(terminals[-1]) + 1 if len(terminals) else 0, np.uint32)
@@ -67,8 +80,9 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray]:
     opens[starts] = True
     opens = opens[:-1]
     rules, known = [np.empty((0, 2), np.uint32)], len(terminals)
+    bucketed = True
     while len(symbols) > 1:
-        pairs, places, which = _frequent_pairs(symbols)
+        pairs, places, which = _frequent_pairs(symbols) if bucketed else _all_frequent_pairs(symbols, ~opens[1:])
         inner = ~opens[places + 1]
         places, which = places[inner], which[inner]
         order = np.arange(len(places))
@@ -77,8 +91,9 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray]:
         places, which = places[leftmost], which[leftmost]
         worth = np.bincount(which, minlength=len(pairs)) >= LEAST_COUNT // 2
         places, which = places[worth[which]], which[worth[which]]
-        if len(places) < LEAST_GAIN * len(symbols):
+        if not len(places) and not bucketed:
             break
+        bucketed = bucketed and 100 * len(places) > len(symbols)  # few are left: no longer by bucket
         symbols[places] = (known + np.cumsum(worth) - 1)[which]
         kept = np.ones(len(symbols), bool)
         kept[places + 1] = False
@@ -106,3 +121,11 @@ def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
         symbols = np.repeat(symbols, sizes)
         symbols[places], symbols[places + 1] = pairs[:, 0], pairs[:, 1]
     return grammar.terminals[symbols]
+
+
+def expand_range(grammar: Grammar, start: int, end: int) -> np.ndarray:
+    """Ids ``start`` to ``end`` of the block; the lengths of its symbols tell where they lie."""
+    ends = np.cumsum(grammar.lengths[grammar.symbols], dtype=np.int64)
+    first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end) + 1
+    before = ends[first - 1] if first else 0
+    return expand(grammar, first, last)[start - before:end - before]

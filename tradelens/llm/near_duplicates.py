@@ -1,8 +1,9 @@
-"""Near-duplicate documents: a MinHash LSH forest, then exact Jaccard similarity.
+"""Near-duplicate documents: MinHash signature prefixes, then exact Jaccard similarity.
 
 Every text has a signature in each of several trees. Texts that share the
-prefix of a signature stand below one node of that tree. Groups of texts that
-are connected through such nodes are then compared in full.
+prefix of a signature stand below one node of that tree. All prefixes have
+the greatest length that finds a pair of the least similarity often enough.
+Groups of texts that are connected through such nodes are then compared in full.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from tradelens.sources.sinks import write_and_reload
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 16
+# Twice the trees allow longer prefixes, which texts with little in common rarely share.
+TREES = 32
 DEPTH = 8
 RECALL = 0.999
 # Texts of one side of a comparison tile.

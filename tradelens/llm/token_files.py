@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.grammar import Grammar, compress, expand
+from tradelens.llm.grammar import Grammar, compress, expand, expand_range
 from tradelens.llm.numbering import documents, read_documents, running_total
 from tradelens.llm.tokens import vocabulary_path, word_encoder
 from tradelens.llm.words import text_chunks
@@ -116,6 +116,23 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     return blocks.mapInArrow(decode, "doc_id long, start long, ids array<int>")
 
 
+def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The ids from place ``start`` to ``end`` of all ids in the files: start and ids, one row for each block.
+
+    Only the blocks that hold them are read, and in those only the symbols
+    that stand for them are expanded.
+    """
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, grammar in _blocks(batches):
+            low, high = max(start - block["start"], 0), min(end - block["start"], block["n_ids"])
+            ids = expand_range(grammar, low, high).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([block["start"] + low]), pa.array([ids], pa.list_(pa.int32()))],
+                                             ["start", "ids"])
+
+    held = (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)
+    return _placed(spark, path).where(held & F.lit(start < end)).mapInArrow(decode, "start long, ids array<int>")
+
+
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Place, number and checksum of every document's ids, as read from the files."""
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
