@@ -122,14 +122,13 @@ def _windows(docs: DataFrame, items: DataFrame, anchors: DataFrame, key: list[st
     passes = max(1, -(-anchors.count() // PASS_ANCHORS))
     longest, short = items.agg(F.coalesce(F.max("length"), F.lit(0)), F.collect_set(
         F.when(F.col("length") < SHINGLE_WORDS, F.col("length")))).first()
-    own = F.slice("words", F.col("own") + 1, F.col("step") + (SHINGLE_WORDS - 1))
     # Items of fewer words than a shingle are looked up by runs of their own length.
-    runs = F.concat(*(F.transform(F.slice(shingles(own, size), F.lit(1), F.col("step")),
-                                  lambda run, at: F.struct(at.alias("at"), run.alias("run")))
-                      for size in [*short, SHINGLE_WORDS]))
-    found = (_chunks(docs, longest, key).select(*key, "first", "own", "words", F.explode(runs).alias("_run"))
-             .select(*key, "first", "own", "words", "_run.*"))
-    at = F.col("own") + F.col("at")  # the anchor's place in the chunk
+    runs = [F.slice(shingles(F.col("words"), size), F.col("own") + 1, F.col("step")) for size in [SHINGLE_WORDS, *short]]
+    count = F.least(F.col("step"), F.size("words") - F.col("own"))  # in each of the lists
+    found = (_chunks(docs, longest, key)
+             .select(*key, "first", "own", "words", count.alias("count"),
+                     F.posexplode(F.concat(*runs) if short else runs[0]).alias("at", "run")))
+    at = F.col("own") + (F.col("at") % F.col("count") if short else F.col("at"))  # the anchor's place in the chunk
     # The first window of a document stands for those that would begin before it.
     start = F.greatest(at - F.col("place"), F.lit(0))
     around = [found.join(F.broadcast(anchors.where(F.pmod("run", F.lit(passes)) == part)), "run")
