@@ -22,8 +22,7 @@ from tradelens.sources.sinks import write_and_reload
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Twice the trees allow longer prefixes, which texts with little in common rarely share.
-TREES = 32
+TREES = 16
 DEPTH = 8
 RECALL = 0.999
 # Texts of one side of a comparison tile.

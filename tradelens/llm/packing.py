@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +19,16 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together; more would save less than one sequence in thousands.
 GROUP_PIECES = 16_384
 # The same where pieces carry their ids, which take up to 8 KB each.
-GROUP_TOKEN_PIECES = 4096
+GROUP_TOKEN_PIECES = 2048
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, with_ids: bool = False) -> DataFrame:
-    """The token ids of every document and ``end_id``, cut only where longer than ``capacity``.
+Batches = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    A null text has the end id alone. Every piece but a document's last has
-    ``capacity`` ids. They are told by their checksum, and listed if asked for.
-    """
+
+def cut_pieces(capacity: int, end_id: int, vocabulary: str, with_ids: bool = False) -> Batches:
+    """Turns documents into pieces, with a list of their ids if asked for."""
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
@@ -51,7 +50,16 @@ def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, with_id
                 columns.append(pa.ListArray.from_arrays(ends, np.concatenate(listed).view(np.int32)))
             yield pa.RecordBatch.from_arrays(columns, [*names, "ids"][:len(columns)])
 
-    return documents(docs).mapInArrow(cut, f"{PIECES}, ids array<int>" if with_ids else PIECES)
+    return cut
+
+
+def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -> DataFrame:
+    """The token ids of every document and ``end_id``, cut only where longer than ``capacity``.
+
+    A null text has the end id alone. Every piece but a document's last has
+    ``capacity`` ids.
+    """
+    return documents(docs).mapInArrow(cut_pieces(capacity, end_id, vocabulary), PIECES)
 
 
 class _Lengths:
@@ -121,11 +129,12 @@ def pack(pieced: DataFrame, capacity: int, group: int = GROUP_PIECES) -> DataFra
     them at a time, so memory is bounded and no group waits for another.
     """
     groups = -(-pieced.count() // group) or 1
-    return pack_in_place(pieced.repartition(groups), capacity, group)
+    return (pieced.repartition(groups)
+            .mapInArrow(place_pieces(capacity, group), f"{PIECES}, sequence_id long, offset long"))
 
 
-def pack_in_place(pieced: DataFrame, capacity: int, group: int) -> DataFrame:
-    """Gives the pieces of each task sequences of their own, so none is moved."""
+def place_pieces(capacity: int, group: int) -> Batches:
+    """Adds a sequence and an offset to the pieces of a task, about ``group`` of them at a time."""
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         waiting: list[pa.RecordBatch] = []
@@ -154,8 +163,7 @@ def pack_in_place(pieced: DataFrame, capacity: int, group: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(sequence), pa.array(offset)],
                                           [*rows.schema.names, "sequence_id", "offset"])
 
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in pieced.schema)
-    return pieced.mapInArrow(packed, f"{schema}, sequence_id long, offset long")
+    return packed
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -177,8 +185,10 @@ def write_sequences(docs: DataFrame, vocabulary: str | None = None, capacity: in
     A sequence to train on is the ``ids`` of its pieces in the order of their
     offsets. Every task packs the documents it reads, as ids are long.
     """
-    cut = pieces(docs, capacity, end_id, vocabulary_path(vocabulary), with_ids=True)
-    return pack_in_place(cut, capacity, GROUP_TOKEN_PIECES)
+    cut = cut_pieces(capacity, end_id, vocabulary_path(vocabulary), with_ids=True)
+    place = place_pieces(capacity, GROUP_TOKEN_PIECES)
+    return documents(docs).mapInArrow(lambda batches: place(cut(batches)),
+                                      f"{PIECES}, ids array<int>, sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
