@@ -73,3 +73,20 @@ def keep_last(df: DataFrame, keys, order, copies: str | None = None) -> DataFram
         figures.append(F.count(F.lit(1)).alias(copies))
     return (df.groupBy(*key_cols).agg(*figures)
             .select(*key_cols, "_best.*", *([copies] if copies else [])))
+
+
+def missing_steps(steps: DataFrame, series: Sequence[str], step: str, months: int = 1) -> DataFrame:
+    """Unbroken runs of missing steps of each series, up to the latest step of any.
+
+    ``step`` is a date, and steps lie ``months`` apart. A series has one row
+    for each step after duplicates are removed, so its window is short.
+    """
+    latest = steps.agg(F.add_months(F.max(step), months).alias("_end"))
+    order = Window.partitionBy(*series).orderBy(step)
+    after = F.coalesce(F.lead(step).over(order), F.col("_end"))
+    return (steps.select(*series, step).distinct().join(F.broadcast(latest))  # one row
+            .withColumn("_next", after)
+            .select(*series, F.add_months(step, months).alias("first_missing"),
+                    F.add_months("_next", -months).alias("last_missing"),
+                    (F.round(F.months_between("_next", step) / months) - 1).cast("long").alias("missing"))
+            .filter(F.col("missing") > 0))

@@ -323,3 +323,19 @@ def weather_event_report(readings: DataFrame) -> DataFrame:
     return counts.select("readings_read", "events_derived",
                          (F.col("events_derived") - F.col("events_kept")).alias("events_deduplicated"),
                          "events_kept")
+
+
+def disruption_incidents(events: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Severe events of one type and place that follow each other, joined into incidents.
+
+    An event belongs to the incident of the one before it if no more than
+    ``gap_hours`` lie between them. Sessions are merged within each map task
+    before they are shuffled.
+    """
+    # A session ends before its gap does, so the gap is a microsecond longer.
+    session = F.session_window("ts", f"{gap_hours} hours 1 microsecond")
+    return (events.filter(F.col("severity") >= 3).groupBy("location", "event_type", session)
+            .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("events"),
+                 F.array_sort(F.collect_set("source")).alias("sources"), F.max("severity").alias("max_severity"),
+                 F.min_by(F.struct("headline"), F.struct("ts", "id"))["headline"].alias("headline"))
+            .drop("session_window"))

@@ -23,6 +23,7 @@ from tradelens.operators.merge import (
     EVENT_PARTITIONS, merge_by_key, merge_events, with_event_ids, with_key_bucket,
 )
 from tradelens.operators.quality import assert_clean, constraint_report
+from tradelens.operators.series import missing_steps
 from tradelens.plans import disruptions, kpi, ports, prices, trade, views
 from tradelens.schemas import EVENT_COLUMNS, PRICE_KEY, TRADE_KEY
 from tradelens.session import new_output_dir
@@ -555,6 +556,30 @@ def weather_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return disruptions.weather_event_report(_t(spark, base_dir).weather_readings)
 
 
+def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months and years that the stored price, trade and port series lack."""
+    t = _t(spark, base_dir)
+
+    def steps(table: DataFrame, name: str, entity: str, measure, step) -> DataFrame:
+        return table.select(F.lit(name).alias("dataset"), F.col(entity).alias("entity"), measure.alias("measure"),
+                            step.alias("step"))
+
+    month, year = F.trunc("period", "month"), F.make_date("year", F.lit(1), F.lit(1))
+    series = ["dataset", "entity", "measure"]
+    return (missing_steps(steps(t.commodity_prices, "commodity_prices", "commodity", F.lit("price_usd"), month), series, "step")
+            .unionByName(missing_steps(steps(t.trade_flows, "trade_flows", "reporter", F.col("hs_code"), month), series, "step"))
+            .unionByName(missing_steps(steps(t.port_stats, "port_stats", "port_code", F.col("metric"), year), series, "step", 12)))
+
+
+def disruption_incidents(spark: SparkSession, base_dir: str, gap_hours: int = 24) -> DataFrame:
+    return disruptions.disruption_incidents(_t(spark, base_dir).disruption_events, gap_hours)
+
+
+def disruption_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ports.disruption_impact(t.ports, t.port_events, t.disruption_events)
+
+
 # Jobs that start from landed files --------------------------------------------------
 
 def _landed(t: Tables, *feeds: str) -> DataFrame:

@@ -304,3 +304,28 @@ def port_stats_profile(stats: DataFrame) -> DataFrame:
     return (stats.groupBy("port_code", "metric")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"),
                  F.max("year").alias("last_year")))
+
+
+def disruption_impact(port_table: DataFrame, port_events: DataFrame, disruption_events: DataFrame) -> DataFrame:
+    """Mean daily arrivals at each port on days with and without a severe disruption of each type.
+
+    A port's days run from its first to its last movement. Days without a
+    disruption follow from the port's totals, so no calendar is built.
+    """
+    daily = (port_throughput_daily(port_events).join(port_table.select("port_code").distinct(), "port_code")
+             .select("port_code", "day", "arrivals"))
+    totals = daily.groupBy("port_code").agg(F.min("day").alias("_first"), F.max("day").alias("_last"),
+                                            F.sum("arrivals").alias("_arrivals"))
+    hit = (disruption_events.filter(F.col("severity") >= 3)
+           .select(F.col("location").alias("port_code"), "event_type", F.to_date("ts").alias("day")).distinct())
+    figures = (hit.join(totals, "port_code").filter(F.col("day").between(F.col("_first"), F.col("_last")))
+               .join(daily, ["port_code", "day"], "left")
+               .groupBy("port_code", "event_type", "_first", "_last", "_arrivals")
+               .agg(F.count(F.lit(1)).alias("disrupted_days"), F.coalesce(F.sum("arrivals"), F.lit(0)).alias("_hit"))
+               .withColumn("other_days", F.datediff("_last", "_first") + 1 - F.col("disrupted_days")))
+    disrupted, other = F.col("disrupted_arrivals"), F.col("other_arrivals")
+    return (figures.withColumn("disrupted_arrivals", F.col("_hit") / F.col("disrupted_days"))
+            .withColumn("other_arrivals", F.try_divide(F.col("_arrivals") - F.col("_hit"), F.col("other_days")))
+            .select("port_code", "event_type", "disrupted_days", F.col("other_days").cast("long").alias("other_days"),
+                    "disrupted_arrivals", "other_arrivals",
+                    F.try_divide((disrupted - other) * 100, other).alias("change_pct")))
