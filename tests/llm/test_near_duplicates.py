@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tests.llm.samples import documents, odd_documents, with_clashing_columns
 from tradelens.llm import near_duplicates
 
@@ -47,9 +49,14 @@ def edited_texts(seed: int = 5) -> list[str]:
 
 
 def test_prefixes_shorten_until_the_recall_is_met():
-    assert near_duplicates.prefix_length(0.95) > near_duplicates.prefix_length(0.8) >= 1
-    length = near_duplicates.prefix_length(0.8)
-    assert 1 - (1 - 0.8 ** length) ** near_duplicates.TREES >= near_duplicates.RECALL
+    def links(at: int, number: int) -> np.ndarray:
+        return np.bincount([at], [number], near_duplicates.STEPS)
+
+    few = near_duplicates.shortened(links(0, 0), near_duplicates.DEPTH)
+    assert near_duplicates.chance(np.array(0.8), few) >= near_duplicates.RECALL > near_duplicates.chance(np.array(0.8), few + 1)
+    assert near_duplicates.shortened(links(0, 10 ** 6), near_duplicates.DEPTH) == few
+    assert near_duplicates.shortened(links(19, 10 ** 6), near_duplicates.DEPTH) == near_duplicates.DEPTH
+    assert near_duplicates.shortened(links(10, 10 ** 6), near_duplicates.DEPTH) > few
 
 
 def test_classes_match_all_pairs(spark, monkeypatch):
@@ -63,5 +70,22 @@ def test_classes_match_all_pairs(spark, monkeypatch):
         assert sorted((row["doc_id"] or -1, row["class_id"] or -1, row["n_links"]) for row in got) == want
 
 
+def test_whole_table_matches_all_pairs(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    rows = docs.collect()
+    classes, links = plain_classes(rows)
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((row["doc_id"], row["class_id"], row["n_links"]) for row in got) == \
+        sorted((row["doc_id"], classes[at], links[at]) for at, row in enumerate(rows))
+
+
+def test_a_shared_passage_links_nothing(spark):
+    draw = random.Random(3)
+    passage = " ".join(f"s{at}" for at in range(60))
+    texts = [f"{passage} " + " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(40)) for _ in range(60)]
+    assert all(row["n_links"] == 0 and row["class_id"] == row["doc_id"]
+               for row in near_duplicates.near_duplicates(documents(spark, texts)).collect())
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
