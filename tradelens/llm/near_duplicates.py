@@ -111,7 +111,8 @@ def nodes(texts: DataFrame, length: int) -> DataFrame:
     width = DEPTH * VALUE_BYTES
     prefixes = [F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, length * VALUE_BYTES))
                 for tree in range(TREES)]
-    return texts.where("signature is not null").select("*", F.posexplode(F.array(*prefixes)).alias("tree", "node"))
+    return (texts.where("signature is not null")
+            .select("text_a", "text_b", "size", F.posexplode(F.array(*prefixes)).alias("tree", "node")))
 
 
 def shared_nodes(texts: DataFrame, length: int) -> DataFrame:
@@ -137,8 +138,9 @@ def tiles(texts: DataFrame, length: int, longer: int | None) -> DataFrame:
     return (nodes(texts, length).join(first.select("at.tree", "at.node", parts.alias("parts")), ["tree", "node"])
             .withColumn("part", part)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("text_a", "text_b", "first_id", "copies", "signature", "tree", "node", "part",
-                    F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+            .select("text_a", "text_b", "tree", "node", "part",
+                    F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            .join(texts.drop("size"), ["text_a", "text_b"]))
 
 
 def _similarities(sets: list[np.ndarray]) -> np.ndarray:
