@@ -100,6 +100,15 @@ def test_overlapping_detections():
     assert len([rule for group in licenses.rules().values() for rule in group]) >= 200
 
 
+def test_suppressed_detections_return_with_what_they_lost_to():
+    def spans(*found: tuple[int, int, int, str]) -> str:
+        return "".join(each.label for each in licenses.standing([licenses.Detection(*each, 0.5) for each in found]))
+
+    assert spans((0, 10, 4, "a"), (0, 5, 4, "b"), (8, 14, 1, "c")) == "bc"
+    assert spans((0, 10, 2, "a"), (0, 5, 4, "b"), (8, 14, 2, "c")) == "a"
+    assert spans((0, 10, 3, "a"), (8, 14, 2, "b"), (12, 20, 1, "c")) == "ac"
+
+
 def test_every_form_of_a_license():
     def labels(text: str) -> list[str]:
         words = text.encode().translate(licenses.WORD_BYTES).split()
@@ -122,6 +131,9 @@ def test_every_form_of_a_license():
         binary + " THIS SOFTWARE IS PROVIDED BY": "bsd-2-clause",
         binary + " 3. Neither the name of the copyright holder": "bsd-3-clause",
         "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under MIT": "mit", "license: mit": "mit", "a BSD license": "bsd", "the GNU GPL": "gpl",
+        "released under the terms of the GPL": "gpl", "GNU GPL v2": "gpl-2", "licensed under CC BY": "cc-by",
+        "send a copy, cc by Friday": "", "she studied under MIT professors": "", "the CC-BY licence": "cc-by",
     }.items():
         assert labels(text) == want.split(), text
     for label, words in licenses.IDENTIFIERS.items():

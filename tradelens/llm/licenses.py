@@ -37,7 +37,7 @@ LICENSES = {
     "bsd-3-clause": ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)(?: license)?"),
     "bsl-1": ("boost", r"boost software license(?: version)?(?: 1 0)?"),
     "busl-1.1": ("business", r"business source license(?: 1 1)?"),
-    "cc-by": ("cc", r"cc by(?: [1-4] 0)?"),
+    "cc-by": ("cc", r"cc by(?: [1-4] 0| licen[cs]e)"),
     "cc-by-nc": ("cc", r"cc by nc(?: [1-4] 0)?"),
     "cc-by-nc-nd": ("cc", r"cc by nc nd(?: [1-4] 0)?"),
     "cc-by-nc-sa": ("cc", r"cc by nc sa(?: [1-4] 0)?"),
@@ -86,6 +86,7 @@ FURTHER_NAMES = (
     ("agpl-3", "affero", rf"gnu affero general public license{PUBLISHED} 3"),
     ("apache-2", "apache", r"apache (?:v ?)?2 0(?! [0-9])(?: licen[cs]e)?"),
     ("apache-2", "apache", r"apache 2 licen[cs]e"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("bsl-1", "bsl", r"bsl 1 0"),
     ("busl-1.1", "busl", r"busl 1 1"),
     ("cc-by", "commons", r"creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?"),
@@ -99,12 +100,14 @@ FURTHER_NAMES = (
     ("epl-2", "epl", r"epl ?(?:v ?)?2 0"),
     ("eupl-1.2", "eupl", r"eupl ?(?:v ?)?1 2"),
     ("gfdl-1.3", "gfdl", r"(?:gnu )?gfdl ?(?:v ?)?1 3"),
+    ("gpl", "gnu", r"gnu (?:gpl|general public licen[cs]e)"),
     ("gpl-2", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?"),
     ("gpl-2", "gnu", rf"gnu general public license{PUBLISHED} 2"),
     ("gpl-2", "gnu", r"version 2 of the gnu general public license"),
     ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
     ("gpl-3", "gnu", rf"gnu general public license{PUBLISHED} 3"),
     ("gpl-3", "gnu", r"version 3 of the gnu general public license"),
+    ("lgpl", "gnu", r"gnu (?:lgpl|lesser general public licen[cs]e)"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?2 1"),
     ("lgpl-2.1", "lesser", rf"gnu lesser general public license{PUBLISHED} 2 1"),
     ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?"),
@@ -115,6 +118,10 @@ FURTHER_NAMES = (
     ("wtfpl", "fuck", r"do what the fuck you want to public license"),
 )
 
+# Words that name a license only where the text speaks of its license.
+SHORT_NAMES = {"agpl": "agpl", "apache": "apache", "bsd": "bsd", "cc-by": "cc by", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl",
+               "mit": "mit", "mpl": "mpl", "zlib": "zlib"}
+
 # Sentences that only the text of one license has.
 SENTENCES = (
     ("beerware", "beer", r"you can buy me a beer in return"),
@@ -168,6 +175,11 @@ SETTINGS = (
     (r"(?:license|licence|copying|under)(?: is)?(?: the)? {}", 0.6),
     (r"{}", 0.4),
 )
+# The same for short names, each with the priority of the setting like it.
+SHORT_SETTINGS = (
+    (1, r"(?:licensed|released|distributed|redistributed) under(?: the)?(?: terms of)?(?: the)? {}", 0.9),
+    (3, r"licen[cs]e(?: is| type)?(?: the)? {}", 0.6),
+)
 
 
 class Rule(NamedTuple):
@@ -199,6 +211,11 @@ def rules() -> dict[bytes, list[Rule]]:
             pattern = re.compile(f"(?<= ){setting.format(f'(?:{name})')}(?= )".encode())
             out.setdefault(keyword.encode(), []).append(
                 Rule(priority, label, keyword.encode(), pattern, confidence))
+    for priority, setting, confidence in SHORT_SETTINGS:
+        for label, name in SHORT_NAMES.items():
+            keyword = name.split()[0].encode()
+            out.setdefault(keyword, []).append(
+                Rule(priority, label, keyword, re.compile(f"(?<= ){setting.format(name)}(?= )".encode()), confidence))
     return out
 
 
@@ -220,29 +237,42 @@ def tagged(text: bytes) -> Iterator[Detection]:
         tag = text.find(TAG, tag + 1)
 
 
+def standing(found: list[Detection]) -> list[Detection]:
+    """Detections that no other one suppresses, in text order.
+
+    One within another gives way to it, equal ones to that of the rule with
+    the better priority, then the earlier label. Where two overlap in part,
+    the better priority stands, then the earlier one. What only a suppressed
+    detection stood against is looked at again.
+    """
+    found = sorted(found, key=lambda each: (each.start, -each.end, each.priority, each.label))
+    while True:
+        kept: list[Detection] = []
+        replaced: list[tuple[Detection, Detection]] = []
+        for each in found:
+            if kept and each.end <= kept[-1].end:
+                continue
+            if kept and each.start < kept[-1].end:
+                if each.priority >= kept[-1].priority:
+                    continue
+                replaced.append((kept.pop(), each))
+            kept.append(each)
+        final = set(kept)
+        lost = {old for old, new in replaced if new in final}
+        if not lost:
+            return kept
+        found = [each for each in found if each not in lost]
+
+
 def detect(text: bytes) -> list[Detection]:
     """Detections that stand, in text order. ``text`` is words with a space around each.
 
-    Only rules whose keyword occurs are tried. A detection within another one
-    gives way to it, equal ones to that of the rule with the better priority,
-    then the earlier label. Where two overlap in part, the better priority
-    stands, then the earlier one.
+    Only rules whose keyword occurs are tried.
     """
     found = [Detection(match.start(), match.end(), rule.priority, rule.label, rule.confidence)
              for keyword, group in rules().items() if keyword in text
              for rule in group for match in rule.pattern.finditer(text)]
-    found += tagged(text)
-    found.sort(key=lambda each: (each.start, -each.end, each.priority, each.label))
-    standing: list[Detection] = []
-    for each in found:
-        if standing and each.end <= standing[-1].end:
-            continue
-        if standing and each.start < standing[-1].end:
-            if each.priority >= standing[-1].priority:
-                continue
-            standing.pop()
-        standing.append(each)
-    return standing
+    return standing(found + list(tagged(text)))
 
 
 def phrase_places(text: bytes) -> Iterator[tuple[int, int, str]]:
