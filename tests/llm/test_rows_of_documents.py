@@ -4,6 +4,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+
 from tests.llm.samples import documents, odd_documents, with_clashing_columns
 from tradelens.llm import language, licenses, nearest, private_data, sharding
 
@@ -79,6 +81,17 @@ def test_texts_in_a_language_without_labels_go(spark):
     assert language.keep_identified(labelled, model, least, 0.5).count() >= 0.999 * len(known)
 
 
+def test_language_learns_from_every_labelled_document(spark):
+    # Made-up texts: very many short ones, and long ones just often enough to have a measure of their own.
+    labelled = spark.range(30_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 110 THEN repeat('the harbour master counts every ship ', 20) "
+        "WHEN id < 25000 THEN 'ship' ELSE 'navire' END AS text", "if(id < 25000, 'en', 'fr') AS lang")
+    model = language.train(labelled)
+    assert [round(float(share) * 30_000) for share in np.exp(model.log_priors)] == [25_000, 5_000]
+    least = language.least_fits(labelled, model)
+    assert least[0, 10] != least[0, 3] and least[1, 10] == least[1, 3]
+
+
 def test_license_phrases_and_rules(spark):
     texts = ["Released Under the MIT-License; under the\nMIT license.", "CC BY-NC 4.0 and CC-BY-NC-SA 4.0",
              "Apache License, Version 2.0 (the License)", "GNU General Public License v3", "a permit licensed"]

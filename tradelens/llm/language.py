@@ -18,8 +18,6 @@ from tradelens.llm.words import text_chunks
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
-# Labelled documents of each language that the model learns from, about.
-DOCUMENTS_PER_LANGUAGE = 20_000
 UNKNOWN = "und"
 # A text fits a language unless it lies this many times further below the median fit
 # of labelled texts of its length than all but a hundredth of them.
@@ -70,26 +68,15 @@ def _grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, found, np.diff(found[0][1]) > 0
 
 
-def _sample(labelled: DataFrame, per_language: int) -> tuple[dict[str, int], DataFrame | None]:
-    """The number of documents of each language, and about ``per_language`` of each, picked by a hash of their id."""
-    labelled = labelled.where(F.col("lang").isNotNull())
-    totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not totals:
-        return totals, None
-    shares = F.create_map(*(F.lit(value) for language in sorted(totals)
-                            for value in (language, min(1.0, per_language / totals[language]))))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language")), 11) / F.lit(2.0 ** 53)
-    return totals, labelled.where(draw < shares[F.col("lang")]).select("text", "lang")
-
-
-def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel | None:
-    """Learns from ``text`` and ``lang`` of about ``per_language`` documents of each language.
+def train(labelled: DataFrame) -> LanguageModel | None:
+    """Learns from ``text`` and ``lang`` of every document that has a language.
 
-    Rows without a language are left out; if none is left there is no model.
-    What reaches the driver is one count per language and bucket.
+    Without any such document there is no model. What reaches the driver is
+    one count per language and bucket, however many documents there are.
     """
-    totals, sample = _sample(labelled, per_language)
-    if sample is None:
+    labelled = labelled.where(F.col("lang").isNotNull()).select("text", "lang")
+    totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not totals:
         return None
     languages = sorted(totals)
 
@@ -105,10 +92,10 @@ def train(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> La
                                           pa.array(counts[language, bucket])], ["language", "bucket", "n"])
 
     counts = np.full((len(languages), BUCKETS), SMOOTHING)
-    summed = (sample.mapInArrow(count, "language int, bucket int, n long")
+    summed = (labelled.mapInArrow(count, "language int, bucket int, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts[summed["language"], summed["bucket"]] += summed["n"]
-    seen = np.array([min(totals[language], per_language) for language in languages], float)
+    seen = np.array([totals[language] for language in languages], float)
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
                          np.log(seen / seen.sum()))
 
@@ -141,19 +128,20 @@ def _judge(batch: pa.RecordBatch, model: LanguageModel | None) -> Judgement:
     return Judgement(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def least_fits(labelled: DataFrame, model: LanguageModel | None,
-               per_language: int = DOCUMENTS_PER_LANGUAGE) -> np.ndarray | None:
+def least_fits(labelled: DataFrame, model: LanguageModel | None) -> np.ndarray | None:
     """How well a text must fit its language: a row per language, a column per length.
 
+    Measured on every labelled document whose language the model knows.
+
     The probabilities of languages only compare them with each other, so one
     of them is likely for any text. What tells a text in another language is
     that its n-grams are rare in all of them. Short texts scatter more and
     are given more room. A length with few labelled texts goes by the nearest
     one with enough; a language without any such length takes every text.
     """
-    _, sample = _sample(labelled, per_language)
-    if model is None or sample is None:
+    if model is None:
         return None
+    known = labelled.where(F.col("lang").isin(model.languages)).select("text", "lang")
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,15 +153,15 @@ def least_fits(labelled: DataFrame, model: LanguageModel | None,
                 [pa.array(own[right], pa.int32()), pa.array(judged.lengths[right], pa.int32()),
                  pa.array(judged.fits[right])], ["language", "length", "fit"])
 
-    spread = (sample.mapInArrow(measure, "language int, length int, fit double").groupBy("language", "length")
+    spread = (known.mapInArrow(measure, "language int, length int, fit double").groupBy("language", "length")
               .agg(F.count("*").alias("n"), F.percentile_approx("fit", [TAIL, 0.5]).alias("fits"))
               .where(F.col("n") >= LEAST_TEXTS).collect())
     least = np.full((len(model.languages), LENGTHS), -np.inf)
     for language in range(len(model.languages)):
-        known = {row["length"]: row["fits"] for row in spread if row["language"] == language}
-        for length in range(LENGTHS if known else 0):
-            nearest = min(known, key=lambda other: abs(other - length))
-            low, middle = known[nearest]
+        measured = {row["length"]: row["fits"] for row in spread if row["language"] == language}
+        for length in range(LENGTHS if measured else 0):
+            nearest = min(measured, key=lambda other: abs(other - length))
+            low, middle = measured[nearest]
             wider = 2 ** (max(0, nearest - length) / 2)
             least[language, length] = middle - MARGIN * wider * (middle - low)
     return least
