@@ -155,6 +155,24 @@ def test_provider_files_are_followed_across_a_restart(spark, small_dir, tmp_path
     assert "prices/release=2099-01/damaged.xlsx" in unread and len(unread) > 4
 
 
+def test_new_articles_are_classified_once(spark, tmp_path):
+    # Articles made up for the test.
+    seen = spark.sparkContext.accumulator(0)
+
+    def headline(number):
+        seen.add(1)
+        return f"Strike {number} at Tema port"
+
+    articles = spark.range(40).select(
+        F.lit("news-1").alias("delivery"), F.col("id").cast("int").alias("pos"),
+        F.concat(F.lit("https://example.test/"), "id").alias("url"),
+        F.udf(headline, "string").asNondeterministic()("id").alias("title"),
+        F.lit("20240101T080000Z").alias("seendate"), F.lit("English").alias("language"))
+    incremental.merge_news(spark, f"{tmp_path}/events", articles)
+    assert spark.read.parquet(f"{tmp_path}/events").select("id").distinct().count() == 40
+    assert seen.value == 40
+
+
 def test_streaming_throughput_counts_late_rows(spark, small_dir):
     events = Tables(spark, small_dir).port_events
     root = tempfile.mkdtemp(prefix="tradelens-stream-")

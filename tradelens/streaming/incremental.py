@@ -105,9 +105,10 @@ def merge_weather(spark: SparkSession, obs_target: str, events_target: str, read
 
 
 def _merge_event_rows(spark: SparkSession, target: str, rows: DataFrame, buckets: int) -> None:
-    events = _identified(spark, target, keep_last(rows, ["event_key"], VERSION))
-    upsert_table(spark, target, with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
-                 ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
+    with staging(spark) as stage:  # numbering reads the events several times, but they are classified once
+        events = _identified(spark, target, stage(keep_last(rows, ["event_key"], VERSION), "events"))
+        upsert_table(spark, target, with_key_bucket(events.select(*EVENT_COLUMNS, *VERSION), buckets),
+                     ["event_key"], VERSION, EVENT_PARTITIONS, key_fixes_partition=True)
 
 
 def merge_prices(spark: SparkSession, target: str, cells: DataFrame) -> None:
