@@ -15,7 +15,7 @@ from tradelens.sources import sinks
 from tradelens.sources.sinks import upsert_table
 from tradelens.sources.tables import Tables
 from tradelens.streaming import incremental
-from tradelens.streaming.provider_files import follow_files
+from tradelens.streaming.provider_files import follow_files, landed_files, pack_files
 
 
 def _land(df, landing, by):
@@ -155,6 +155,20 @@ def test_provider_files_are_followed_across_a_restart(spark, small_dir, tmp_path
     assert "prices/release=2099-01/damaged.xlsx" in unread and len(unread) > 4
 
 
+def test_packed_files_land_whole_in_few_files(spark, tmp_path):
+    # Files made up for the test; each is given twice.
+    files = spark.range(400).selectExpr("concat(if(id < 300, 'news', 'trade'), '/', id, '.json') AS delivery",
+                                        "CAST(concat('{', id, '}') AS BINARY) AS content")
+    pack_files(files.union(files), f"{tmp_path}/landing")
+    assert len(list(tmp_path.glob("landing/news/*.parquet"))) < 100
+    found = []
+    incremental.run_to_end(landed_files(spark, f"{tmp_path}/landing", "news", packed=True),
+                           lambda batch, _: found.extend(batch.collect()), f"{tmp_path}/checkpoint")
+    assert {(row.delivery, bytes(row.content).decode()) for row in found} == {
+        (f"news/{number}.json", f"{{{number}}}") for number in range(300)}
+    assert len(found) == 300
+
+
 def test_new_articles_are_classified_once(spark, tmp_path):
     # Articles made up for the test.
     seen = spark.sparkContext.accumulator(0)

@@ -5,6 +5,9 @@ Files land below one folder, each feed in its own: ``trade``, ``news`` and
 file is read whole in one batch. Its name below the folder is its delivery,
 and the greatest name wins whenever it arrives, so batches, restarts and
 files that arrive again do not change the outcome.
+
+Spark lists every file on its own, which is what limits millions of small ones.
+They may land packed instead: as rows (delivery, content) of a few Parquet files.
 """
 
 from __future__ import annotations
@@ -24,14 +27,30 @@ from tradelens.streaming import incremental
 from tradelens.streaming.releases import keep_baseline
 
 FILES = "path string, modificationTime timestamp, length long, content binary"
+PACKED = "delivery string, content binary"
+FEEDS = ("trade", "news", "weather", "port_stats", "prices")
+
+
+def pack_files(files: DataFrame, landing_dir: str) -> None:
+    """Lands files, given as rows (delivery, content), packed below the folder of their feed.
+
+    A delivery that is given twice lands once.
+    """
+    once = files.dropDuplicates(["delivery"])
+    for feed in FEEDS:
+        (once.filter(F.col("delivery").startswith(f"{feed}/")).select("delivery", "content")
+         .write.mode("append").parquet(f"{landing_dir.rstrip('/')}/{feed}"))
 
 
 def landed_files(spark: SparkSession, landing_dir: str, feed: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, packed: bool = False) -> DataFrame:
     """The files of one feed as a stream of (delivery, content)."""
-    reader = spark.readStream.format("binaryFile").schema(FILES).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("parquet").schema(PACKED) if packed else
+              spark.readStream.format("binaryFile").schema(FILES).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if packed:
+        return reader.load(f"{landing_dir.rstrip('/')}/{feed}")
     root = urlsplit(landing_dir).path.rstrip("/") + "/"
     name = F.substr("path", F.locate(root, F.col("path")) + len(root))
     return reader.load(f"{landing_dir.rstrip('/')}/{feed}").select(name.alias("delivery"), "content")
@@ -43,10 +62,12 @@ def _report(spark: SparkSession, tables_dir: str, files: DataFrame) -> None:
 
 
 def follow_files(spark: SparkSession, landing_dir: str, tables_dir: str, checkpoint_dir: str, stored: Tables,
-                 months: DataFrame, max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+                 months: DataFrame, max_files_per_trigger: int | None = None,
+                 packed: bool = False) -> dict[str, DataFrame]:
     """Merges all files landed since the last call into the tables below ``tables_dir``.
 
-    ``stored`` are the tables before the first file. Returns trade_flows,
+    ``stored`` are the tables before the first file; ``packed`` says that files
+    land as ``pack_files`` writes them. Returns trade_flows,
     disruption_events, commodity_prices, port_stats and, once a reading has
     landed, weather_obs. Files that cannot be read are listed in
     ``unreadable_files``, refused bulletins in ``port_stats-refused``; they
@@ -90,7 +111,7 @@ def follow_files(spark: SparkSession, landing_dir: str, tables_dir: str, checkpo
     keep_baseline(spark, at("port_stats"), stored.port_stats)
     for feed, handle in feeds.items():
         if path_exists(spark, f"{landing_dir.rstrip('/')}/{feed}"):  # a feed may not have begun
-            incremental.run_to_end(landed_files(spark, landing_dir, feed, max_files_per_trigger),
+            incremental.run_to_end(landed_files(spark, landing_dir, feed, max_files_per_trigger, packed),
                                    lambda batch, _, handle=handle: handle(batch), f"{checkpoint_dir}/{feed}")
     tables = {
         "trade_flows": incremental.read_versioned(spark, at("trade_flows")).select(*trade.TRADE_COLUMNS),
