@@ -45,6 +45,17 @@ def test_merge_equals_brute_force_on_many_keys(spark):
     assert merged == expected
 
 
+def test_merge_never_gathers_the_keys_to_broadcast_them(spark, capsys):
+    stored = spark.range(0, 50).select(F.col("id").alias("k"), F.lit("old").alias("v"), F.lit("kept").alias("w"))
+    updates = spark.range(40, 60).select(F.col("id").alias("k"), F.lit("new").alias("v"))
+    merged = merge_by_key(stored, updates, ["k"])
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert _rows(merged) == sorted([(k, "old", "kept") for k in range(40)] + [(k, "new", "kept") for k in range(40, 50)]
+                                   + [(k, "new", None) for k in range(50, 60)], key=repr)
+
+
 def test_broadcast_only_below_the_row_bound(spark, capsys):
     big = spark.range(0, 50).withColumnRenamed("id", "k")
     small = spark.range(0, 5).withColumnRenamed("id", "k")

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.operators.joins import fits_broadcast
+from tradelens.operators.joins import fits_broadcast, never_broadcast
 
 
 def any_null(keys: list[str]) -> Column:
@@ -37,7 +37,8 @@ def with_kept_columns(updates: DataFrame, stored: DataFrame, keys: list[str]) ->
     lacking = [c for c in stored.columns if c not in updates.columns]
     if not lacking:
         return updates
-    return updates.join(stored.filter(~any_null(keys)).select(*keys, *lacking), keys, "left")
+    kept = stored.filter(~any_null(keys)).select(*keys, *lacking)
+    return updates.join(never_broadcast(kept), keys, "left")
 
 
 def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
@@ -51,8 +52,8 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
     without taking part in the join: all NULL keys would otherwise hash to
     one shuffle partition and make it the hot task of the merge. ``updates``
     must already hold one row per key. The anti join shuffles both sides on
-    the key columns, which are high-cardinality; adaptive execution
-    broadcasts the batch keys when they turn out small.
+    the key columns, which are high-cardinality, so the batch keys never pass
+    through Spark's driver.
 
     ``prune_by`` names low-cardinality key columns (a month, a year) whose
     batch values bound the matches: stored rows with other values bypass the
@@ -69,7 +70,7 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str],
     if touched is not None and fits_broadcast(touched):
         untouched = keyed.join(F.broadcast(touched), prune_by, "left_anti")
         keyed = keyed.join(F.broadcast(touched), prune_by, "left_semi")
-    kept = keyed.join(batch_keys, keys, "left_anti").select(*stored.columns)
+    kept = keyed.join(never_broadcast(batch_keys), keys, "left_anti").select(*stored.columns)
     if untouched is not None:
         kept = kept.unionByName(untouched.select(*stored.columns))
     unkeyed = stored.filter(any_null(keys)).select(*stored.columns)
@@ -104,7 +105,7 @@ def with_event_ids(new_events: DataFrame, stored: DataFrame) -> DataFrame:
     last = stored.agg(F.max("id")).first()[0] or 0
     known = (stored.filter(F.col("event_key").isNotNull())
              .groupBy("event_key").agg(F.min("id").alias("_known")))
-    events = (new_events.drop("id").join(known, "event_key", "left")
+    events = (new_events.drop("id").join(never_broadcast(known), "event_key", "left")
               .withColumn("_bucket", F.pmod(F.xxhash64("event_key"), F.lit(ID_BUCKETS)))
               .withColumn("_new", F.col("_known").isNull()))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradelens.operators.joins import broadcast_if_small
+from tradelens.operators.joins import broadcast_if_small, never_broadcast
 from tradelens.operators.merge import merge_by_key, refuse_repeated_keys, with_kept_columns
 from tradelens.operators.series import keep_last
 from tradelens.session import new_output_dir, shared_dir
@@ -200,7 +200,7 @@ def _upsert_staged(spark: SparkSession, stage, path: str, updates: DataFrame, ke
         stored = stored.join(touched, partition_by, "left_semi")
     batch = with_kept_columns(batch, stored, keys).select(*stored.columns)
     if version:
-        touched_keys = batch.select(*keys)
+        touched_keys = never_broadcast(batch.select(*keys))
         candidates = stored.join(touched_keys, keys, "left_semi").unionByName(batch)
         winners = keep_last(candidates, keys, version)
         merged = merge_by_key(stored, winners.select(*stored.columns), keys)
