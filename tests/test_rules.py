@@ -352,6 +352,18 @@ def test_revised_trade_values(spark):
         ("2023-01-01", 80, 90, 2, Decimal("12.50")), ("2023-03-01", 0, 4, 2, None)]
 
 
+def test_tasks_that_compare_deliveries_grow_with_the_records(spark, monkeypatch):
+    monkeypatch.setattr(trade, "RECORDS_PER_TASK", 4)
+    areas = spark.createDataFrame([(0, 156, "CHN", False), (1, 288, "GHA", False)],
+                                  "pos int, PartnerCode int, PartnerCodeIsoAlpha3 string, isGroup boolean")
+    records = _records(spark, [dict(delivery=f"f{n % 5}", pos=n, period=f"2023{n // 5 + 1:02d}", primaryValue=Decimal(n + 1))
+                               for n in range(50)])
+    revised = trade.trade_revisions(records, areas, trade.month_spine(spark))
+    assert revised.rdd.getNumPartitions() == 13
+    assert sorted((r.period.month, r.first_value_usd, r.latest_value_usd, r.deliveries) for r in revised.collect()) == [
+        (month, 5 * month - 4, 5 * month, 5) for month in range(1, 11)]
+
+
 def test_weather_event_report_counts(spark, small_dir):
     readings = Tables(spark, small_dir).weather_readings
     row = disruptions.weather_event_report(readings.unionByName(readings)).first()
