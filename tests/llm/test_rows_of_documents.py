@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.samples import documents, odd_documents, with_clashing_columns
 from tradelens.llm import language, licenses, nearest, private_data, sharding
@@ -107,6 +108,27 @@ def test_license_phrases_and_rules(spark):
     assert sorted(row["n_words"] for row in licenses.scan_licenses(docs).collect()) == want
 
 
+def test_rules_are_tried_only_in_texts_with_a_name():
+    texts = [b"permits for beer, fonts and python", b"a German text comes mit Apache and GNU", b"the cc by Friday", b"", None,
+             b"the\r\nMIT -- License", b"_GPLv3_", b"\xff cc by nc"]
+    assert licenses.with_mentions(pa.array(texts, pa.binary())).to_pylist() == [False] * 4 + [None] + [True] * 3
+
+
+def test_scan_finds_what_the_rules_find_in_every_text(spark):
+    # Made-up lines: names in odd spellings, and words that only look like names.
+    texts = ["_MIT_License_", "mit\n--\t\x00license", "MIT licenseé", "éMIT license", "É GNU GPL É", "permit licenses", "GPL\u00a0v3",
+             "ſpdx license identifier mit", "SPDX-License-Identifier:MIT OR Zlib", "Apache 2.0.52", "Apache 2.0", "LICENSE: mit"]
+    docs = odd_documents(spark).union(documents(spark, texts * 2, 100)).union(documents(spark, texts, 100))
+
+    def labels(text: str | None) -> str:
+        words = (text or "").encode().translate(licenses.WORD_BYTES).split()
+        return ",".join(sorted({each.label for each in licenses.detect(b" " + b" ".join(words) + b" ")}))
+
+    found = [(str(row["doc_id"]), row["labels"], row["score"] > 0) for row in licenses.scan_licenses(docs).collect()]
+    want = [(str(row["doc_id"]), labels(row["text"]), labels(row["text"]) != "") for row in docs.collect()]
+    assert sorted(found) == sorted(want) and sum(mentioned for *_, mentioned in found) == 18
+
+
 def test_overlapping_detections():
     found = licenses.detect(b" licensed under the apache license version 2 0 ")
     assert [(each.label, each.priority) for each in found] == [("apache-2", 1)]
@@ -125,7 +147,9 @@ def test_suppressed_detections_return_with_what_they_lost_to():
 def test_every_form_of_a_license():
     def labels(text: str) -> list[str]:
         words = text.encode().translate(licenses.WORD_BYTES).split()
-        return [each.label for each in licenses.detect(b" " + b" ".join(words) + b" ")]
+        found = [each.label for each in licenses.detect(b" " + b" ".join(words) + b" ")]
+        assert not found or licenses.with_mentions(pa.array([text.encode()])).to_pylist() == [True], text
+        return found
 
     binary = """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
         following disclaimer in the documentation and/or other materials provided with the distribution."""

Try license rules only in texts that hold a license name

Symptom: op9_licenses spent 236 CPU seconds a GB of documents, 224 of them in Python, though few texts mention a license.
Evidence: Timed over 40 MB of texts, the rules took 6.7 of 7.5 s. A text went through all rules of a keyword even where the keyword was only part of another word, as "mit" is in "permit": 3,391 of 12,000 texts had a keyword, 385 a license.
Fix: One Arrow search over each batch, for all names, tags and sentences at once, picks the texts that the rules then read. It is built from the same lists as the rules.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 499 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4050 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 95 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 147 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,4 +1,8 @@
-"""License detection: ordered signature rules behind a keyword prefilter."""
+"""License detection: ordered signature rules behind a prefilter.
+
+One search for all names at once picks the texts that mention a license. Only
+in those are rules tried, and of the rules only those whose keyword occurs.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.llm.numbering import read_documents
@@ -17,6 +22,8 @@ from tradelens.llm.numbering import read_documents
 WORD_BYTES = bytes(byte | 0x20 if 0x41 <= byte <= 0x5A else
                    byte if 0x30 <= byte <= 0x39 or 0x61 <= byte <= 0x7A or byte >= 0x80 else 0x20
                    for byte in range(256))
+# A byte between two words, in a text as it is written.
+BETWEEN_WORDS = r"[^0-9A-Za-z\x80-\xff]"
 
 # Phrases that name a license wherever their words stand side by side.
 PHRASES = {
@@ -219,6 +226,25 @@ def rules() -> dict[bytes, list[Rule]]:
     return out
 
 
+@cache
+def mention_pattern() -> str:
+    """What a text as it is written has wherever a listed phrase, an SPDX tag or a rule matches its words.
+
+    A name in a setting is also a name, so the settings are left out. Arrow's
+    regular expressions cannot look ahead; without that they only find more.
+    """
+    names = [name for _, name in LICENSES.values()] + [name for _, _, name in FURTHER_NAMES + SENTENCES]
+    short_names = [setting.format(name) for _, setting, _ in SHORT_SETTINGS for name in SHORT_NAMES.values()]
+    words = "|".join([*PHRASES, TAG.decode().strip(), *names, *short_names])
+    written = re.sub(r"\(\?![^)]*\)", "", words).replace(" ", f"(?:{BETWEEN_WORDS}+)")
+    return f"(?:^|{BETWEEN_WORDS})(?:{written})(?:{BETWEEN_WORDS}|$)"
+
+
+def with_mentions(texts: pa.Array) -> pa.Array:
+    """For each text, given as bytes, whether it can mention a license; null for a null text."""
+    return pc.match_substring_regex(texts, mention_pattern(), ignore_case=True)
+
+
 def tagged(text: bytes) -> Iterator[Detection]:
     """The licenses that SPDX tags name, one or several joined by or and and."""
     tag = text.find(TAG)
@@ -299,15 +325,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(
-                [scanned(doc_id, text) for doc_id, text in
-                 zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True)],
-                schema)
+            texts = batch.column(1).cast(pa.binary())
+            rows = zip(batch.column(0).to_pylist(), texts.to_pylist(), with_mentions(texts).to_pylist(), strict=True)
+            yield pa.RecordBatch.from_pylist([scanned(*row) for row in rows], schema)
 
-    def scanned(doc_id: int | None, text: bytes | None) -> dict:
+    def scanned(doc_id: int | None, text: bytes | None, mentioning: bool | None) -> dict:
         words = (text or b"").translate(WORD_BYTES).split()
-        spaced = b" " + b" ".join(words) + b" "
-        base, mentions = sorted(phrase_places(spaced)), detect(spaced)
+        spaced = b" " + b" ".join(words) + b" " if mentioning else b""
+        base, mentions = (sorted(phrase_places(spaced)), detect(spaced)) if mentioning else ([], [])
         def number(at: int) -> int:
             return spaced.count(b" ", 0, at) - 1
 
