@@ -135,6 +135,13 @@ def test_overlapping_detections():
     assert len([rule for group in licenses.rules().values() for rule in group]) >= 200
 
 
+def test_mentions_side_by_side():
+    text = b" gpl 3 gpl 3 mpl 2 cc0 cc0 gpl 3 "
+    assert [text[each.start:each.end] for each in licenses.detect(text)] == [
+        b"gpl 3", b"gpl 3", b"mpl 2", b"cc0", b"cc0", b"gpl 3"]
+    assert all(rule.pattern.pattern.startswith(b" ") for group in licenses.rules().values() for rule in group)
+
+
 def test_suppressed_detections_return_with_what_they_lost_to():
     def spans(*found: tuple[int, int, int, str]) -> str:
         return "".join(each.label for each in licenses.standing([licenses.Detection(*each, 0.5) for each in found]))

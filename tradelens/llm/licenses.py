Start license patterns with the space before a mention

Symptom: op9_licenses still spent 53 CPU seconds a GB in Python; over half of the scan's own time went to the few texts that mention a license.
Evidence: Every pattern began by looking behind for a space, so it was tried at each byte of a text. Over the 634 of 20,000 texts with a license that took 1.67 s, and 0.47 s with patterns that begin with the space itself.
Fix: The patterns match the space and the mention starts one byte later. A mention right after another one is found as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 499 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4050 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 95 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 147 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -193,7 +193,7 @@ class Rule(NamedTuple):
     priority: int  # a lower number wins
     label: str
     keyword: bytes
-    pattern: re.Pattern[bytes]
+    pattern: re.Pattern[bytes]  # starts with the space before a mention, which re finds faster than it looks behind
     confidence: float
 
 
@@ -212,17 +212,17 @@ def rules() -> dict[bytes, list[Rule]]:
     names = [(label, *each) for label, each in LICENSES.items()] + list(FURTHER_NAMES)
     for label, keyword, sentence in SENTENCES:
         out.setdefault(keyword.encode(), []).append(
-            Rule(1, label, keyword.encode(), re.compile(f"(?<= ){sentence}(?= )".encode()), 0.9))
+            Rule(1, label, keyword.encode(), re.compile(f" {sentence}(?= )".encode()), 0.9))
     for priority, (setting, confidence) in enumerate(SETTINGS):
         for label, keyword, name in names:
-            pattern = re.compile(f"(?<= ){setting.format(f'(?:{name})')}(?= )".encode())
+            pattern = re.compile(f" {setting.format(f'(?:{name})')}(?= )".encode())
             out.setdefault(keyword.encode(), []).append(
                 Rule(priority, label, keyword.encode(), pattern, confidence))
     for priority, setting, confidence in SHORT_SETTINGS:
         for label, name in SHORT_NAMES.items():
             keyword = name.split()[0].encode()
             out.setdefault(keyword, []).append(
-                Rule(priority, label, keyword, re.compile(f"(?<= ){setting.format(name)}(?= )".encode()), confidence))
+                Rule(priority, label, keyword, re.compile(f" {setting.format(name)}(?= )".encode()), confidence))
     return out
 
 
@@ -295,7 +295,7 @@ def detect(text: bytes) -> list[Detection]:
 
     Only rules whose keyword occurs are tried.
     """
-    found = [Detection(match.start(), match.end(), rule.priority, rule.label, rule.confidence)
+    found = [Detection(match.start() + 1, match.end(), rule.priority, rule.label, rule.confidence)
              for keyword, group in rules().items() if keyword in text
              for rule in group for match in rule.pattern.finditer(text)]
     return standing(found + list(tagged(text)))
