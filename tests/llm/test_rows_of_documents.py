@@ -108,6 +108,12 @@ def test_license_phrases_and_rules(spark):
     assert sorted(row["n_words"] for row in licenses.scan_licenses(docs).collect()) == want
 
 
+def test_words_are_counted_as_rules_read_them():
+    every_pair = [bytes([first, second]) for first in range(256) for second in range(256)]
+    for text in [b"", b" ", b"a", b" a", b"a ", b"a-b", b"\xc3\xa9 1", *every_pair, b"".join(every_pair)]:
+        assert licenses.count_words(text) == len(text.translate(licenses.WORD_BYTES).split())
+
+
 def test_rules_are_tried_only_in_texts_with_a_name():
     texts = [b"permits for beer, fonts and python", b"a German text comes mit Apache and GNU", b"the cc by Friday", b"", None,
              b"the\r\nMIT -- License", b"_GPLv3_", b"\xff cc by nc"]

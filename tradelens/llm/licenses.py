Count the words of a text without building them

Symptom: op9_licenses spent most of its remaining Python time on splitting texts into words.
Evidence: Over 68 MB of texts, splitting took 0.65 s of a scan of 1.56 s. Of texts without a license, nearly all, only the number of words is used.
Fix: Words are counted as the places where a word follows a gap. Only texts that can mention a license are still split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 499 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4050 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 95 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 147 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ from tradelens.llm.numbering import read_documents
 WORD_BYTES = bytes(byte | 0x20 if 0x41 <= byte <= 0x5A else
                    byte if 0x30 <= byte <= 0x39 or 0x61 <= byte <= 0x7A or byte >= 0x80 else 0x20
                    for byte in range(256))
+# The same with an a for every byte of a word, so a word starts wherever an a follows a space.
+WORD_SHAPES = bytes(0x20 if byte == 0x20 else 0x61 for byte in WORD_BYTES)
 # A byte between two words, in a text as it is written.
 BETWEEN_WORDS = r"[^0-9A-Za-z\x80-\xff]"
 
@@ -240,6 +242,11 @@ def mention_pattern() -> str:
     return f"(?:^|{BETWEEN_WORDS})(?:{written})(?:{BETWEEN_WORDS}|$)"
 
 
+def count_words(text: bytes) -> int:
+    """The number of words in a text as it is written."""
+    return (b" " + text.translate(WORD_SHAPES)).count(b" a")
+
+
 def with_mentions(texts: pa.Array) -> pa.Array:
     """For each text, given as bytes, whether it can mention a license; null for a null text."""
     return pc.match_substring_regex(texts, mention_pattern(), ignore_case=True)
@@ -330,14 +337,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([scanned(*row) for row in rows], schema)
 
     def scanned(doc_id: int | None, text: bytes | None, mentioning: bool | None) -> dict:
-        words = (text or b"").translate(WORD_BYTES).split()
-        spaced = b" " + b" ".join(words) + b" " if mentioning else b""
+        text = text or b""
+        spaced = b" " + b" ".join(text.translate(WORD_BYTES).split()) + b" " if mentioning else b""
         base, mentions = (sorted(phrase_places(spaced)), detect(spaced)) if mentioning else ([], [])
         def number(at: int) -> int:
             return spaced.count(b" ", 0, at) - 1
 
         own = {label for _, _, label in base}
-        return {"doc_id": doc_id, "n_words": len(words), "n_base": len(base),
+        return {"doc_id": doc_id, "n_words": count_words(text), "n_base": len(base),
                 "first_word": number(base[0][0]) if base else None,
                 "last_word": number(base[-1][0]) if base else None,
                 "base_labels": ",".join(sorted(own)),
